@@ -1,17 +1,25 @@
 """Stored tables that take in delivered files run after run. A run writes only what it changes."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions import access_log
+from tallymill.functions.access_log import VIDEO_EXTENSION
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.execution import materialise
-from tallymill.operators.joins import join_lookup
-from tallymill.operators.ranking import with_rank
+from tallymill.operators.reports import literal_table
 from tallymill.recommend.ratings import is_usable, latest_ratings, usable_ratings
 from tallymill.sources import tables
 from tallymill.sources.deliveries import RATING_FILES
+from tallymill.sources.inputs import load_file_names, load_lines
 from tallymill.sources.merged_tables import MergedTables, TableRule
+from tallymill.weblog.media import daily_media_counts
+from tallymill.weblog.parsing import parse_lines_mentioning
+
+logger = logging.getLogger(__name__)
+
+FILES_PER_RUN = 10_000
 
 
 class RatingStore:
@@ -59,39 +67,39 @@ class DailyMediaCounts:
     The counts and the record change in one atomic step, so a stopped run counts no file twice and loses none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, extension: str = access_log.VIDEO_EXTENSION):
+    def __init__(self, spark: SparkSession, path: str, extension: str = VIDEO_EXTENSION):
         rules = {
             "counts": TableRule("date date, name string, n_requests bigint", _add_requests),
-            "files": TableRule("file_name string, n_lines bigint"),
+            "files": TableRule("file_name string"),
         }
+        self._spark = spark
         self._tables = MergedTables(spark, path, rules)
         self._extension = extension
 
-    def take_in(self, lines: DataFrame, max_files: int | None = None) -> int:
-        """Count the files among these lines that are not loaded yet, and return how many they were.
+    def take_in(self, log_path: str, max_files: int = FILES_PER_RUN) -> int:
+        """One run: count the first ``max_files`` files, by name, that are not loaded yet. Returns how many.
 
-        ``max_files`` works off a backlog in steps: the first files by name now, the others in later runs.
+        The log is a folder of text files or a table of lines. The filter on the names reaches the scan, so
+        earlier text files are not opened and their row groups in a table are skipped.
         """
-        version = self._tables.next_version()
-        if version > 0:
-            lines = join_lookup(lines, self.loaded_files().select("file_name"), ["file_name"], "left_anti")
-        if max_files is not None:
-            waiting = with_rank(lines.select("file_name").distinct(), ["file_name"])
-            first = waiting.where(F.col("rank") <= max_files).select("file_name")
-            lines = join_lookup(lines, first, ["file_name"], "left_semi")
-        # Lines without a video stay in as nulls, so one scan gives the counts and the files they came from.
-        video_line = F.when(F.col("line").contains(self._extension), F.col("line"))
-        requests = lines.select("file_name", video_line.alias("line")).select(
-            "file_name",
-            access_log.date(F.col("line")).alias("date"),
-            access_log.media_name(access_log.request(F.col("line")), self._extension).alias("name"),
-        )
-        per_file = materialise(count_by(requests, requests.columns, "n_requests"))
-        files = per_file.groupBy("file_name").agg(F.sum("n_requests").alias("n_lines"))
-        n_files = files.count()
-        if n_files > 0:
-            self._tables.merge(version, {"counts": per_file.drop("file_name").dropna(), "files": files})
-        return n_files
+        waiting = load_file_names(self._spark, log_path).join(self.loaded_files(), "file_name", "left_anti")
+        files = waiting.orderBy("file_name").limit(max_files).collect()
+        if files:
+            lines = load_lines(self._spark, log_path).where(F.col("file_name").isin([name for (name,) in files]))
+            changes = {
+                "counts": daily_media_counts(parse_lines_mentioning(lines, self._extension), self._extension),
+                "files": literal_table(self._spark, files, waiting.schema),
+            }
+            self._tables.merge(self._tables.next_version(), changes)
+        return len(files)
+
+    def catch_up(self, log_path: str, max_files: int = FILES_PER_RUN) -> DataFrame:
+        """Repeat ``take_in`` until no file is waiting, and return the counts."""
+        if max_files < 1:
+            raise ValueError(f"A run must take in at least one file, not {max_files}.")
+        while self.take_in(log_path, max_files) == max_files:
+            logger.info("Took in %d files from %s; looking for more", max_files, log_path)
+        return self.counts()
 
     def counts(self) -> DataFrame:
         return self._tables.read("counts")

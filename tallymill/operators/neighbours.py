@@ -22,12 +22,14 @@ from tallymill.operators.arrays import as_matrix
 from tallymill.operators.execution import materialise
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import first_per_group, with_rank
+from tallymill.operators.reports import literal_table
 
 ITEMS_PER_BLOCK = 16_384
 QUERIES_PER_TASK = 8_192
 # Blocks grow rather than exceed about this number, which keeps the broadcast of their outlines to a few MB.
 MAX_BLOCKS = 32_768
 
+_MATCHES = "query_id bigint, item_id bigint, score double, rank int"
 _SCORES_AT_ONCE = 2**18
 _FLOATING_POINT_SLACK = 1e-9
 
@@ -103,9 +105,11 @@ def best_matches(
     """
     queries, items = queries.toDF("query_id", "vector"), items.toDF("item_id", "vector")
     n_blocks = min(math.ceil(items.count() / ITEMS_PER_BLOCK), MAX_BLOCKS)
+    if n_blocks == 0:
+        return literal_table(items.sparkSession, [], _MATCHES)
     blocks = _cut_into_blocks(items, n_blocks, similarity.axes(size))
     search = _BlockSearch(blocks, k, similarity, None if excluded is None else _per_block(excluded, blocks))
-    if n_blocks <= 1:
+    if n_blocks == 1:
         return search.run(materialise(_in_one_block(queries)))
 
     outlines = queries.sparkSession.sparkContext.broadcast(_outline(blocks, size))
@@ -188,10 +192,7 @@ class _BlockSearch(NamedTuple):
         hosts = self.blocks.join(copies, "block").withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))"))
         tile = ["block", "copy"]
         tiles = visitors.drop("n_copies").groupBy(*tile).cogroup(hosts.drop("n_copies").groupBy(*tile))
-        return tiles.applyInArrow(
-            lambda queries, items: _search_tile(queries, items, k, similarity),
-            "query_id bigint, item_id bigint, score double, rank int",
-        )
+        return tiles.applyInArrow(lambda queries, items: _search_tile(queries, items, k, similarity), _MATCHES)
 
 
 def _search_tile(queries: pa.Table, items: pa.Table, k: int, similarity: Similarity) -> pa.Table:

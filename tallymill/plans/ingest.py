@@ -4,12 +4,10 @@ A data folder archives delivered files as tables of lines. The ingest queries re
 line, and then load them as they would be loaded on arrival.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.incremental import DailyMediaCounts, RatingStore
+from tallymill.jobs.incremental import FILES_PER_RUN, DailyMediaCounts, RatingStore
 from tallymill.operators.aggregates import count_keys
 from tallymill.operators.columns import cast_columns
 from tallymill.operators.execution import fresh_folder
@@ -72,12 +70,11 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def merge_daily_media_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count requests per day and video in two runs: half of the log files, then those not yet loaded."""
-    lines = read_table(spark, data_dir, "access_log")
+    """Count requests per day and video run by run: first half of the log files, then those not yet loaded."""
+    n_files = count_keys(read_table(spark, data_dir, "access_log"), "file_name").first().n_keys
     store = DailyMediaCounts(spark, output or fresh_folder(spark, "daily_media_counts"))
-    store.take_in(lines, max_files=math.ceil(count_keys(lines, "file_name").first().n_keys / 2))
-    store.take_in(lines)
-    return store.counts()
+    store.take_in(table_path(data_dir, "access_log"), max_files=min(n_files // 2, FILES_PER_RUN))
+    return store.catch_up(table_path(data_dir, "access_log"))
 
 
 def log_through_gzip(spark: SparkSession, data_dir: str) -> DataFrame:

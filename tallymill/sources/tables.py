@@ -39,8 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table in place as a stream: first the files it has, then those that are added to it."""
-    path = Folder(spark, table_path(data_dir, name)).path
+    """Read a table of a data folder as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder in place as a stream: first what it holds, then the files that are added."""
     # A file stream takes a folder or a glob, never a single file. A glob of one name serves both layouts.
-    only_this_name = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(only_this_name)
+    only_this_name = re.sub(r"[^/]+$", r"{\g<0>}", Folder(spark, path).path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(only_this_name)

@@ -31,10 +31,14 @@ def media_top_bottom(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return top_and_bottom(counts, "n_requests", "name", k)
 
 
+def daily_media_counts(log: DataFrame, extension: str = VIDEO_EXTENSION) -> DataFrame:
+    """date, name and n_requests of the lines that have both a date and a name."""
+    return count_by(where_present(media_requests(log, extension), "date", "name"), ["date", "name"], "n_requests")
+
+
 def daily_media_extremes(log: DataFrame, extension: str = VIDEO_EXTENSION) -> DataFrame:
     """Each date's number of different videos, and its most and least requested one."""
-    requests = where_present(media_requests(log, extension), "date", "name")
-    extremes = count_extremes(count_by(requests, ["date", "name"]), ["date"], "name", "n_rows")
+    extremes = count_extremes(daily_media_counts(log, extension), ["date"], "name", "n_requests")
     return extremes.toDF("date", "n_videos", "top_name", "top_requests", "bottom_name", "bottom_requests")
 
 
