@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.classify.features import column_name, examples, feature_columns, usable_rows
+from tallymill.classify.features import feature_columns, usable_rows, value_counts
 from tallymill.operators.metrics import binary_metrics
 
 
-def _cells(wide: DataFrame) -> DataFrame:
-    return examples(wide).select("label", F.posexplode_outer("features").alias("position", "value"))
+def _counts_by_label(wide: DataFrame) -> DataFrame:
+    return value_counts(usable_rows(wide), feature_columns(wide), by=["label"])
 
 
 def feature_rule_metrics(wide: DataFrame) -> DataFrame:
     """n_rows, accuracy, weighted_f1 and auc of each feature alone, predicting 1 where it is above 0."""
-    rules = binary_metrics(_cells(wide).withColumn("prediction", (F.col("value") > 0).cast("int")), ["position"])
-    feature = column_name(feature_columns(wide)).alias("feature")
-    return rules.select(feature, "n_rows", "accuracy", "weighted_f1", "auc")
+    predicted = _counts_by_label(wide).withColumn("prediction", (F.col("value") > 0).cast("int"))
+    rules = binary_metrics(predicted, ["column_name"], count="n_rows")
+    return rules.select(F.col("column_name").alias("feature"), "n_rows", "accuracy", "weighted_f1", "auc")
 
 
 class LinearBaseline:
@@ -25,10 +25,9 @@ class LinearBaseline:
     """
 
     def __init__(self, train: DataFrame):
-        columns = feature_columns(train)
-        self.weights = dict.fromkeys(columns, 0)
-        for position, label, total in _cells(train).groupBy("position", "label").sum("value").collect():
-            self.weights[columns[position]] += total if label == 1 else -total
+        weight = F.sum(F.col("n_rows") * F.col("value") * (2 * F.col("label") - 1))
+        fitted = _counts_by_label(train).groupBy("column_name").agg(weight)
+        self.weights = dict.fromkeys(feature_columns(train), 0) | dict(fitted.collect())
 
     def score(self, wide: DataFrame) -> DataFrame:
         """label, score and prediction of the usable rows; the prediction is 1 for a score above 0."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import array_literal, is_finite
+from tallymill.operators.aggregates import count_by
 from tallymill.operators.columns import remap_values, where_computed
 from tallymill.operators.reports import with_all_keys
 from tallymill.sources.deliveries import parse_challenge_lines
@@ -19,6 +20,8 @@ from tallymill.sources.text_files import read_lines
 # Responses are recorded as -1 and 1, and the classifiers expect 0 and 1.
 LABEL_CODES = {-1: 0}
 
+_PATTERN_WIDTH = 8
+
 
 def feature_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns[:-1] if name != "row_id"]
@@ -29,11 +32,6 @@ def feature_array(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
 
 
-def column_name(columns: Sequence[str]) -> Column:
-    """The name at each row's ``position`` in the list."""
-    return array_literal(columns, "string")[F.col("position")]
-
-
 def remap_label(wide: DataFrame) -> DataFrame:
     """Name the last column ``label`` and recode -1 to 0. Other values and nulls pass through."""
     return remap_values(wide.withColumnRenamed(wide.columns[-1], "label"), "label", LABEL_CODES)
@@ -85,14 +83,31 @@ def load_examples(spark: SparkSession, path: str, n_features: int = N_FEATURES)
     return examples_from_lines(lines, n_features), lines
 
 
-def value_counts(wide: DataFrame) -> DataFrame:
+def value_counts(wide: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """column_name, value and n_rows for many columns of few values each, in one pass.
+
+    The counts are partial: a column and value may have several rows, for the caller to add up. Counting the
+    patterns of eight columns at a time takes an eighth of the hash lookups that single values would.
+    """
+    runs = [columns[start : start + _PATTERN_WIDTH] for start in range(0, len(columns), _PATTERN_WIDTH)]
+    packed = wide.select(*by, F.array(*map(feature_array, runs)).alias("runs"))
+    patterns = packed.select(*by, F.posexplode_outer("runs").alias("run", "pattern"))
+    cells = count_by(patterns, patterns.columns).select("*", F.posexplode_outer("pattern").alias("offset", "value"))
+    name = array_literal(runs, "array<string>")[F.col("run")][F.col("offset")]
+    return cells.select(*by, name.alias("column_name"), "value", "n_rows")
+
+
+def quality_report(wide: DataFrame) -> DataFrame:
     """For each feature and the label, as stored: how often it is -1, 0, 1, null or anything else."""
     columns = [name for name in wide.columns if name != "row_id"]
-    cells = wide.select(F.posexplode(feature_array(columns)).alias("position", "value"))
     value = F.col("value")
-    # Other values become 2, which bounds the groups at five per column.
-    codes = cells.groupBy("position", F.when(~value.isin(-1, 0, 1), 2).otherwise(value).alias("value")).count()
-    kinds = {"n_minus": -1, "n_zero": 0, "n_plus": 1, "n_null": None, "n_other": 2}
-    counts = [F.sum(F.when(value.eqNullSafe(code), F.col("count"))).alias(name) for name, code in kinds.items()]
-    named = codes.groupBy(column_name(columns).alias("column_name")).agg(*counts)
-    return with_all_keys(named, ["column_name"], [(name,) for name in columns], zeros=list(kinds))
+    kinds = {
+        "n_minus": value == -1,
+        "n_zero": value == 0,
+        "n_plus": value == 1,
+        "n_null": value.isNull(),
+        "n_other": ~value.isin(-1, 0, 1),
+    }
+    counts = [F.sum(F.when(is_kind, F.col("n_rows"))).alias(name) for name, is_kind in kinds.items()]
+    report = value_counts(wide, columns).groupBy("column_name").agg(*counts)
+    return with_all_keys(report, ["column_name"], [(name,) for name in columns], zeros=list(kinds))

@@ -14,19 +14,20 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.classify.features import feature_columns, usable_rows
 from tallymill.functions.hashing import DEFAULT_SEED
-from tallymill.operators.execution import cached, materialise, use_all_cores
+from tallymill.operators.execution import cached, materialise, once, use_all_cores
 
 Params = Mapping[str, int | float | str]
 Model = ProbabilisticClassificationModel
 
 THRESHOLD = 0.5
-# Declaring the two classes saves MLlib a pass to count them, and lets it fit rows that have only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Stacking this many rows makes the network's matrix products large enough for the fast BLAS kernels.
+_ROWS_PER_MATRIX = 512
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,9 @@ def _perceptron(
     n_features: int, seed: int, step: float, rounds: int, hidden: str, solver: str = "l-bfgs"
 ) -> MultilayerPerceptronClassifier:
     layers = [n_features, *map(int, str(hidden).split("-")), 2]
-    return MultilayerPerceptronClassifier(layers=layers, maxIter=rounds, stepSize=step, solver=solver, seed=seed)
+    return MultilayerPerceptronClassifier(
+        layers=layers, maxIter=rounds, stepSize=step, solver=solver, seed=seed, blockSize=_ROWS_PER_MATRIX
+    )
 
 
 def _forest(n_features: int, seed: int, trees: int, bins: int, depth: int) -> RandomForestClassifier:
@@ -87,22 +90,30 @@ FAMILIES = (LOGISTIC, PERCEPTRON, FOREST)
 
 
 def as_vectors(examples: DataFrame) -> DataFrame:
-    """Examples in the form that MLlib takes."""
-    vectors = examples.withColumn("features", array_to_vector("features"))
-    return vectors.withMetadata("label", _BINARY_LABEL) if "label" in examples.columns else vectors
+    """Examples in the form that MLlib takes, if they are not in it already."""
+    if isinstance(examples.schema["features"].dataType, VectorUDT):
+        return examples
+    return examples.withColumn("features", array_to_vector("features"))
+
+
+def vector_size(examples: DataFrame) -> int:
+    """The number of features; 0 without rows."""
+    first = examples.select("features").first()
+    return 0 if first is None else len(first.features)
 
 
 class TrainingSet:
     """Examples that are assembled once and stored, since every fit reads its input several times."""
 
     def __init__(self, examples: DataFrame):
-        self.examples = materialise(use_all_cores(examples, "row_id"))
-        self.n_rows, self.n_features = self.examples.agg(F.count("*"), F.max(F.size("features"))).first()
+        self.examples = materialise(as_vectors(use_all_cores(examples, "row_id")))
+        self.n_features = vector_size(self.examples)
+        self.count = once(self.examples.count)
 
     def fit(self, family: Family, params: Params | None = None, seed: int = DEFAULT_SEED) -> Model:
-        if self.n_rows == 0:
+        if self.n_features == 0:
             raise ValueError("There are no usable training rows.")
-        return family.estimator(params or {}, self.n_features, seed).fit(as_vectors(self.examples))
+        return family.estimator(params or {}, self.n_features, seed).fit(self.examples)
 
 
 def score_rows(model: Model, examples: DataFrame) -> DataFrame:
@@ -113,7 +124,9 @@ def score_rows(model: Model, examples: DataFrame) -> DataFrame:
 
 def read_scores(transformed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The kept columns, score and prediction from the output of an MLlib classifier."""
-    scored = transformed.select(*keep, vector_to_array("probability")[1].alias("score"))
+    # A model that never saw label 1 has no probability for it.
+    score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    scored = transformed.select(*keep, score.alias("score"))
     return scored.withColumn("prediction", (F.col("score") > THRESHOLD).cast("int"))
 
 
@@ -123,6 +136,5 @@ def fit_with_assembler(
     """Fit an assembler and a classifier as one unit, which scores wide rows with nothing but MLlib."""
     columns = feature_columns(wide)
     assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="skip")
-    rows = use_all_cores(usable_rows(wide), "row_id").withMetadata("label", _BINARY_LABEL)
-    with cached(rows):
+    with cached(use_all_cores(usable_rows(wide), "row_id")) as rows:
         return Pipeline(stages=[assembler, family.estimator(params or {}, len(columns), seed)]).fit(rows)

@@ -29,11 +29,16 @@ def timestamp(line: Column) -> Column:
     return first_group(line, r"^[^\[]*+\[([^\]]*+)\]")
 
 
-def date(line: Column) -> Column:
-    """The date that the timestamp starts with, as written: its zone is ignored."""
+def written_day(line: Column) -> Column:
+    """The characters where the date should be. Counting by them first saves parsing a date per line."""
     opening = F.instr(line, "[")
     is_closed = F.position(F.lit("]"), line, opening) > 0
-    return parse_day(F.when(is_closed, F.substring(line, opening + 1, len("dd/Mon/yyyy"))))
+    return F.substring(line, opening + 1, F.when(is_closed, len("dd/Mon/yyyy")))
+
+
+def date(line: Column) -> Column:
+    """The date that the timestamp starts with, as written: its zone is ignored."""
+    return parse_day(written_day(line))
 
 
 def request(line: Column) -> Column:

@@ -32,7 +32,7 @@ def between_outermost(text: Column, mark: str) -> Column:
     before = F.octet_length(F.substring_index(text, mark, 1)) + width
     after = F.octet_length(F.substring_index(text, mark, -1)) + width
     size = F.octet_length(text) - before - after
-    return F.when(size >= 0, F.substring(text.cast("binary"), before + 1, size).cast("string"))
+    return F.substring(text.cast("binary"), before + 1, F.when(size >= 0, size)).cast("string")
 
 
 def unsigned_number(text: Column, data_type: str) -> Column:

@@ -9,7 +9,7 @@ from tallymill.functions.access_log import VIDEO_EXTENSION
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.execution import materialise
 from tallymill.operators.reports import literal_table
-from tallymill.recommend.ratings import is_usable, latest_ratings, usable_ratings
+from tallymill.recommend.ratings import PAIR, is_usable, latest_ratings, usable_ratings
 from tallymill.sources import tables
 from tallymill.sources.deliveries import RATING_FILES
 from tallymill.sources.inputs import load_file_names, load_lines
@@ -30,8 +30,8 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, path: str):
         rules = {
-            "ratings": TableRule(tables.RATINGS, latest_ratings),
-            "quarantine": TableRule(f"{tables.LINES}, n_copies bigint", _most_copies),
+            "ratings": TableRule(tables.RATINGS, PAIR, latest_ratings),
+            "quarantine": TableRule(f"{tables.LINES}, n_copies bigint", ["file_name", "line"], _most_copies),
         }
         self._tables = MergedTables(spark, path, rules)
 
@@ -69,8 +69,8 @@ class DailyMediaCounts:
 
     def __init__(self, spark: SparkSession, path: str, extension: str = VIDEO_EXTENSION):
         rules = {
-            "counts": TableRule("date date, name string, n_requests bigint", _add_requests),
-            "files": TableRule("file_name string"),
+            "counts": TableRule("date date, name string, n_requests bigint", ["date", "name"], _add_requests),
+            "files": TableRule("file_name string", ["file_name"]),
         }
         self._spark = spark
         self._tables = MergedTables(spark, path, rules)

@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.access_log import VIDEO_EXTENSION
+from tallymill.operators.execution import run_side_by_side
 from tallymill.sources.inputs import load_lines
 from tallymill.sources.outputs import JobOutput
 from tallymill.weblog import media, traffic
-from tallymill.weblog.parsing import parse_access_log, parse_lines_mentioning
+from tallymill.weblog.parsing import parse_lines_mentioning
 
 
 class LogReports(NamedTuple):
@@ -37,10 +38,11 @@ def run_log_mining(
     folder = JobOutput(spark, output, [log_path], (extension, k))
 
     def weekday_report() -> DataFrame:
-        return traffic.weekday_request_extremes(traffic.daily_request_counts(parse_access_log(lines)))
+        return traffic.weekday_request_extremes(traffic.daily_request_counts(lines))
 
     def video_report() -> DataFrame:
         counts = media.media_request_counts(parse_lines_mentioning(lines, extension), extension)
         return media.media_top_bottom(counts, k)
 
-    return LogReports(folder.table("weekday_report", weekday_report), folder.table("video_report", video_report))
+    reports = {"weekday_report": weekday_report, "video_report": video_report}
+    return LogReports(*run_side_by_side(spark, lambda name: folder.table(name, reports[name]), reports))

@@ -1,6 +1,7 @@
 """Keeping intermediate results safe from executor loss, and keeping a cluster busy."""
 
 import functools
+import math
 import tempfile
 import threading
 import uuid
@@ -57,7 +58,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition a scan that has too few tasks to occupy the cores. A large input is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys).sortWithinPartitions(*keys) if df.rdd.getNumPartitions() < cores else df
+
+
+def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """How many tasks an iterative job should use: one per core, unless they would get under ``min_rows``
+    each and be all overhead, or over ``max_rows`` and outgrow their memory."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
+    return max(1, worthwhile, math.ceil(n_rows / max_rows))
 
 
 def run_side_by_side(

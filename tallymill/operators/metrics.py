@@ -49,14 +49,14 @@ def _f1_times_support(hits: Column, labelled: Column, predicted: Column) -> Colu
     return labelled * F.coalesce(F.try_divide(2 * hits, labelled + predicted), F.lit(0.0))
 
 
-def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def binary_metrics(scored: DataFrame, by: Sequence[str] = (), count: str | None = None) -> DataFrame:
     """tp, fp, fn, tn, n_rows, accuracy, weighted_f1 and auc of 0/1 predictions, from one aggregation.
 
     ``auc`` is the ROC area of the hard predictions, which is the mean of both classes' recall. It is
-    null if a class is absent.
+    null if a class is absent. ``count`` names a column that says how many rows each row stands for.
     """
-    is_positive, said_positive = F.col("label") == 1, F.col("prediction") == 1
-    counts = _confusion_counts(is_positive.cast("int"), (~is_positive).cast("int"), said_positive)
+    is_positive, n_rows = F.col("label") == 1, F.col(count) if count else F.lit(1)
+    counts = _confusion_counts(F.when(is_positive, n_rows), F.when(~is_positive, n_rows), F.col("prediction") == 1)
     return _with_rates(scored.groupBy(*by).agg(*counts))
 
 

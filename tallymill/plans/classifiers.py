@@ -68,7 +68,7 @@ def classification_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def challenge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both sets and every column: its balance, its missing values and its unexpected codes."""
-    return _per_dataset(spark, lambda name: features.value_counts(_wide(spark, data_dir, name)))
+    return _per_dataset(spark, lambda name: features.quality_report(_wide(spark, data_dir, name)))
 
 
 def labelled_challenges(spark: SparkSession, data_dir: str) -> DataFrame:

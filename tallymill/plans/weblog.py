@@ -76,7 +76,7 @@ def dated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of each day, with its weekday."""
-    return traffic.daily_request_counts(parse_access_log(spark, data_dir))
+    return traffic.daily_request_counts(_lines(spark, data_dir))
 
 
 def days_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ numbered first. It also gives all ratings of one id to one task and does not rep
 ids and for loss curves, the same iteration runs as joins and aggregations in ``als_iterations``.
 """
 
-import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.hashing import DEFAULT_SEED
 from tallymill.functions.numbers import dot_product, sum_or_zero
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.execution import materialise
+from tallymill.operators.execution import materialise, task_count
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.least_squares import ridge_per_key
 from tallymill.operators.ranking import with_rank
@@ -146,9 +145,7 @@ class AlsTrainer:
         return join_lookup(rows, numbers, [known], lookup_bytes=_NUMBERED_ID_BYTES * self._n_ids[kind]).drop(known)
 
     def _fit_with_mllib(self, numbered: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-        cores = numbered.sparkSession.sparkContext.defaultParallelism
-        to_fit_memory = math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK)
-        n_blocks = max(to_fit_memory, min(cores, math.ceil(self.n_ratings / MIN_RATINGS_PER_BLOCK)))
+        n_blocks = task_count(numbered.sparkSession, self.n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
         model = ALS(
             userCol="user_number",
             itemCol="movie_number",

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.execution import cached, materialise, run_side_by_side
+from tallymill.functions.numbers import sum_or_zero
+from tallymill.operators.execution import cached, materialise, run_side_by_side, task_count
 from tallymill.operators.joins import SALT, HotKeys, can_broadcast
 from tallymill.recommend.ratings import PAIR, rating_counts
 
+MIN_RATINGS_PER_TASK = 50_000
+MAX_RATINGS_PER_TASK = 2_000_000
+
 
 class Side:
     """The users or the movies of a rating matrix, with a copy of the ratings clustered by them."""
@@ -17,9 +21,10 @@ class Side:
     def __init__(self, ratings: DataFrame, key: str):
         self.key = key
         self.counts = materialise(rating_counts(ratings, key))
-        self.size = self.counts.count()
+        self.size, n_ratings = self.counts.agg(F.count("*"), sum_or_zero("n_ratings")).first()
         self.hot = HotKeys(self.counts)
-        self.ratings = self.hot.cluster(ratings)
+        self._n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+        self.ratings = self.hot.cluster(ratings, self._n_tasks)
 
     def with_values(self, other: "Side", values: DataFrame, row_bytes: int, clustered: bool = False) -> DataFrame:
         """The ratings, each joined to the row of ``values`` for its id on the other side.
@@ -31,7 +36,7 @@ class Side:
         if can_broadcast(other.size * row_bytes):
             return self.ratings.join(F.broadcast(values), other.key)
         joined = other.ratings.join(other.hot.replicate(values), other.hot.salted_keys).drop(SALT)
-        return self.hot.cluster(joined) if clustered else joined
+        return self.hot.cluster(joined, self._n_tasks) if clustered else joined
 
 
 @contextmanager

@@ -7,7 +7,7 @@ a replayed batch is recognised.
 
 import re
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,9 +25,10 @@ RETENTION_SECONDS = 3600
 
 @dataclass(frozen=True)
 class TableRule:
-    """A table's schema and the associative aggregation that leaves one row per key."""
+    """A table's schema, its non-null key, and the associative aggregation that leaves one row per key."""
 
     schema: str
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
@@ -61,10 +62,17 @@ class MergedTables:
         return max((span.last + 1 for span in self._spans()), default=0)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of one table."""
-        current = self._current()
-        rows = self._scan(name, current)
-        return self._rules[name].merge(rows) if len(current) > 1 else rows
+        """The current rows of one table.
+
+        Of the oldest and largest folder, only the rows with later changes are merged. While the changes are
+        small enough for Spark to broadcast their keys, the other rows are not shuffled.
+        """
+        current, rule = self._current(), self._rules[name]
+        if len(current) <= 1:
+            return self._scan(name, current)
+        changes, base = self._scan(name, current[:-1]), self._scan(name, current[-1:])
+        unchanged, changed = (base.join(changes, list(rule.keys), how) for how in ("left_anti", "left_semi"))
+        return unchanged.unionByName(rule.merge(changed.unionByName(changes))).select(*base.columns)
 
     def merge(self, version: int, changes: Mapping[str, DataFrame]) -> None:
         """Merge rows into every table as one new version."""

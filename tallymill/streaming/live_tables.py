@@ -62,15 +62,16 @@ class AppendedTable(LiveTable):
 class UpdatedTable(LiveTable):
     """Each batch becomes one version of a merged table, numbered by the batch.
 
-    In output mode 'complete' a batch replaces the table. Otherwise it holds only changes, and only those
-    are written.
+    In output mode 'complete' a batch replaces the table. Otherwise it holds only changes to some
+    ``keys``, and only those are written.
     """
 
     output_mode = "append"
+    keys: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._store = MergedTables(spark, f"{folder}/table", {"rows": TableRule(self.schema, self.merge)})
+        self._store = MergedTables(spark, f"{folder}/table", {"rows": TableRule(self.schema, self.keys, self.merge)})
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Turn one batch of the stream's output into rows of the table."""

@@ -10,7 +10,7 @@ from tallymill.functions.numbers import sum_or_zero
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.joins import join_lookup, measure_bytes
 from tallymill.operators.ranking import activity_cohorts
-from tallymill.recommend.ratings import delivered_ratings, latest_ratings, movie_means, usable_ratings
+from tallymill.recommend.ratings import PAIR, delivered_ratings, latest_ratings, movie_means, usable_ratings
 from tallymill.recommend.splits import COHORTS
 from tallymill.sources import tables
 from tallymill.sources.outputs import publish_once
@@ -21,6 +21,7 @@ class LatestRatings(UpdatedTable):
     """The current rating matrix. A late, older rating never replaces a newer one."""
 
     schema = tables.RATINGS
+    keys = PAIR
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_ratings(stream)
@@ -33,6 +34,7 @@ class UserActivity(UpdatedTable):
     """Every user's number of ratings."""
 
     schema = "user_id bigint, n_ratings bigint"
+    keys = ("user_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_ratings(stream).select("user_id", F.lit(1).cast("bigint").alias("n_ratings"))
@@ -59,6 +61,7 @@ class MovieTopTags(UpdatedTable):
     """
 
     schema = "movie_id bigint, n_uses bigint, top_tag string, top_uses bigint"
+    keys = ("movie_id",)
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -84,6 +87,7 @@ class RatingDrift(UpdatedTable):
     """
 
     schema = "file_name string, n_ratings bigint, n_scored bigint, squared_error double"
+    keys = ("file_name",)
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder)

@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import compose_date, day_of_week
+from tallymill.functions.access_log import written_day
+from tallymill.functions.dates import compose_date, day_of_week, parse_day
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.text import string_prefix
 from tallymill.operators.aggregates import count_by, count_extremes, group_extremes
@@ -22,10 +23,11 @@ def daily_traffic(log: DataFrame) -> DataFrame:
     return totals.select("date", day_of_week("date"), "n_requests", "total_bytes")
 
 
-def daily_request_counts(log: DataFrame) -> DataFrame:
-    """date, day_of_week and n_requests, from a batch or streaming log."""
-    counts = count_by(where_present(log, "date"), ["date"], "n_requests")
-    return counts.select("date", day_of_week("date"), "n_requests")
+def daily_request_counts(lines: DataFrame) -> DataFrame:
+    """date, day_of_week and n_requests straight from raw lines, parsing each different day only once."""
+    days = count_by(lines.select(written_day(F.col("line")).alias("day")), ["day"])
+    dated = where_present(days.withColumn("date", parse_day(F.col("day"))), "date")
+    return dated.groupBy("date", day_of_week("date")).agg(F.sum("n_rows").alias("n_requests"))
 
 
 def weekday_request_extremes(daily: DataFrame) -> DataFrame:
