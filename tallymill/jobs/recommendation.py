@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.hashing import DEFAULT_SEED
+from tallymill.operators.columns import where_computed
 from tallymill.operators.execution import materialise, once, run_side_by_side
 from tallymill.operators.kmeans import N_CLUSTERS
-from tallymill.operators.reports import literal_table, union_all
+from tallymill.operators.reports import literal_table
 from tallymill.recommend import clusters, evaluation
 from tallymill.recommend.als import CONFIGS, AlsSettings, AlsTrainer
-from tallymill.recommend.ratings import is_usable, usable_ratings
+from tallymill.recommend.ratings import is_usable
 from tallymill.recommend.splits import COHORT_FRACTION, COHORTS, N_FOLDS, RatingSplits
 from tallymill.recommend.tags import tag_uses
 from tallymill.sources.inputs import load_ratings, load_tags
@@ -75,37 +76,36 @@ def run_recommendation(
     """
     raw, tags = load_ratings(spark, ratings_path), load_tags(spark, tags_path)
     folder = JobOutput(spark, output, [ratings_path, tags_path], settings)
-    planned = RatingSplits.of(usable_ratings(raw), settings.n_folds, settings.seed)
-    splits = once(planned.materialised)
-    trainer = once(lambda: AlsTrainer(splits().folded))
-    tests = once(lambda: materialise(splits().cohort_test_ratings(settings.cohort_fraction)))
-
-    def run_split(split: int) -> dict[str, DataFrame]:
-        fold = planned.held_out_fold(split)
-        models = run_side_by_side(spark, lambda config: trainer().fit(config, fold), settings.configs.values())
-        errors = [
-            row
-            for config, model in zip(settings.configs, models, strict=True)
-            for row in evaluation.cohort_errors(model, tests(), split, config)
-        ]
-        assigned = clusters.factor_clusters(models[0], settings.n_clusters)
-        return {
-            "errors": literal_table(spark, errors, evaluation.COHORT_ERRORS),
-            "clusters": assigned.select(F.lit(split).alias("split"), "movie_id", "cluster"),
-        }
-
-    def finish(split: int) -> dict[str, DataFrame]:
-        return folder.tables(f"splits/{split}", lambda: run_split(split))
-
-    def cluster_tags() -> DataFrame:
-        assigned = union_all(tables["clusters"] for tables in finished)
-        return clusters.cluster_tag_extremes(assigned, tag_uses(tags), settings.n_largest, by=["split"])
-
     counts = F.count("*").alias("n_rows"), F.count_if(~is_usable()).alias("n_unusable")
     folder.table("row_counts", lambda: raw.agg(*counts))
-    finished = run_side_by_side(spark, finish, planned.numbers)
-    errors = union_all(tables["errors"] for tables in finished)
-    extremes = folder.table("cluster_tags", cluster_tags)
-    folder.table("error_report", lambda: evaluation.rmse_report(errors, planned.numbers))
-    folder.table("tag_report", lambda: clusters.tag_report(extremes, planned.numbers))
+
+    splits = RatingSplits.of(where_computed(raw, is_usable()), settings.n_folds, settings.seed)
+    if missing := [split for split in splits.numbers if not folder.has(f"splits/{split}")]:
+        _run_splits(splits.materialised(), missing, settings, folder)
+    errors = folder.read((f"splits/{split}/errors" for split in splits.numbers), evaluation.COHORT_ERRORS)
+    assigned = folder.read((f"splits/{split}/clusters" for split in splits.numbers), clusters.SPLIT_CLUSTERS)
+
+    extremes = folder.table(
+        "cluster_tags", lambda: clusters.cluster_tag_extremes(assigned, tag_uses(tags), settings.n_largest, ["split"])
+    )
+    folder.table("error_report", lambda: evaluation.rmse_report(errors, splits.numbers))
+    folder.table("tag_report", lambda: clusters.tag_report(extremes, splits.numbers))
     return RecommenderReports(errors, extremes, settings)
+
+
+def _run_splits(splits: RatingSplits, numbers: list[int], settings: RecommendationSettings, folder: JobOutput) -> None:
+    spark = splits.folded.sparkSession
+    trainer = AlsTrainer(splits.folded)
+    tests = once(lambda: materialise(splits.cohort_test_ratings(settings.cohort_fraction)))
+
+    def run_split(split: int) -> None:
+        fold = splits.held_out_fold(split)
+        models = {name: trainer.fit(config, fold) for name, config in settings.configs.items()}
+        errors = [row for name in models for row in evaluation.cohort_errors(models[name], tests(), split, name)]
+        results = {
+            "errors": literal_table(spark, errors, evaluation.COHORT_ERRORS),
+            "clusters": clusters.split_clusters(next(iter(models.values())), split, settings.n_clusters),
+        }
+        folder.write_together(f"splits/{split}", results)
+
+    run_side_by_side(spark, run_split, numbers, trainer.n_tasks)

@@ -5,9 +5,16 @@ Everything here combines on the map side, so a hot key sends one row per task th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A grouping key for sketches. Every task builds one, and a single task could not merge them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
     """Rows per key; null is a key like any other."""

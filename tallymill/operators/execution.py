@@ -16,6 +16,9 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_QUEUED_TASKS_PER_CORE = 3
+_MAX_THREADS = 10
+
 _choosing_folder = threading.Lock()
 
 
@@ -69,12 +72,15 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -
 
 
 def run_side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], width: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], tasks_each: int = 1
 ) -> list[Result]:
-    """Submit the Spark jobs of up to ``width`` independent items at once; results keep the items' order.
+    """Submit the Spark jobs of several independent items at once; the results keep the items' order.
 
-    An iterative fit leaves the cluster idle between its iterations, and the other fits fill those gaps.
+    An iterative fit leaves cores idle between its iterations, and other fits fill those gaps. Each fit also
+    caches its own copy of the data, so no more run together than it takes to keep the cores busy: one
+    alone, if ``tasks_each`` is several times their number.
     """
+    width = min(math.ceil(_QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks_each), _MAX_THREADS)
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import array_literal, sum_or_zero
+from tallymill.operators.aggregates import merge_group
 from tallymill.operators.ranking import with_running_totals
 
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
@@ -104,9 +105,11 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _counts_per_score(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+def _counts_per_score(scored: DataFrame, score: str, by: Sequence[str], n_rows: Column | int = 1) -> DataFrame:
+    is_positive = F.col("label") == 1
     return scored.groupBy(*by, score).agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") != 1).alias("negatives")
+        sum_or_zero(F.when(is_positive, n_rows)).alias("positives"),
+        sum_or_zero(F.when(~is_positive, n_rows)).alias("negatives"),
     )
 
 
@@ -124,26 +127,20 @@ def _area(name: str) -> Column:
 def approx_area_under_roc(scored: DataFrame, by: Sequence[str] = (), tolerance: float = 0.002) -> DataFrame:
     """n_positive, n_negative and ``auc_score``, the ROC area to within the tolerance, with no sort.
 
-    Each class is summarised by m evenly spaced quantiles from a mergeable sketch. They follow its
+    Each part of a class is summarised by m evenly spaced quantiles from a mergeable sketch. They follow its
     distribution to within 1/(2m) for the spacing plus 1/(4m) for the sketch, and the area between the two
-    summaries is off by at most the sum of both classes' errors, 1.5/m.
+    classes' summaries is off by at most the sum of their errors, 1.5/m.
     """
     m = math.ceil(2 / tolerance)
-    spacing = array_literal([(i + 0.5) / m for i in range(m)], "double")
-    quantiles = F.percentile_approx("score", spacing, 4 * m)
-    classes = scored.groupBy(*by, "label").agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
-    is_positive = F.col("label") == 1
-    points = classes.select(*by, "label", "n_rows", F.explode("quantiles").alias("score"))
-    counts = points.groupBy(*by, "score").agg(
-        F.count_if(is_positive).alias("positives"),
-        F.count_if(~is_positive).alias("negatives"),
-        F.max(F.when(is_positive, F.col("n_rows")).otherwise(0)).alias("n_positive"),
-        F.max(F.when(~is_positive, F.col("n_rows")).otherwise(0)).alias("n_negative"),
-    )
-    # A group has at most 2m rows by now.
+    quantiles = F.percentile_approx("score", array_literal([(i + 0.5) / m for i in range(m)], "double"), 4 * m)
+    parts = scored.groupBy(*by, "label", merge_group()).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    points = parts.select(*by, "label", "n", F.explode("quantiles").alias("score"))
+    # The number of points no longer depends on that of the rows, so one task can put a group in order.
     from_top = Window.partitionBy(*by).orderBy(F.desc("score"))
+    sizes = F.expr(f"sum(positives) div {m} AS n_positive"), F.expr(f"sum(negatives) div {m} AS n_negative")
     return (
-        counts.withColumn("running_positives", F.sum("positives").over(from_top))
+        _counts_per_score(points, "score", by, n_rows=F.col("n"))
+        .withColumn("running_positives", F.sum("positives").over(from_top))
         .groupBy(*by)
-        .agg(F.max("n_positive").alias("n_positive"), F.max("n_negative").alias("n_negative"), _area("auc_score"))
+        .agg(*sizes, _area("auc_score"))
     )

@@ -59,7 +59,8 @@ def als_config_selection(spark: SparkSession, data_dir: str, output: str | None
 def als_training_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both configs to all ratings, and measure how closely each reproduces them."""
     ratings = _ratings(spark, data_dir)
-    models = run_side_by_side(spark, als.AlsTrainer(ratings).fit, als.CONFIGS.values())
+    trainer = als.AlsTrainer(ratings)
+    models = run_side_by_side(spark, trainer.fit, als.CONFIGS.values(), trainer.n_tasks)
     return union_all(
         rmse(model.predict(ratings)).select(F.lit(config).alias("config"), "n_scored", "rmse")
         for config, model in zip(als.CONFIGS, models, strict=True)

@@ -25,7 +25,7 @@ from tallymill.operators.reports import literal_table
 from tallymill.operators.sampling import union_folds
 from tallymill.recommend.matrix import Side, rating_matrix
 from tallymill.recommend.ratings import KINDS, by_kind_and_id
-from tallymill.sources.folders import OwnFolder
+from tallymill.sources.outputs import publish_together
 
 # MLlib holds a block of ratings in the memory of one task. An id with more ratings than the largest block
 # would have to be split, which MLlib cannot do.
@@ -77,10 +77,8 @@ class FactorModel:
     def save(self, path: str) -> "FactorModel":
         """Write user_factors, movie_factors and settings to a new folder, and return the stored model."""
         spark = self.users.sparkSession
-        with OwnFolder(spark, path).staging() as draft:
-            self.users.write.parquet(f"{draft}/user_factors")
-            self.movies.write.parquet(f"{draft}/movie_factors")
-            literal_table(spark, [astuple(self.settings)], _SETTINGS).write.parquet(f"{draft}/settings")
+        settings = literal_table(spark, [astuple(self.settings)], _SETTINGS)
+        publish_together(spark, path, {"user_factors": self.users, "movie_factors": self.movies, "settings": settings})
         return FactorModel(*_read_vectors(spark, path), self.settings)
 
     @classmethod
@@ -106,12 +104,13 @@ class AlsTrainer:
         counts = count_by(ratings.select(by_kind_and_id()), ["kind", "id"], "n_ratings")
         self._ids = materialise(with_rank(counts, ["id"], by=["kind"]).drop("n_ranked"))
         is_user = F.col("kind") == "user"
-        n_users, n_movies, self.n_ratings, heaviest = self._ids.agg(
+        n_users, n_movies, n_ratings, heaviest = self._ids.agg(
             F.count_if(is_user),
             F.count_if(~is_user),
             sum_or_zero(F.when(is_user, F.col("n_ratings"))),
             F.coalesce(F.max("n_ratings"), F.lit(0)),
         ).first()
+        self.n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
         self._n_ids = {"user": n_users, "movie": n_movies}
         suits_mllib = heaviest <= MAX_RATINGS_PER_BLOCK and max(n_users, n_movies) <= MAX_MLLIB_IDS
         self._numbered = self._number_ratings() if suits_mllib else None
@@ -145,7 +144,6 @@ class AlsTrainer:
         return join_lookup(rows, numbers, [known], lookup_bytes=_NUMBERED_ID_BYTES * self._n_ids[kind]).drop(known)
 
     def _fit_with_mllib(self, numbered: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-        n_blocks = task_count(numbered.sparkSession, self.n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
         model = ALS(
             userCol="user_number",
             itemCol="movie_number",
@@ -153,8 +151,8 @@ class AlsTrainer:
             maxIter=settings.iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self.n_tasks,
+            numItemBlocks=self.n_tasks,
             checkpointInterval=ITERATIONS_PER_CHECKPOINT,
         ).fit(numbered)
         return [

@@ -21,6 +21,7 @@ from tallymill.recommend.splits import RatingSplits
 
 N_LARGEST = 2
 SIDES = ("top", "bottom")
+SPLIT_CLUSTERS = "split int, movie_id bigint, cluster int"
 
 
 def rating_bands(ratings: DataFrame) -> DataFrame:
@@ -34,15 +35,19 @@ def factor_clusters(model: FactorModel, k: int = N_CLUSTERS) -> DataFrame:
     return kmeans_assign(model.movies, "factors", k, seed=model.settings.seed)
 
 
+def split_clusters(model: FactorModel, split: int, k: int = N_CLUSTERS) -> DataFrame:
+    """The rows of ``SPLIT_CLUSTERS`` for the model of one split."""
+    return factor_clusters(model, k).select(F.lit(split).alias("split"), "movie_id", "cluster")
+
+
 def clusters_per_split(splits: RatingSplits, settings: AlsSettings = AlsSettings(), k: int = N_CLUSTERS) -> DataFrame:
     """split, movie_id and cluster, from one recommender and one clustering per training set."""
     trainer = AlsTrainer(splits.folded)
 
     def cluster(split: int) -> DataFrame:
-        clusters = factor_clusters(trainer.fit(settings, splits.held_out_fold(split)), k)
-        return materialise(clusters.select(F.lit(split).alias("split"), "movie_id", "cluster"))
+        return materialise(split_clusters(trainer.fit(settings, splits.held_out_fold(split)), split, k))
 
-    return union_all(run_side_by_side(splits.folded.sparkSession, cluster, splits.numbers))
+    return union_all(run_side_by_side(splits.folded.sparkSession, cluster, splits.numbers, trainer.n_tasks))
 
 
 def _largest(assigned: DataFrame, n: int, by: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def cohort_rmse_cv(
         split, config = task
         return cohort_errors(trainer.fit(configs[config], splits.held_out_fold(split)), tests(), split, config)
 
-    results = run_side_by_side(spark, evaluate, product(splits.numbers, configs))
+    results = run_side_by_side(spark, evaluate, product(splits.numbers, configs), trainer.n_tasks)
     return literal_table(spark, [row for rows in results for row in rows], COHORT_ERRORS)
 
 
@@ -64,7 +64,7 @@ def select_config(splits: RatingSplits, configs: Mapping[str, AlsSettings] = CON
         known = [error for name, _, _, error in results if name == config and error is not None]
         return sum(known) / len(known) if known else float("inf")
 
-    results = run_side_by_side(spark, evaluate, product(configs, splits.numbers))
+    results = run_side_by_side(spark, evaluate, product(configs, splits.numbers), trainer.n_tasks)
     best = min(configs, key=mean_error)
     errors = literal_table(spark, results, "config string, split int, n_scored bigint, rmse double")
     return errors.withColumn("is_best", F.col("config") == best), trainer.fit(configs[best])

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 # Settings that apply unless spark-submit or spark-defaults.conf gives another value.
 DEFAULTS = {
+    # At the default of 4,096 rows, the column buffers of a wide table compete for the same CPU cache lines.
+    "spark.sql.parquet.columnarReaderBatchSize": "1000",
     # Stream state grows with the number of videos and tags, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.reports import literal_table
 from tallymill.sources.folders import Folder, OwnFolder
+from tallymill.sources.outputs import publish_together
 
 # Every 8th version also takes in the 7 before it, every 64th the 63 before it, and so on. A reader opens
 # a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
@@ -96,10 +97,8 @@ class MergedTables:
     def _write(self, span: _Span, tables: Mapping[str, DataFrame]) -> None:
         if span.last < self.next_version():
             raise FileExistsError(f"Version {span.last} of {self._folder.path} is stored already.")
-        folder = OwnFolder(self._spark, f"{self._folder.path}/{span.name}")
-        with folder.staging() as draft:
-            for name, rule in self._rules.items():
-                rule.merge(tables[name]).write.parquet(f"{draft}/{name}")
+        merged = {name: rule.merge(tables[name]) for name, rule in self._rules.items()}
+        folder = publish_together(self._spark, f"{self._folder.path}/{span.name}", merged)
         self._retire_own_folders(span)
         self._written[span] = folder
 

@@ -2,10 +2,11 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.execution import run_side_by_side
 from tallymill.sources.folders import Folder, OwnFolder
 
 logger = logging.getLogger(__name__)
@@ -19,6 +20,15 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def publish_together(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> OwnFolder:
+    """Write several tables into one new folder, in which they all appear at the same moment."""
+    folder = OwnFolder(spark, path)
+    with folder.staging() as draft:
+        run_side_by_side(spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
+    logger.info("Wrote %s", path)
+    return folder
+
+
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at the path, built and written first unless an earlier run finished it."""
     if Folder(spark, path).exists():
@@ -48,12 +58,13 @@ class JobOutput:
         """The table of this name, as an earlier run left it or as ``build`` makes it now."""
         return publish_once(self._folder.spark, f"{self._folder.path}/{name}", build)
 
-    def tables(self, name: str, build: Callable[[], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
-        """Like ``table``, for several tables that must come from the same run and so appear together."""
-        spark = self._folder.spark
-        group = OwnFolder(spark, f"{self._folder.path}/{name}")
-        if not group.exists():
-            with group.staging() as draft:
-                for part, df in build().items():
-                    df.write.parquet(f"{draft}/{part}")
-        return {part: spark.read.parquet(f"{group.path}/{part}") for part in group.names()}
+    def has(self, name: str) -> bool:
+        return (self._folder / name).exists()
+
+    def read(self, names: Iterable[str], schema: str) -> DataFrame:
+        """The rows of several finished tables."""
+        return self._folder.spark.read.schema(schema).parquet(*[f"{self._folder.path}/{name}" for name in names])
+
+    def write_together(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Store tables that must come from the same run under ``name/``, all of them or none."""
+        publish_together(self._folder.spark, f"{self._folder.path}/{name}", tables)

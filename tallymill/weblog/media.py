@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.access_log import VIDEO_EXTENSION, media_name
-from tallymill.operators.aggregates import count_by, count_extremes
+from tallymill.operators.aggregates import count_by, count_extremes, merge_group
 from tallymill.operators.columns import where_computed, where_present
 from tallymill.operators.ranking import top_and_bottom, top_k
 from tallymill.operators.reports import literal_table
 
 LIST_LENGTH = 12
-# With this many counters, a frequent-items sketch is off by under 0.03% of the rows.
-SKETCH_COUNTERS = 10_000
+# With this many counters, a frequent-items sketch is off by under 0.05% of the rows.
+SKETCH_COUNTERS = 6_000
 
 
 def media_requests(log: DataFrame, extension: str = VIDEO_EXTENSION) -> DataFrame:
@@ -49,8 +49,15 @@ def approx_top_media(log: DataFrame, k: int = LIST_LENGTH, extension: str = VIDE
     the names are counted exactly instead.
     """
     names = where_present(media_requests(log, extension), "name")
-    sketch = F.call_function("approx_top_k", F.col("name"), F.lit(k), F.lit(max(k, SKETCH_COUNTERS)))
-    leaders, n_total = names.agg(sketch, F.count("*")).first()
+    counters = max(k, SKETCH_COUNTERS)
+    sketches = names.groupBy(merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"), F.count("*").alias("n_requests")
+    )
+    # Grouping by a constant gives no row for a log without videos, where there is nothing to combine.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})"), F.sum("n_requests")
+    )
+    _, leaders, n_total = merged.first() or (True, [], 0)
     if len(leaders) == k or sum(n_requests for _, n_requests in leaders) == n_total:
         counts = literal_table(log.sparkSession, leaders, "name string, n_requests bigint")
     else:
