@@ -1,4 +1,4 @@
-"""What a fitted classifier has learned, as small tables."""
+"""What a fitted classifier has learned, as small tables. A model of None had no rows and learned nothing."""
 
 from collections.abc import Sequence
 
@@ -12,24 +12,27 @@ from tallymill.operators.reports import literal_table
 TO_CONVERGENCE = {"rounds": 1000, "tolerance": 1e-8}
 
 
-def logistic_weights(spark: SparkSession, model: LogisticRegressionModel, columns: Sequence[str]) -> DataFrame:
+def logistic_weights(spark: SparkSession, model: LogisticRegressionModel | None, columns: Sequence[str]) -> DataFrame:
     """term and weight of the intercept and each feature, on the features' own scale."""
-    weights = [("intercept", model.intercept), *zip(columns, model.coefficients.toArray().tolist(), strict=True)]
-    return literal_table(spark, weights, "term string, weight double")
+    terms = ["intercept", *columns]
+    weights = [0.0] * len(terms) if model is None else [model.intercept, *model.coefficients.toArray()]
+    return literal_table(spark, zip(terms, weights, strict=True), "term string, weight double")
 
 
 def feature_importances(
-    spark: SparkSession, model: RandomForestClassificationModel, columns: Sequence[str]
+    spark: SparkSession, model: RandomForestClassificationModel | None, columns: Sequence[str]
 ) -> DataFrame:
     """Each feature's share in the impurity that the forest's splits remove."""
-    shares = zip(columns, model.featureImportances.toArray().tolist(), strict=True)
-    return literal_table(spark, shares, "feature string, importance double")
+    shares = [0.0] * len(columns) if model is None else model.featureImportances.toArray()
+    return literal_table(spark, zip(columns, shares, strict=True), "feature string, importance double")
 
 
-def training_losses(spark: SparkSession, model: Model) -> DataFrame:
+def training_losses(spark: SparkSession, model: Model | None) -> DataFrame:
     """The objective of a logistic regression or perceptron at the start (0) and after each iteration."""
-    summary = model.summary() if callable(model.summary) else model.summary
-    return literal_table(spark, enumerate(summary.objectiveHistory), "iteration int, loss double")
+    losses = []
+    if model is not None:
+        losses = (model.summary() if callable(model.summary) else model.summary).objectiveHistory
+    return literal_table(spark, enumerate(losses), "iteration int, loss double")
 
 
 def model_parameters(spark: SparkSession, model: Model | None) -> DataFrame:

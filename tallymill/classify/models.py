@@ -1,5 +1,6 @@
 """The three kinds of classifier: their parameters, and fitting and scoring with MLlib."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -22,6 +23,8 @@ from tallymill.classify.features import feature_columns, usable_rows
 from tallymill.functions.hashing import DEFAULT_SEED
 from tallymill.operators.execution import cached, materialise, once, use_all_cores
 
+logger = logging.getLogger(__name__)
+
 Params = Mapping[str, int | float | str]
 Model = ProbabilisticClassificationModel
 
@@ -110,22 +113,29 @@ class TrainingSet:
         self.n_features = vector_size(self.examples)
         self.count = once(self.examples.count)
 
-    def fit(self, family: Family, params: Params | None = None, seed: int = DEFAULT_SEED) -> Model:
+    def fit(self, family: Family, params: Params | None = None, seed: int = DEFAULT_SEED) -> Model | None:
+        """The fitted model; None, with a warning, if there are no rows to learn from."""
         if self.n_features == 0:
-            raise ValueError("There are no usable training rows.")
+            logger.warning("No %s model was fitted: there are no usable training rows", family.name)
+            return None
         return family.estimator(params or {}, self.n_features, seed).fit(self.examples)
 
 
-def score_rows(model: Model, examples: DataFrame) -> DataFrame:
+def score_rows(model: Model | None, examples: DataFrame) -> DataFrame:
     """Replace ``features`` by ``score``, the probability of label 1, and the 0/1 ``prediction``."""
     others = [name for name in examples.columns if name != "features"]
-    return read_scores(model.transform(as_vectors(examples)), others)
+    return read_scores(examples if model is None else model.transform(as_vectors(examples)), others)
 
 
 def read_scores(transformed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The kept columns, score and prediction from the output of an MLlib classifier."""
-    # A model that never saw label 1 has no probability for it.
-    score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    """The kept columns, score and prediction from the output of an MLlib classifier.
+
+    Where no classifier could be fitted, both labels are equally likely.
+    """
+    score = F.lit(0.5)
+    if "probability" in transformed.columns:
+        # A model that never saw label 1 has no probability for it.
+        score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     scored = transformed.select(*keep, score.alias("score"))
     return scored.withColumn("prediction", (F.col("score") > THRESHOLD).cast("int"))
 
@@ -133,8 +143,12 @@ def read_scores(transformed: DataFrame, keep: Sequence[str]) -> DataFrame:
 def fit_with_assembler(
     wide: DataFrame, family: Family, params: Params | None = None, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
-    """Fit an assembler and a classifier as one unit, which scores wide rows with nothing but MLlib."""
+    """Fit an assembler and a classifier as one unit, which scores wide rows with nothing but MLlib.
+
+    Without usable rows, the unit is the assembler alone.
+    """
     columns = feature_columns(wide)
     assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="skip")
     with cached(use_all_cores(usable_rows(wide), "row_id")) as rows:
-        return Pipeline(stages=[assembler, family.estimator(params or {}, len(columns), seed)]).fit(rows)
+        classifiers = [family.estimator(params or {}, len(columns), seed)] if rows.count() > 0 else []
+        return Pipeline(stages=[assembler, *classifiers]).fit(rows)

@@ -130,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     defaults = RecommendationSettings()
     sub = command("recommendation", _recommendation, ratings=with_header, tags=with_header, output=output)
     sub.add_argument("--folds", type=int, default=defaults.n_folds, help="cross-validation folds")
-    sub.add_argument("--cohort-fraction", type=float, default=defaults.cohort_fraction, help="share of users per cohort")
+    sub.add_argument("--cohort-fraction", type=float, default=defaults.cohort_fraction, help="users in each cohort")
     sub.add_argument("--clusters", type=int, default=defaults.n_clusters, help="number of movie clusters")
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the folds and models")
 

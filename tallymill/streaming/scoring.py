@@ -2,11 +2,12 @@
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.classify.features import examples, feature_columns
-from tallymill.classify.models import LOGISTIC, Params, TrainingSet, read_scores
+from tallymill.classify.models import LOGISTIC, Params, TrainingSet, score_rows
 from tallymill.sources.folders import OwnFolder
 from tallymill.streaming.live_tables import AppendedTable
 
@@ -24,14 +25,15 @@ class ClassifierScores(AppendedTable):
         super().__init__(spark, folder)
         self._columns = feature_columns(train)
         saved = OwnFolder(spark, f"{folder}/model")
-        if not saved.exists():
+        if not saved.exists() and (fitted := TrainingSet(examples(train)).fit(LOGISTIC, params)):
             with saved.staging() as draft:
-                TrainingSet(examples(train)).fit(LOGISTIC, params).save(draft)
-        self.model = LogisticRegressionModel.load(saved.path)
+                fitted.save(draft)
+        self.model = LogisticRegressionModel.load(saved.path) if saved.exists() else None
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The assembler turns a null into NaN, which a linear model hands on to the score.
+        # The assembler turns a null into NaN, which Spark orders above every number.
         assembler = VectorAssembler(inputCols=self._columns, outputCol="features", handleInvalid="keep")
-        vectors = assembler.transform(stream).select("row_id", "features")
-        known = {name: F.when(~F.isnan("score"), F.col(name)) for name in ("score", "prediction")}
-        return read_scores(self.model.transform(vectors), ["row_id"]).withColumns(known)
+        is_complete = ~F.isnan(F.array_max(vector_to_array("features")))
+        vectors = assembler.transform(stream).select("row_id", "features", is_complete.alias("is_complete"))
+        known = [F.when(F.col("is_complete"), F.col(name)).alias(name) for name in ("score", "prediction")]
+        return score_rows(self.model, vectors).select("row_id", *known)

@@ -26,7 +26,7 @@ def rows(df):
 
 
 def in_order(tuples):
-    return sorted(tuples, key=lambda row: [f"{value:.8g}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(tuples, key=lambda row: [f"{cell:.8g}" if isinstance(cell, float) else repr(cell) for cell in row])
 
 
 def assert_same_rows(actual, expected):

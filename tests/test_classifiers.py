@@ -21,7 +21,7 @@ from tallymill.classify.tuning import Tuner, format_params
 from tallymill.operators.metrics import accuracy
 from tallymill.operators.reports import literal_table
 from tallymill.operators.sampling import split_folds
-from tallymill.plans import classifiers, classifiers_sql, ingest_sql
+from tallymill.plans import classifiers, classifiers_sql, ingest_sql, streams
 from tallymill.sources.tables import read_table
 from tests import made_up_tables
 from tests.helpers import assert_same_rows, rows, sql_rows
@@ -106,11 +106,34 @@ def test_the_forest_finds_the_bits_that_matter(spark, odd_dir):
 
 
 @pytest.mark.parametrize("family", [LOGISTIC, PERCEPTRON, FOREST], ids=lambda family: family.name)
-def test_one_class_can_be_fitted_but_no_rows_cannot(noisy, family):
+def test_one_class_can_be_fitted(noisy, family):
     model = TrainingSet(noisy.where("label = 0")).fit(family)
     assert {row.prediction for row in score_rows(model, noisy).collect()} == {0}
-    with pytest.raises(ValueError, match="no usable training rows"):
-        TrainingSet(noisy.where("label = 2")).fit(family)
+
+
+def test_without_training_rows_both_labels_are_equally_likely(noisy, caplog):
+    model = TrainingSet(noisy.where("label = 2")).fit(LOGISTIC)
+    assert {row[2:] for row in score_rows(model, noisy).collect()} == {(0.5, 0)}
+    assert "no usable training rows" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows", "ending"),
+    [
+        (classifiers.classification_job, 3, (None, None, 0, 0, None, None)),
+        (classifiers.classifier_comparison, 3, (0, 0, None, None, None)),
+        (classifiers.logistic_regression_weights, 129, (0.0,)),
+        (classifiers.random_forest_importances, 128, (0.0,)),
+        (classifiers.perceptron_scores, 0, ()),
+        (classifiers.perceptron_losses, 0, ()),
+        (classifiers.wide_row_scores, 0, ()),
+        (streams.stream_classifier_scores, 20, (None, None)),
+    ],
+)
+def test_when_every_row_lacks_a_feature(spark, tmp_path, query, n_rows, ending):
+    damaged = [[row_id, None, *values[1:]] for row_id, *values in made_up_tables.challenges(20, random.Random(0))]
+    data_dir = made_up_tables.write_folder(tmp_path, {"challenge_train": damaged, "challenge_test": damaged})
+    assert [row[-len(ending) :] for row in query(spark, data_dir).collect()] == [ending] * n_rows
 
 
 @pytest.mark.parametrize(
