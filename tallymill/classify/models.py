@@ -99,6 +99,11 @@ def as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
+def stored_vectors(examples: DataFrame) -> DataFrame:
+    """Examples assembled once and stored, for several passes or several models."""
+    return materialise(as_vectors(use_all_cores(examples, "row_id")))
+
+
 def vector_size(examples: DataFrame) -> int:
     """The number of features; 0 without rows."""
     first = examples.select("features").first()
@@ -106,10 +111,10 @@ def vector_size(examples: DataFrame) -> int:
 
 
 class TrainingSet:
-    """Examples that are assembled once and stored, since every fit reads its input several times."""
+    """Examples to fit models to. They are stored first, since every fit reads its input several times."""
 
     def __init__(self, examples: DataFrame):
-        self.examples = materialise(as_vectors(use_all_cores(examples, "row_id")))
+        self.examples = stored_vectors(examples)
         self.n_features = vector_size(self.examples)
         self.count = once(self.examples.count)
 

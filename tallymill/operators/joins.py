@@ -13,10 +13,12 @@ from tallymill.operators.execution import materialise
 
 # The largest lookup table that is broadcast, in uncompressed bytes.
 MAX_BROADCAST_BYTES = 64 * 2**20
-# A key with more rows than this is hot, and is cut into pieces of about this size.
+# A key with more rows than this is hot, and is cut into pieces.
 MAX_ROWS_PER_KEY = 1_000_000
 # Only the heaviest keys are cut. Any other holds under 1/10,000 of the rows and is joined in one piece.
 MAX_HOT_KEYS = 10_000
+# Pieces are hashed to tasks, so they must be several times smaller than a task for the tasks to come out even.
+_PIECES_PER_TASK = 8
 
 SALT = "_salt"
 
@@ -24,17 +26,15 @@ SALT = "_salt"
 class HotKeys:
     """The keys that hold too many of a table's rows for one task, and how to cut them into pieces."""
 
-    def __init__(self, counts: DataFrame):
-        """``counts`` has the key columns and then each key's number of rows."""
+    def __init__(self, counts: DataFrame, rows_per_task: float = math.inf):
+        """``counts`` has the key columns and then each key's number of rows. If the caller knows how many
+        rows a task should get, a key with more is hot as well."""
         *keys, n_rows = counts.columns
-        heaviest = (
-            counts.withColumn("_pieces", F.ceil(F.col(n_rows) / MAX_ROWS_PER_KEY))
-            .where(F.col("_pieces") > 1)
-            .orderBy(F.desc("_pieces"))
-            .limit(MAX_HOT_KEYS)
-        )
+        limit = max(1, min(rows_per_task, MAX_ROWS_PER_KEY))
+        heaviest = counts.where(F.col(n_rows) > limit).orderBy(F.desc(n_rows)).limit(MAX_HOT_KEYS)
+        n_pieces = F.ceil(F.col(n_rows) / limit * _PIECES_PER_TASK).alias("_pieces")
         self._keys = keys
-        self._pieces = materialise(heaviest.select(F.struct(*keys).alias("_key"), "_pieces"))
+        self._pieces = materialise(heaviest.select(F.struct(*keys).alias("_key"), n_pieces))
         self.found = not self._pieces.isEmpty()
         self.salted_keys = [*keys, SALT] if self.found else keys
 

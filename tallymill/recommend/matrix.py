@@ -22,8 +22,8 @@ class Side:
         self.key = key
         self.counts = materialise(rating_counts(ratings, key))
         self.size, n_ratings = self.counts.agg(F.count("*"), sum_or_zero("n_ratings")).first()
-        self.hot = HotKeys(self.counts)
         self._n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+        self.hot = HotKeys(self.counts, n_ratings / self._n_tasks)
         self.ratings = self.hot.cluster(ratings, self._n_tasks)
 
     def with_values(self, other: "Side", values: DataFrame, row_bytes: int, clustered: bool = False) -> DataFrame:

@@ -88,7 +88,10 @@ class UpdatedTable(LiveTable):
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self._store.next_version():
+        last_stored = self._store.next_version() - 1
+        if batch_id not in (last_stored, last_stored + 1):
+            raise RuntimeError(f"The stream in {self.folder} is at batch {batch_id}, but its table at {last_stored}.")
+        if batch_id == last_stored:
             # Stored just before a stop. The replay must still run for Spark to commit the stream's state.
             batch.write.format("noop").mode("append").save()
         elif self.output_mode == "complete":

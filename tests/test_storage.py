@@ -29,7 +29,7 @@ def test_lines_keep_the_names_of_their_files(spark, tmp_path):
 def test_a_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     (tmp_path / "large.gz").write_bytes(gzip.compress(b"the same line\n" * 1_000))
     assert text_files.read_lines(spark, str(tmp_path)).rdd.getNumPartitions() == 1
-    monkeypatch.setattr(text_files, "MAX_GZIP_BYTES_PER_TASK", 20)
+    monkeypatch.setattr(text_files, "MIN_GZIP_BYTES_TO_SPREAD", 20)
     sizes = text_files.read_lines(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in sizes) == 1_000 and max(n for _, n in sizes) < 500
 

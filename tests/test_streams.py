@@ -66,6 +66,14 @@ def test_merging_streams_survive_stops(spark, odd_dir, tmp_path, monkeypatch, qu
     assert_matches_sql(query(spark, arrivals.path, str(output)), odd_dir, sql)
 
 
+def test_a_table_that_does_not_belong_to_the_progress_is_refused(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "data", "movie_ratings"), tmp_path / "output"
+    arrivals.deliver()
+    (output / "table" / "v00000000-00000007").mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match="at batch 0, but its table at 7"):
+        streams.stream_latest_ratings(spark, arrivals.path, str(output))
+
+
 def test_parsed_lines_are_appended_exactly_once(spark, odd_dir, tmp_path):
     arrivals, output = Arrivals(tmp_path / "data", "access_log"), tmp_path / "output"
     arrivals.deliver()
