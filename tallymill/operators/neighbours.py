@@ -13,7 +13,6 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +23,11 @@ from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import first_per_group, with_rank
 from tallymill.operators.reports import literal_table
 
-ITEMS_PER_BLOCK = 16_384
-QUERIES_PER_TASK = 8_192
-# Blocks grow rather than exceed about this number, which keeps the broadcast of their outlines to a few MB.
+ITEMS_PER_BLOCK = 4_096
+QUERIES_PER_TASK = 4_096
+# With fewer blocks than this, searching all items at once costs less than ruling some out.
+MIN_BLOCKS = 4
+# Blocks grow rather than exceed about this number, so the outlines that every task gets stay at a few MB.
 MAX_BLOCKS = 32_768
 
 _MATCHES = "query_id bigint, item_id bigint, score double, rank int"
@@ -107,12 +108,14 @@ def best_matches(
     n_blocks = min(math.ceil(items.count() / ITEMS_PER_BLOCK), MAX_BLOCKS)
     if n_blocks == 0:
         return literal_table(items.sparkSession, [], _MATCHES)
+    if n_blocks < MIN_BLOCKS:
+        n_blocks = 1
     blocks = _cut_into_blocks(items, n_blocks, similarity.axes(size))
     search = _BlockSearch(blocks, k, similarity, None if excluded is None else _per_block(excluded, blocks))
     if n_blocks == 1:
         return search.run(materialise(_in_one_block(queries)))
 
-    outlines = queries.sparkSession.sparkContext.broadcast(_outline(blocks, size))
+    outlines = _outline(blocks, size)
     home = materialise(_plan_visits(queries, outlines, similarity))
     found = materialise(search.run(home))
     to_beat = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("to_beat"))
@@ -154,23 +157,22 @@ def _per_block(excluded: DataFrame, blocks: DataFrame) -> DataFrame:
     return located.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("excluded"))
 
 
-def _plan_visits(queries: DataFrame, outlines: Broadcast, similarity: Similarity) -> DataFrame:
+def _plan_visits(queries: DataFrame, outlines: Outlines, similarity: Similarity) -> DataFrame:
     """query_id, vector and block: first the most promising block, or, for queries that come with the
     ``block`` they have searched and a score ``to_beat``, all others that might reach it."""
     is_first_visit = "to_beat" not in queries.columns
 
     def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Outlines = outlines.value
-        for chunk in _chunks(batches, _SCORES_AT_ONCE // len(known.block)):
-            bounds = similarity.best_possible(as_matrix(chunk["vector"]), known)
+        for chunk in _chunks(batches, _SCORES_AT_ONCE // len(outlines.block)):
+            bounds = similarity.best_possible(as_matrix(chunk["vector"]), outlines)
             if is_first_visit:
                 rows, columns = np.arange(len(chunk)), bounds.argmax(axis=1)
             else:
                 to_beat = chunk["to_beat"].fill_null(-np.inf).to_numpy()[:, None]
-                is_new = known.block != chunk["block"].to_numpy()[:, None]
+                is_new = outlines.block != chunk["block"].to_numpy()[:, None]
                 rows, columns = np.nonzero(is_new & (bounds >= to_beat))
             visitors = chunk.select(["query_id", "vector"]).take(rows)
-            yield visitors.append_column("block", pa.array(known.block[columns]))
+            yield visitors.append_column("block", pa.array(outlines.block[columns]))
 
     return queries.mapInArrow(plan, _in_one_block(queries.select("query_id", "vector")).schema)
 
