@@ -8,11 +8,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.classify.comparison import read_parameters
 from tallymill.classify.models import FAMILIES
 from tallymill.classify.tuning import SAMPLE_FRACTION
 from tallymill.functions.access_log import VIDEO_EXTENSION
 from tallymill.functions.hashing import DEFAULT_SEED
-from tallymill.jobs.classification import run_classification
+from tallymill.jobs.classification import run_classification, run_comparison, run_tuning
 from tallymill.jobs.incremental import DailyMediaCounts, RatingStore
 from tallymill.jobs.log_mining import run_log_mining
 from tallymill.jobs.recommendation import RecommendationSettings, run_recommendation
@@ -76,6 +77,17 @@ def _classification(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_classification(spark, args.train, args.test, args.output, *options).summary().sort("model")
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Only choose the classifiers' parameters on a sample, and save them as best_parameters."""
+    return run_tuning(spark, args.train, args.test, args.output).sort("model")
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Only fit the classifiers on all training rows, with saved or default parameters, and compare them."""
+    params = read_parameters(spark.read.parquet(args.parameters)) if args.parameters else None
+    return run_comparison(spark, args.train, args.test, args.output, params).sort("model")
+
+
 def _upsert_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered rating files into a store that keeps each user's latest rating of each movie."""
     store = RatingStore(spark, args.store)
@@ -142,6 +154,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--features", type=int, default=tables.N_FEATURES, help="features per CSV line")
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the samples, folds and models")
 
+    command("tune", _tune, train=headerless, test=headerless, output=output)
+
+    sub = command("compare", _compare, train=headerless, test=headerless, output=output)
+    sub.add_argument("--parameters", metavar="PATH", help="the table best_parameters that 'tune' wrote")
+
     sub = command("upsert-ratings", _upsert_ratings, deliveries="CSV files, or a Parquet table of lines", store=store)
     sub.add_argument("--start-from", help=f"ratings that fill a new store: {with_header}")
 
@@ -176,6 +193,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"{args.table} needs --history")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    result = args.run(spark or build_session(f"tallymill {args.command}"), args)
+    try:
+        result = args.run(spark or build_session(f"tallymill {args.command}"), args)
+    except FileExistsError as refusal:
+        parser.exit(1, f"{refusal}\n")
     if result is not None:
         result.show(ROWS_SHOWN, truncate=60)

@@ -187,6 +187,7 @@ class _BlockSearch(NamedTuple):
         """The k best items of each visited block. A block with many visitors is copied to many tasks."""
         k, similarity = self.k, self.similarity
         n_copies = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_copies")
+        # One row per block, so MAX_BLOCKS bounds this broadcast.
         copies = F.broadcast(visits.groupBy("block").agg(n_copies))
         if self.excluded is not None:
             visits = visits.join(self.excluded, ["query_id", "block"], "left")

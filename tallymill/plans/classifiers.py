@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.classify import baselines, comparison, features, inspection, models
 from tallymill.classify.models import FOREST, LOGISTIC, PERCEPTRON, Family, Model, Params, TrainingSet
 from tallymill.classify.tuning import Tuner, format_params
-from tallymill.jobs.classification import run_classification
+from tallymill.jobs.classification import run_classification, run_comparison, run_tuning
 from tallymill.operators import metrics, sampling
 from tallymill.operators.execution import fresh_folder, run_side_by_side
 from tallymill.operators.reports import literal_table, union_all
@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 DATASETS = ("train", "test")
 
 
+def _paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, f"challenge_{dataset}") for dataset in DATASETS]
+
+
 def _wide(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
     return read_table(spark, data_dir, f"challenge_{dataset}")
 
@@ -62,8 +66,7 @@ def _grid_search(spark: SparkSession, data_dir: str, family: Family, output: str
 
 def classification_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole classification job and return each model's tuning and final scores in one row."""
-    inputs = [table_path(data_dir, f"challenge_{name}") for name in DATASETS]
-    return run_classification(spark, *inputs, output or fresh_folder(spark, "classification")).summary()
+    return run_classification(spark, *_paths(data_dir), output or fresh_folder(spark, "classification")).summary()
 
 
 def challenge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,15 +227,12 @@ def tuned_model_metrics(spark: SparkSession, data_dir: str, family: Family = LOG
 
 def tuning_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the parameters of all three families on a 10% sample, and write them for a later full fit."""
-    report = comparison.tuning_report(_examples(spark, data_dir), _examples(spark, data_dir, "test"))
-    publish(comparison.parameter_rows(report), f"{output or fresh_folder(spark, 'tuning')}/best_parameters")
-    return report.drop("parameters")
+    return run_tuning(spark, *_paths(data_dir), output or fresh_folder(spark, "tuning"))
 
 
 def classifier_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None, params: Mapping[str, Params] | None = None
 ) -> DataFrame:
     """Fit all three families with given or default parameters, compare them on the test set, write the report."""
-    report = comparison.compare_classifiers(_examples(spark, data_dir), _examples(spark, data_dir, "test"), params)
-    stored = publish(report, f"{output or fresh_folder(spark, 'comparison')}/comparison_report")
-    return stored.drop("train_seconds", "test_seconds")
+    report = run_comparison(spark, *_paths(data_dir), output or fresh_folder(spark, "comparison"), params)
+    return report.drop("train_seconds", "test_seconds")

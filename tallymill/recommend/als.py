@@ -7,7 +7,7 @@ ids and for loss curves, the same iteration runs as joins and aggregations in ``
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -57,11 +57,15 @@ CONFIGS = {"v1": AlsSettings(), "v2": AlsSettings(regularisation=0.2)}
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Two tables, (user_id, factors) and (movie_id, factors), with the original 64-bit ids."""
+    """Two tables, (user_id, factors) and (movie_id, factors), with the original 64-bit ids.
+
+    ``max_vectors`` bounds the rows of the 'user' and the 'movie' table, which decides how they are joined.
+    """
 
     users: DataFrame
     movies: DataFrame
     settings: AlsSettings
+    max_vectors: Mapping[str, int]
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``. Rows whose user or movie has no vector are dropped."""
@@ -72,19 +76,21 @@ class FactorModel:
     def with_vectors(self, rows: DataFrame, kind: str) -> DataFrame:
         """Add user_factors or movie_factors to the rows whose id has a vector."""
         vectors = (self.users if kind == "user" else self.movies).withColumnRenamed("factors", f"{kind}_factors")
-        return join_lookup(rows, vectors, [f"{kind}_id"], lookup_bytes=vectors.count() * self.settings.vector_bytes)
+        n_bytes = self.max_vectors[kind] * self.settings.vector_bytes
+        return join_lookup(rows, vectors, [f"{kind}_id"], lookup_bytes=n_bytes)
 
     def save(self, path: str) -> "FactorModel":
         """Write user_factors, movie_factors and settings to a new folder, and return the stored model."""
         spark = self.users.sparkSession
         settings = literal_table(spark, [astuple(self.settings)], _SETTINGS)
         publish_together(spark, path, {"user_factors": self.users, "movie_factors": self.movies, "settings": settings})
-        return FactorModel(*_read_vectors(spark, path), self.settings)
+        return FactorModel(*_read_vectors(spark, path), self.settings, self.max_vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         settings = spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first()
-        return cls(*_read_vectors(spark, path), AlsSettings(*settings))
+        users, movies = _read_vectors(spark, path)
+        return cls(users, movies, AlsSettings(*settings), {"user": users.count(), "movie": movies.count()})
 
 
 def _vector_schema(kind: str) -> str:
@@ -130,7 +136,8 @@ class AlsTrainer:
             users, movies = deque(als_iterations(ratings, settings), maxlen=1).pop()
         else:
             users, movies = self._fit_with_mllib(ratings, settings)
-        return FactorModel(users.select("user_id", "factors"), movies.select("movie_id", "factors"), settings)
+        users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+        return FactorModel(users, movies, settings, self._n_ids)
 
     def _number_ratings(self) -> DataFrame:
         numbered = self._ratings.drop("rated_at")

@@ -24,6 +24,7 @@ def mean_predictions(splits: RatingSplits, tests: DataFrame) -> DataFrame:
     movies = materialise(splits.per_training_set("movie_id", total=F.sum))
     per_movie = movies.select("split", "movie_id", (F.col("total") / F.col("n_ratings")).alias("movie_mean"))
     per_split = movies.groupBy("split").agg((F.sum("total") / F.sum("n_ratings")).alias("global_mean"))
+    # The overall means are one row per split, so they can always be broadcast.
     known = join_lookup(tests, per_movie, ["split", "movie_id"]).join(F.broadcast(per_split), "split")
     return known.unpivot(tests.columns, list(MEAN_PREDICTORS), "config", "prediction")
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # At the default of 4,096 rows, the column buffers of a wide table compete for the same CPU cache lines.
     "spark.sql.parquet.columnarReaderBatchSize": "1000",
+    # Arrow batches are limited by their rows already, and a limit in bytes is measured anew after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Stream state grows with the number of videos and tags, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +25,9 @@ def build_session(app_name: str) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    for key, value in DEFAULTS.items():
-        if not spark.sparkContext.getConf().contains(key):
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for key, value in (DEFAULTS | on_one_machine if context.master.startswith("local") else DEFAULTS).items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

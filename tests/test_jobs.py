@@ -11,7 +11,7 @@ import pytest
 
 from tallymill import cli
 from tallymill.classify import comparison
-from tallymill.classify.models import FOREST, LOGISTIC
+from tallymill.classify.models import FAMILIES, FOREST, LOGISTIC, TrainingSet
 from tallymill.jobs.classification import run_classification
 from tallymill.jobs.incremental import DailyMediaCounts, RatingStore
 from tallymill.jobs.recommendation import RecommendationSettings, run_recommendation
@@ -142,6 +142,18 @@ def test_classification_from_csv_files_keeps_finished_models(spark, stored, tmp_
     assert rows(stored("row_counts")) == [("test", 120, 5), ("train", 400, 5)]
 
 
+def test_tuned_parameters_are_handed_on_to_the_comparison(run, stored, empty_dir, tmp_path, monkeypatch):
+    tables = table_path(empty_dir, "challenge_train"), table_path(empty_dir, "challenge_test")
+    asked_for = {}
+    monkeypatch.setattr(TrainingSet, "fit", lambda _, family, params, seed: asked_for.update({family.name: params}))
+    run("tune", *tables, tmp_path / "tuned")
+    run("compare", *tables, tmp_path / "output", "--parameters", tmp_path / "tuned" / "best_parameters")
+    assert asked_for == {family.name: family.points()[0] for family in FAMILIES}
+    assert stored("comparison_report").count() == 3
+    with pytest.raises(SystemExit):
+        run("compare", *tables, tmp_path / "output")
+
+
 def test_upserts_can_be_stopped_and_repeated(spark, run, odd_dir, tmp_path, monkeypatch):
     write_lines(tmp_path / "new" / "all.csv", [line for _, line in ODD["rating_lines"]])
     start = "--start-from", table_path(odd_dir, "movie_ratings")
