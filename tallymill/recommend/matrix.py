@@ -42,7 +42,7 @@ class Side:
 @contextmanager
 def rating_matrix(ratings: DataFrame) -> Iterator[tuple[Side, Side]]:
     """The users and the movies of the ratings, cached for the length of a ``with`` block."""
-    stored = materialise(ratings.select(*PAIR, "rating"))
-    users, movies = run_side_by_side(ratings.sparkSession, lambda key: Side(stored, key), PAIR)
+    cells = ratings.select(*PAIR, "rating")
+    users, movies = run_side_by_side(ratings.sparkSession, lambda key: Side(cells, key), PAIR)
     with cached(users.ratings), cached(movies.ratings):
         yield users, movies

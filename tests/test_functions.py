@@ -16,6 +16,7 @@ from tallymill.functions.dates import compose_date, day_of_week, parse_day
 from tallymill.functions.hashing import key_hash
 from tallymill.functions.text import extract_pattern, string_prefix, token_from_end
 from tallymill.operators.reports import literal_table
+from tallymill.sources.deliveries import parse_challenge_lines
 from tallymill.weblog.parsing import parse_access_log
 from tallymill.weblog.traffic import MONTHS
 from tests.made_up_tables import ODD_LOG_LINES
@@ -120,6 +121,21 @@ def test_csv_numbers_are_strict(spark):
     assert evaluate(spark, fields, csv_fields.decimal_value) == [7, -3, 12] + [None] * 5 + [1e19, None]
 
 
+@in_batches
+@given(st.randoms(use_true_random=True))
+def test_scrambled_challenge_lines(spark, rng):
+    def expected(line):
+        fields = line.split(",")[:3]
+        is_good = len(fields) == 3 and all(re.fullmatch(r" *-?[0-9]+(\.[0-9]+)? *", field) for field in fields)
+        *values, code = map(float, fields) if is_good else [None]
+        return (values, int(code == 1)) if code in (-1, 0, 1) else (None, None)
+
+    pieces = ["1,", "-1,", "0,", "1", "0", "00", "1.5", "9" * 100] * 3 + [",", " ", "-", ".", "e1", "+", "]", "null"]
+    lines = ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(600)]
+    parsed = parse_challenge_lines(lines_of(spark, lines), n_features=2).select("features", "label").collect()
+    assert [tuple(row) for row in parsed] == [expected(line) for line in lines]
+
+
 def test_key_hash_is_plain_md5(spark):
     keys = literal_table(spark, [(-7, 2**40)], "a bigint, b bigint")
     expected = int(hashlib.md5(f"fold:5:-7:{2**40}".encode()).hexdigest()[:8], 16)
