@@ -51,10 +51,9 @@ class HotKeys:
         """Repeat the lookup rows of each hot key once per piece."""
         return self._with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1)))
 
-    def cluster(self, rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    def cluster(self, rows: DataFrame, n_tasks: int) -> DataFrame:
         """Bring the rows of each key, or of each piece of a hot key, next to each other in one task."""
-        layout = self.salted_keys if n_tasks is None else [n_tasks, *self.salted_keys]
-        return self.salt(rows).repartition(*layout).sortWithinPartitions(*self.salted_keys)
+        return self.salt(rows).repartition(n_tasks, *self.salted_keys).sortWithinPartitions(*self.salted_keys)
 
     def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
         if not self.found:

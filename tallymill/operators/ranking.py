@@ -11,6 +11,7 @@ from tallymill.operators.execution import materialise
 Order = Sequence[Column | str]
 
 _RANGE = "_range"
+_DISTANCE = "_distance"
 
 
 def top_k(df: DataFrame, column: str, key: str, k: int) -> DataFrame:
@@ -23,13 +24,6 @@ def bottom_k(df: DataFrame, column: str, key: str, k: int) -> DataFrame:
     return _first_rows(df, [F.asc_nulls_last(column), key], k)
 
 
-def top_and_bottom(df: DataFrame, column: str, key: str, k: int) -> DataFrame:
-    """Both lists in one table, told apart by ``side``. With fewer than 2k rows, some are on both."""
-    top = top_k(df, column, key, k).withColumn("side", F.lit("top"))
-    bottom = bottom_k(df, column, key, k).withColumn("side", F.lit("bottom"))
-    return top.unionByName(bottom).select("side", "rank", *df.columns)
-
-
 def _first_rows(df: DataFrame, order: Order, k: int) -> DataFrame:
     # Each task keeps a heap of k rows, so the window numbers only k rows.
     return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -45,6 +39,18 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     return df.withColumn("rank", position).where(F.col("rank") <= k)
 
 
+def top_and_bottom(df: DataFrame, column: str, key: str, k: int) -> DataFrame:
+    """Both lists from one pass, told apart by ``side``. With fewer than 2k rows, some are on both."""
+    lists = first_per_group(_from_both_ends(df, column, "side", "top", "bottom"), ["side"], [_DISTANCE, key], k)
+    return lists.select("side", "rank", *df.columns)
+
+
+def _from_both_ends(df: DataFrame, column: str, end: str, high: str, low: str) -> DataFrame:
+    """Every row twice, once for each end of the column's order, with a value that rises away from that end."""
+    distance = F.when(F.col(end) == high, -F.col(column)).otherwise(F.col(column))
+    return df.withColumn(end, F.explode(F.lit([high, low]))).withColumn(_DISTANCE, distance)
+
+
 def with_rank(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's 64-bit ``rank`` in its group, from 1 without gaps, and the group's size ``n_ranked``.
 
@@ -115,8 +121,6 @@ def activity_cohorts(
 
     Ties take the smaller key on both sides, so a key can be in both. One sort serves both ends.
     """
-    both_ends = counts.withColumn("cohort", F.explode(F.lit(["hot", "cool"]))).withColumn(
-        "_distance", F.when(F.col("cohort") == "hot", -F.col(count)).otherwise(F.col(count))
-    )
-    members = take_fraction(both_ends, "_distance", key, True, fraction, [*by, "cohort"])
+    both_ends = _from_both_ends(counts, count, "cohort", "hot", "cool")
+    members = take_fraction(both_ends, _DISTANCE, key, ascending=True, fraction=fraction, by=[*by, "cohort"])
     return members.select("cohort", *counts.columns)

@@ -205,18 +205,18 @@ def grid_search_forest(spark: SparkSession, data_dir: str, output: str | None =
     return _grid_search(spark, data_dir, FOREST, output)
 
 
-def grid_fold_scores(spark: SparkSession, data_dir: str, family: Family = LOGISTIC) -> DataFrame:
+def grid_fold_scores(spark: SparkSession, data_dir: str, family: Family = FOREST) -> DataFrame:
     """The held-out F1 of every grid point in every fold of the sample."""
     return Tuner(_examples(spark, data_dir)).search(family).fold_table(spark)
 
 
-def best_model_parameters(spark: SparkSession, data_dir: str, family: Family = LOGISTIC) -> DataFrame:
+def best_model_parameters(spark: SparkSession, data_dir: str, family: Family = FOREST) -> DataFrame:
     """All MLlib parameters, tuned or not, of the model that wins the grid search."""
     tuner = Tuner(_examples(spark, data_dir))
     return inspection.model_parameters(spark, tuner.refit(tuner.search(family)))
 
 
-def tuned_model_metrics(spark: SparkSession, data_dir: str, family: Family = LOGISTIC) -> DataFrame:
+def tuned_model_metrics(spark: SparkSession, data_dir: str, family: Family = FOREST) -> DataFrame:
     """Tune one family on the sample, refit the winner on all training rows, and grade it on all test rows."""
     training = TrainingSet(_examples(spark, data_dir))
     params = Tuner(training.examples).search(family).best_params

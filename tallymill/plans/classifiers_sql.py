@@ -24,8 +24,9 @@ WITH challenges AS (
 ), weights AS (
     SELECT position, sum(value * (2 * label - 1)) AS weight FROM cells WHERE dataset = 'train' GROUP BY position
 ), scored AS (
-    SELECT dataset, label, CAST(sum(weight * value) AS BIGINT) AS score, CAST(score > 0 AS INTEGER) AS prediction
-    FROM cells JOIN weights USING (position) GROUP BY dataset, row_id, label
+    SELECT dataset, label, CAST(coalesce(sum(weight * value), 0) AS BIGINT) AS score,
+        CAST(score > 0 AS INTEGER) AS prediction
+    FROM cells LEFT JOIN weights USING (position) GROUP BY dataset, row_id, label
 ), measured AS (
     SELECT *, {_RATES} FROM (SELECT dataset, {_CONFUSION} FROM scored GROUP BY dataset)
 )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.hashing import DEFAULT_SEED
@@ -14,6 +14,7 @@ from tallymill.operators.ranking import activity_cohorts
 from tallymill.operators.reports import with_all_keys
 from tallymill.operators.sampling import split_folds, union_folds
 from tallymill.recommend.ratings import PAIR, by_kind_and_id
+from tallymill.sources import tables
 from tallymill.sources.outputs import publish
 
 N_FOLDS = 5
@@ -37,6 +38,11 @@ class RatingSplits:
         """Fold by user and movie, so that a repeated rating cannot be in a training set and its test set."""
         return cls(split_folds(ratings, PAIR, k, seed), k)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, k: int = N_FOLDS) -> "RatingSplits":
+        """The splits that ``saved`` wrote."""
+        return cls(spark.read.schema(f"{tables.RATINGS}, fold int").parquet(path), k)
+
     def materialised(self) -> "RatingSplits":
         """The same splits with the ids, rating and fold stored, for work that reads them several times."""
         return replace(self, folded=materialise(self.folded.select(*PAIR, "rating", "fold")))

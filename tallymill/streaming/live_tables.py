@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.sources.merged_tables import MergedTables, TableRule
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveTable(ABC):
     """A table and the progress of the stream that feeds it, together in one folder.
@@ -17,6 +19,8 @@ class LiveTable(ABC):
     """
 
     schema: str
+    # Every state partition writes files in every batch, so a state of few keys should name a small number.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,7 +30,14 @@ class LiveTable(ABC):
         """Poll the stream at an interval such as '1 minute'; without one, stop after what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(self.transform(stream)).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        conf = stream.sparkSession.conf
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the table."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.execution import materialise
 from tallymill.streaming.live_tables import UpdatedTable
 from tallymill.weblog import media, traffic
 from tallymill.weblog.parsing import parse_access_log, parse_lines_mentioning
@@ -13,12 +12,13 @@ class DailyTraffic(UpdatedTable):
 
     schema = "date date, day_of_week int, n_requests bigint, total_bytes bigint"
     output_mode = "complete"
+    state_partitions = 4
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return traffic.daily_traffic(parse_access_log(stream))
 
 
-class WeekdayExtremes(UpdatedTable):
+class WeekdayExtremes(DailyTraffic):
     """The highest and lowest daily load per weekday.
 
     It is worked out anew from the daily counts after each batch, so the count of a day that had only just
@@ -26,10 +26,6 @@ class WeekdayExtremes(UpdatedTable):
     """
 
     schema = "day_of_week int, max_count bigint, min_count bigint"
-    output_mode = "complete"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return traffic.daily_traffic(parse_access_log(stream))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return traffic.weekday_request_extremes(batch)
@@ -45,5 +41,4 @@ class MediaTopBottom(UpdatedTable):
         return media.media_request_counts(parse_lines_mentioning(stream))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        # Both lists read the counts, but the stateful step may run only once per batch.
-        return media.media_top_bottom(materialise(batch))
+        return media.media_top_bottom(batch)

@@ -44,13 +44,16 @@ def test_daily_counts_parse_dates_only_after_counting(spark, small_dir, plan_of)
     assert "gettimestamp" not in plan[plan.rindex("Exchange") :]
 
 
-def test_video_lists_keep_a_heap_per_task(spark, small_dir, plan_of):
-    plan = plan_of(weblog.media_top_bottom(spark, small_dir))
-    assert plan.count("TakeOrderedAndProject") == 2 and "SinglePartition" not in plan
+def test_a_top_list_keeps_a_heap_per_task(spark, small_dir, plan_of):
+    plan = plan_of(weblog.most_requested_media(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
 
 
-def test_lists_per_group_are_cut_before_the_shuffle(spark, small_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(ratings.cohort_top_tags(spark, small_dir)))
+@pytest.mark.parametrize("query", [weblog.media_top_bottom, ratings.cohort_top_tags])
+def test_lists_per_group_are_cut_before_the_shuffle(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan) and "SinglePartition" not in plan
+    assert plan.count("FileScan") == 1
 
 
 def test_all_training_sets_come_from_one_scan_and_one_shuffle(spark, small_dir, plan_of):
@@ -61,9 +64,10 @@ def test_all_training_sets_come_from_one_scan_and_one_shuffle(spark, small_dir,
 
 
 def test_a_saved_test_set_reads_only_its_fold(spark, small_dir, plan_of, tmp_path):
-    splits = RatingSplits.of(usable_ratings(read_table(spark, small_dir, "movie_ratings"))).saved(str(tmp_path / "f"))
+    sizes = {row[:2]: row.n_ratings for row in ratings.union_folds(spark, small_dir, str(tmp_path)).collect()}
+    splits = RatingSplits.load(spark, str(tmp_path / "folded_ratings"))
     assert re.search(r"PartitionFilters: \[.*fold#\d+ = 4", plan_of(splits.test(1)))
-    assert splits.train(1).count() + splits.test(1).count() == splits.folded.count()
+    assert (splits.train(1).count(), splits.test(1).count()) == (sizes[1, "train"], sizes[1, "test"])
 
 
 def test_ratings_without_changes_are_read_without_a_shuffle(spark, small_dir, plan_of, tmp_path):

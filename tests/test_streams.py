@@ -74,6 +74,13 @@ def test_a_table_that_does_not_belong_to_the_progress_is_refused(spark, tmp_path
         streams.stream_latest_ratings(spark, arrivals.path, str(output))
 
 
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "500")
+    streams.stream_daily_request_counts(spark, odd_dir, str(tmp_path))
+    assert len(list((tmp_path / "progress" / "state" / "0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_parsed_lines_are_appended_exactly_once(spark, odd_dir, tmp_path):
     arrivals, output = Arrivals(tmp_path / "data", "access_log"), tmp_path / "output"
     arrivals.deliver()
