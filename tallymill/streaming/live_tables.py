@@ -1,14 +1,28 @@
 """The two ways in which a stream keeps a stored table current: by appending, and by merging."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.sources.merged_tables import MergedTables, TableRule
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, number or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 class LiveTable(ABC):
@@ -29,15 +43,9 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the stream at an interval such as '1 minute'; without one, stop after what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(self.transform(stream)).option("checkpointLocation", f"{self.folder}/progress")
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        conf = stream.sparkSession.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with _starting, _shuffle_partitions(stream.sparkSession, self.state_partitions):
+            writer = self._writer(self.transform(stream)).option("checkpointLocation", f"{self.folder}/progress")
             return writer.trigger(**trigger).start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the table."""

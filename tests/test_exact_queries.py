@@ -1,5 +1,7 @@
 """Every query with an exact answer, against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.plans import (
@@ -119,23 +121,28 @@ SIZE_DEPENDENT = [
     streams.stream_rating_error,
 ]
 
+CASES = [(query, folder) for folder in ("data_dir", "odd_dir", "empty_dir") for query in EXACT_QUERIES]
 # Files without a single line have no columns to infer.
-DEFINED_WITHOUT_ROWS = [query for query in EXACT_QUERIES if query is not ingest.challenges_through_csv]
+CASES.remove((ingest.challenges_through_csv, "empty_dir"))
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXACT_QUERIES[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases several at a time, since one alone leaves most cores idle."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, EXACT_QUERIES[query])
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, EXACT_QUERIES[query])
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["query"], params["folder"]) for params in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(query, folder): pool.submit(compare, query, request.getfixturevalue(folder)) for query, folder in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", DEFINED_WITHOUT_ROWS)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, EXACT_QUERIES[query])
+@pytest.mark.parametrize(("query", "folder"), CASES)
+def test_on_sample_odd_and_empty_tables(comparisons, query, folder):
+    comparisons[query, folder].result()
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
