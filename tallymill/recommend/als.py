@@ -27,11 +27,13 @@ from tallymill.recommend.matrix import Side, rating_matrix
 from tallymill.recommend.ratings import KINDS, by_kind_and_id
 from tallymill.sources.outputs import publish_together
 
-# MLlib holds a block of ratings in the memory of one task. An id with more ratings than the largest block
-# would have to be split, which MLlib cannot do.
 MIN_RATINGS_PER_BLOCK = 100_000
 MAX_RATINGS_PER_BLOCK = 5_000_000
+# What MLlib can take: it holds all ratings of an id in the memory of one task, and numbers ids in 32 bits.
+MAX_RATINGS_PER_ID = 20_000_000
 MAX_MLLIB_IDS = 2**31 - 1
+# A rating costs about this many times as much in ``als_iterations`` as in MLlib.
+JOIN_COST_RATIO = 4
 ITERATIONS_PER_CHECKPOINT = 5
 
 _SETTINGS = "rank int, iterations int, regularisation double, seed bigint"
@@ -118,7 +120,7 @@ class AlsTrainer:
         ).first()
         self.n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
         self._n_ids = {"user": n_users, "movie": n_movies}
-        suits_mllib = heaviest <= MAX_RATINGS_PER_BLOCK and max(n_users, n_movies) <= MAX_MLLIB_IDS
+        suits_mllib = max(n_users, n_movies) <= MAX_MLLIB_IDS and heaviest <= self._tolerable_per_id(n_ratings)
         self._numbered = self._number_ratings() if suits_mllib else None
 
     def counts(self, kind: str) -> DataFrame:
@@ -139,6 +141,11 @@ class AlsTrainer:
         users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
         return FactorModel(users, movies, settings, self._n_ids)
 
+    def _tolerable_per_id(self, n_ratings: int) -> float:
+        """How many ratings one task can hold, and work through before the whole cluster could do the joins."""
+        breaks_even = JOIN_COST_RATIO * n_ratings / self._ratings.sparkSession.sparkContext.defaultParallelism
+        return min(MAX_RATINGS_PER_ID, max(MAX_RATINGS_PER_BLOCK, breaks_even))
+
     def _number_ratings(self) -> DataFrame:
         numbered = self._ratings.drop("rated_at")
         for kind in KINDS:

@@ -34,7 +34,9 @@ class Side:
         be clustered by this side as well.
         """
         if can_broadcast(other.size * row_bytes):
-            return self.ratings.join(F.broadcast(values), other.key)
+            joined = self.ratings.join(F.broadcast(values), other.key)
+            # The cached rows are in order, and Spark skips this sort. Without the cache, it drops the first one.
+            return joined.sortWithinPartitions(self.key) if clustered else joined
         joined = other.ratings.join(other.hot.replicate(values), other.hot.salted_keys).drop(SALT)
         return self.hot.cluster(joined, self._n_tasks) if clustered else joined
 

@@ -26,8 +26,10 @@ def build_session(app_name: str) -> SparkSession:
         .getOrCreate()
     )
     context = spark.sparkContext
-    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    for key, value in (DEFAULTS | on_one_machine if context.master.startswith("local") else DEFAULTS).items():
+    defaults = dict(DEFAULTS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

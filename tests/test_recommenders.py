@@ -47,12 +47,20 @@ def test_factors(spark, request, tmp_path, folder):
 
 
 def test_an_id_too_hot_for_one_task_is_split(spark, odd_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 100)
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 100)
     monkeypatch.delattr(als, "ALS")
     model = als.AlsTrainer(usable_ratings(read_table(spark, odd_dir, "movie_ratings"))).fit(QUICK)
     assert_users_are_optimal(ratings_in(odd_dir), dict(model.users.collect()), dict(model.movies.collect()))
 
 
+def test_the_result_does_not_rest_on_the_cache(spark, odd_dir):
+    table = usable_ratings(read_table(spark, odd_dir, "movie_ratings"))
+    for users, movies in als.als_iterations(table, QUICK):
+        spark.catalog.clearCache()
+        vectors = (dict(side.select(side.columns[0], "factors").collect()) for side in (users, movies))
+        assert_users_are_optimal(ratings_in(odd_dir), *vectors)
+
+
 def test_the_reported_loss_is_that_of_the_vectors(spark, odd_dir):
     table, ratings = usable_ratings(read_table(spark, odd_dir, "movie_ratings")), ratings_in(odd_dir)
     expected = []
