@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.execution import materialise
+from tallymill.operators.execution import materialise, task_count
 from tallymill.operators.joins import HotKeys, join_lookup
 from tallymill.operators.least_squares import ridge_per_key
 from tallymill.operators.neighbours import Closeness, DotProduct, best_matches
 from tallymill.operators.ranking import first_per_group
 from tallymill.recommend.als import FactorModel
+from tallymill.recommend.matrix import MAX_RATINGS_PER_TASK, MIN_RATINGS_PER_TASK
 from tallymill.recommend.ratings import PAIR, rating_counts
 from tallymill.sources.outputs import publish
 
@@ -40,7 +41,8 @@ def new_user_factors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     unknown = join_lookup(ratings.select(*PAIR, "rating"), model.users.select("user_id"), ["user_id"], "left_anti")
     evidence = materialise(model.with_vectors(unknown, "movie"))
     hot = HotKeys(rating_counts(evidence, "user_id"))
-    equations = hot.cluster(evidence).select("user_id", "movie_factors", "rating")
+    n_tasks = task_count(evidence.sparkSession, evidence.count(), MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+    equations = hot.cluster(evidence, n_tasks).select("user_id", "movie_factors", "rating")
     solved = ridge_per_key(equations, model.settings.rank, model.settings.regularisation, hot.found)
     return solved.select("user_id", F.col("n_rows").alias("n_ratings"), "factors")
 
