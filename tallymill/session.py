@@ -2,17 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# Stream state grows with the number of keys, so it is kept off the heap.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings that apply unless spark-submit or spark-defaults.conf gives another value.
 DEFAULTS = {
     # At the default of 4,096 rows, the column buffers of a wide table compete for the same CPU cache lines.
     "spark.sql.parquet.columnarReaderBatchSize": "1000",
     # Arrow batches are limited by their rows already, and a limit in bytes is measured anew after every row.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Stream state grows with the number of videos and tags, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **DISK_BACKED_STATE,
 }
 
 

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,20 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back at once."""
-    key = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(key)
-    spark.conf.set(key, number or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, usual)
+def starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Start a stream under other settings. It copies them as it starts, so they can be put back at once."""
+    with _starting:
+        usual = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in usual.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class LiveTable(ABC):
@@ -43,7 +48,8 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the stream at an interval such as '1 minute'; without one, stop after what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _starting, _shuffle_partitions(stream.sparkSession, self.state_partitions):
+        settings = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with starting_with(stream.sparkSession, settings):
             writer = self._writer(self.transform(stream)).option("checkpointLocation", f"{self.folder}/progress")
             return writer.trigger(**trigger).start()
 
