@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.sources.folders import Folder
 
@@ -27,6 +28,8 @@ SCHEMAS = {
 
 # A backlog is worked off in batches of this size, so a failure loses no more than one of them.
 MAX_BATCH_BYTES = 2**40
+# By default Spark skips files that are a week older than the newest, as those of a backfill often are.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,4 +50,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder in place as a stream: first what it holds, then the files that are added."""
     # A file stream takes a folder or a glob, never a single file. A glob of one name serves both layouts.
     only_this_name = re.sub(r"[^/]+$", r"{\g<0>}", Folder(spark, path).path)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(only_this_name)
+    return file_stream(spark).schema(schema).parquet(only_this_name)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, however old it is when it appears."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
