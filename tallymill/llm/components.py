@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import store_compressed
+from tallymill.llm.corpus import splittable, store_compressed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of its neighbourhood."""
-    # Without its own exchange the aggregate would be fused into the join, and a hot root could not be split.
-    joined = edges.join(_lowest(edges, "via").hint("rebalance"), F.col("root") == F.col("via"), "left")
+    joined = edges.join(splittable(_lowest(edges, "via")), F.col("root") == F.col("via"), "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

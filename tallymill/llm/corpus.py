@@ -50,6 +50,12 @@ def as_lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if can_broadcast(measure_bytes(stored)) else stored
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined back on its own key. Spark splits a join's hot keys only if
+    both sides come straight from an exchange, so the aggregate gets one of its own."""
+    return totals.hint("rebalance")
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the rejected."""
     keys = as_lookup(rejected.select("row_key").distinct())
@@ -61,3 +67,10 @@ def store_compressed(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def mounted_path(location: str) -> str | None:
+    """The path by which the operating system opens a location, or None if it is in a store such as HDFS."""
+    if location.startswith("file:"):
+        return "/" + location.removeprefix("file:").lstrip("/")
+    return None if "://" in location else location

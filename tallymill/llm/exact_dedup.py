@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.llm.corpus import as_lookup, ascii_lower, or_empty
+from tallymill.llm.corpus import as_lookup, ascii_lower, or_empty, splittable
 from tallymill.operators.execution import fresh_folder, materialise
 from tallymill.session import DISK_BACKED_STATE
 from tallymill.sources.folders import Folder
@@ -62,9 +62,9 @@ class DuplicateIndex:
         entries = arrivals.select(self.digest(ascii_lower(or_empty())).alias("digest"), "doc_id", *_locator())
         self._drain(entries.writeStream.format("parquet").option("path", self._path("ledger")), "ledger-progress")
 
-        witness = F.min(F.struct(F.current_timestamp().alias("batch_time"), *_LOCATOR)).alias("witness")
+        witness = F.min(F.struct("batch_time", *_LOCATOR)).alias("witness")
         ledger = self.spark.readStream.schema(_LEDGER).parquet(self._path("ledger"))
-        state = ledger.groupBy("digest").agg(*_group_totals(), witness)
+        state = ledger.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(*_group_totals(), witness)
         changes = state.unionByName(ledger.drop("doc_id"), allowMissingColumns=True)
         self._drain(changes.writeStream.outputMode("update").foreachBatch(self._check_hits), "state")
         return self.read()
@@ -73,7 +73,7 @@ class DuplicateIndex:
         """Per row taken in: doc_id, keep_id, group_size, kept, digest, and its locator as file and row."""
         ledger = self.spark.read.schema(_LEDGER).parquet(self._path("ledger"))
         latest = [F.max(name).alias(name) for name in ("group_size", "keeper")]
-        rows = ledger.join(self._batches("groups", _GROUPS).groupBy("digest").agg(*latest).transform(as_lookup), "digest")
+        rows = ledger.join(splittable(self._batches("groups", _GROUPS).groupBy("digest").agg(*latest)), "digest")
         mismatches = self._batches("mismatches", _MISMATCHES)
         if not mismatches.isEmpty():
             rows = rows.join(mismatches, "digest", "left_anti").unionByName(_regroup(ledger, mismatches))
@@ -128,7 +128,7 @@ def _regroup(ledger: DataFrame, mismatches: DataFrame) -> DataFrame:
     """The rows of digests that several texts share, grouped by text. A null variant is the witness's text."""
     rows = ledger.join(mismatches, "digest", "left_semi").join(mismatches.drop("digest"), _LOCATOR, "left")
     rows = rows.select(*ledger.columns, F.struct("digest", "variant").alias("text"))
-    return rows.join(rows.groupBy("text").agg(*_group_totals()), "text").drop("text")
+    return rows.join(splittable(rows.groupBy("text").agg(*_group_totals())), "text").drop("text")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from tallymill.llm.batches import (
     word_hashes,
 )
 from tallymill.llm.components import connected_components
-from tallymill.llm.corpus import as_lookup, or_empty, row_key, without_rows
+from tallymill.llm.corpus import as_lookup, or_empty, row_key, splittable, without_rows
 from tallymill.llm.count_tree import merge_similar
 from tallymill.operators.execution import materialise
 
@@ -196,7 +196,7 @@ def _cell_members(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS)).alias("weight")
     members = materialise(linkable.select(cell, "node", "row_key", weight))
     sizes = members.groupBy("cell").agg(F.count("*").alias("n_sets"), _n_tiles(F.sum("weight")).alias("n_tiles"))
-    return members.join(sizes.where("n_sets > 1").drop("n_sets").hint("rebalance"), "cell")
+    return members.join(splittable(sizes.where("n_sets > 1").drop("n_sets")), "cell")
 
 
 def _n_tiles(weight: Column) -> Column:
@@ -231,7 +231,7 @@ def _cross_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     is_stray = F.col("node") != F.col("largest")
     block = F.when(is_stray, _deal("n_stray")).otherwise(F.col("n_stray") + _deal("n_settled"))
     n_partners = F.col("n_stray") + F.when(is_stray, F.col("n_settled")).otherwise(0)
-    paired = labelled.join(cells.where("n_stray > 0").hint("rebalance"), "cell").select(
+    paired = labelled.join(splittable(cells.where("n_stray > 0")), "cell").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
