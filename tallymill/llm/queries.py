@@ -1,15 +1,21 @@
 """The corpus operators as named queries, each a function of (spark, data_dir) over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.chat import format_chats
 from tallymill.llm.corpus import read_corpus
 from tallymill.llm.decontamination import flag_contaminated
 from tallymill.llm.exact_dedup import DuplicateIndex
 from tallymill.llm.jaccard_join import similar_components
 from tallymill.llm.language import identify_languages, train_languages
+from tallymill.llm.licences import scan_licences
 from tallymill.llm.packing import pack_documents
-from tallymill.operators.execution import fresh_folder
+from tallymill.llm.suffix_dedup import remove_repeats
+from tallymill.llm.web_archives import read_index, read_records, with_originals, write_archives
+from tallymill.operators.execution import fresh_folder, materialise
 from tallymill.sources.tables import table_path
 
 
@@ -20,17 +26,61 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 400-byte string that occurs twice is removed, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     index = DuplicateIndex(spark, table_path(data_dir, "documents"), fresh_folder(spark, "duplicates"))
     return index.catch_up().select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the cheapest repairs that make its order of roles legal."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages with each payload stored once, and report every page as it is read back."""
+    archives = write_archives(read_corpus(spark, data_dir, "pages"), fresh_folder(spark, "archives"))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")}
+    records = read_records(read_index(archives)).withColumns(measures)
+    records = materialise(records.select("page_id", "record_id", "record_type", "refers_to", *measures))
+    return with_originals(records, ["page_id", *measures]).select(
+        "page_id",
+        "original.payload_bytes",
+        _base32(F.col("original.sha1")).alias("payload_digest"),
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def _base32(sha1: Column) -> Column:
+    """From 40 hexadecimal digits, of which every ten make eight."""
+    digits = F.concat(*[F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)])
+    return F.translate(digits, string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 13 words of a benchmark item, with up to two of them changed."""
     return flag_contaminated(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence texts and notices in each document, and the strictest family among them."""
+    return scan_licences(read_corpus(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of 0.75 or more Jaccard similarity between five-word shingles."""
     return similar_components(read_corpus(spark, data_dir, "documents")).drop("row_key")
