@@ -3,7 +3,9 @@
 A wide table has ``row_id``, then the features in order, and the label last.
 """
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ def assemble_features(wide: DataFrame) -> DataFrame:
 
 def count_incomplete(wide: DataFrame) -> int:
     """How many rows ``assemble_features`` leaves out."""
-    return wide.count() - wide.dropna(subset=feature_columns(wide)).count()
+    return wide.where(F.exists(feature_array(feature_columns(wide)), F.isnull)).count()
 
 
 def usable_rows(wide: DataFrame) -> DataFrame:
@@ -64,23 +66,45 @@ def _labelled(wide: DataFrame) -> DataFrame:
 
 
 def examples_from_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """The usable lines of headerless CSV files as examples.
+    """The usable lines of headerless CSV files as examples, with the names of their files.
 
     Lines have no id, so row_id is a hash of the text. It does not depend on how the files are split, and
     copies of a line fall into the same sample and fold.
     """
     parsed = parse_challenge_lines(lines, n_features)
     all_finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
-    return where_computed(parsed, all_finite).select(F.xxhash64("line").alias("row_id"), "features", "label")
+    row_id = F.xxhash64("line").alias("row_id")
+    return where_computed(parsed, all_finite).select("file_name", row_id, "features", "label")
 
 
-def load_examples(spark: SparkSession, path: str, n_features: int = N_FEATURES) -> tuple[DataFrame, DataFrame]:
-    """The examples in a wide table or in CSV files, and all input rows, by which losses can be counted."""
+class LoadedExamples(NamedTuple):
+    """The usable examples of an input, how many rows it has in all, and how many features."""
+
+    examples: DataFrame
+    n_rows: int
+    n_features: int
+
+
+def load_examples(spark: SparkSession, path: str, n_features: int | None = None) -> LoadedExamples:
+    """Read a wide table, or headerless CSV files whose last field is the label.
+
+    Unless ``n_features`` is given, the files' most common width decides. Lines of another width are unusable.
+    """
     if is_table(spark, path):
-        wide = spark.read.parquet(path)
-        return examples(wide), wide
-    lines = read_lines(spark, path).where(F.col("line") != "")
-    return examples_from_lines(lines, n_features), lines
+        wide = _in_position(spark.read.parquet(path))
+        return LoadedExamples(examples(wide), wide.count(), len(feature_columns(wide)))
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    widths = dict(read_lines(spark, path, spread=False).where(F.col("line") != "").groupBy(commas).count().collect())
+    n_features = n_features or max(sorted(widths.keys() - {0}), key=widths.get, default=N_FEATURES)
+    usable = examples_from_lines(read_lines(spark, path).where(commas == n_features), n_features)
+    return LoadedExamples(usable, sum(widths.values()), n_features)
+
+
+def _in_position(wide: DataFrame) -> DataFrame:
+    """Spark lists partition columns last, so columns that are named c0, c1 and so on are put back in that order."""
+    numbered = sorted((name for name in wide.columns if re.fullmatch(r"c\d+", name)), key=lambda name: int(name[1:]))
+    is_stored_last = not any(f"/{wide.columns[-1]}=" in file for file in wide.inputFiles()[:1])
+    return wide if is_stored_last or not numbered else wide.select("row_id", *numbered)
 
 
 def value_counts(wide: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """The three kinds of classifier: their parameters, and fitting and scoring with MLlib."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -8,20 +9,24 @@ from itertools import product
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.classify.features import feature_columns, usable_rows
 from tallymill.functions.hashing import DEFAULT_SEED
-from tallymill.operators.execution import cached, materialise, once, use_all_cores
+from tallymill.operators.execution import cached, once
+from tallymill.sources.folders import OwnFolder
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +35,12 @@ Model = ProbabilisticClassificationModel
 
 THRESHOLD = 0.5
 
+# Training rows are dealt out at the smaller size until there are this many tasks, which then grow to the larger.
+MIN_ROWS_PER_TASK = 10_000
+USUAL_TASKS = 64
+MAX_ROWS_PER_TASK = 250_000
+_COPIES_PER_PIECE = 1_000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -37,6 +48,7 @@ class Family:
 
     name: str
     build: Callable[..., ProbabilisticClassifier]
+    model_type: type[Model]
     grid: Mapping[str, Sequence]
     defaults: Params
 
@@ -70,18 +82,21 @@ def _forest(n_features: int, seed: int, trees: int, bins: int, depth: int) -> Ra
 LOGISTIC = Family(
     "logistic",
     _logistic,
+    LogisticRegressionModel,
     grid={"penalty": (0.1, 0.01, 0.001), "rounds": (10, 20, 30), "l1_share": (0.0, 0.5, 1.0)},
     defaults={"penalty": 0.001, "rounds": 10, "l1_share": 0.0},
 )
 PERCEPTRON = Family(
     "perceptron",
     _perceptron,
+    MultilayerPerceptronClassificationModel,
     grid={"step": (0.03, 0.3, 0.09), "rounds": (10, 15, 20), "hidden": ("20-5", "30-10", "15-3")},
     defaults={"step": 0.03, "rounds": 10, "hidden": "30-10"},
 )
 FOREST = Family(
     "forest",
     _forest,
+    RandomForestClassificationModel,
     grid={"trees": (20, 30, 40), "bins": (16, 32, 48), "depth": (3, 5, 7)},
     defaults={"trees": 20, "bins": 16, "depth": 7},
 )
@@ -95,9 +110,24 @@ def as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
-def stored_vectors(examples: DataFrame) -> DataFrame:
-    """Examples assembled once and stored, for several passes or several models."""
-    return materialise(as_vectors(use_all_cores(examples, "row_id")))
+def layout_tasks(n_rows: int) -> int:
+    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), USUAL_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def lay_out(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Deal about ``n_rows`` rows to tasks, and order them there, by their values alone.
+
+    MLlib draws bootstraps and forms batches per task, so only then is a model the same on every cluster.
+    Examples from files share a row_id among all copies of a line; these travel as counts, in pieces.
+    """
+    order = "row_id", F.xxhash64(*examples.columns)
+    if "file_name" not in examples.columns:
+        return examples.repartition(layout_tasks(n_rows), "row_id").sortWithinPartitions(*order)
+    counted = examples.groupBy(examples.columns).count()
+    pieces = counted.selectExpr("*", f"explode(sequence(count, 1, -{_COPIES_PER_PIECE})) AS n_left")
+    dealt = pieces.repartition(layout_tasks(n_rows), "row_id", "n_left").sortWithinPartitions(*order)
+    copies = dealt.selectExpr("*", f"explode(sequence(1, least(n_left, {_COPIES_PER_PIECE})))")
+    return copies.select(*examples.columns)
 
 
 def vector_size(examples: DataFrame) -> int:
@@ -107,19 +137,35 @@ def vector_size(examples: DataFrame) -> int:
 
 
 class TrainingSet:
-    """Examples to fit models to. They are stored first, since every fit reads its input several times."""
+    """Examples to fit models to. They are cached during a fit; ``with cached(training.examples)`` spans several.
+
+    ``n_rows`` sizes the tasks. The number of rows before cleaning will do, and saves a pass over the examples.
+    """
 
-    def __init__(self, examples: DataFrame):
-        self.examples = stored_vectors(examples)
-        self.n_features = vector_size(self.examples)
+    def __init__(self, examples: DataFrame, n_rows: int | None = None):
+        self.examples = lay_out(examples, examples.count() if n_rows is None else n_rows)
         self.count = once(self.examples.count)
 
     def fit(self, family: Family, params: Params | None = None, seed: int = DEFAULT_SEED) -> Model | None:
         """The fitted model; None, with a warning, if there are no rows to learn from."""
-        if self.n_features == 0:
-            logger.warning("No %s model was fitted: there are no usable training rows", family.name)
-            return None
-        return family.estimator(params or {}, self.n_features, seed).fit(self.examples)
+        with cached(self.examples):
+            if self.count() == 0:
+                logger.warning("No %s model was fitted: there are no usable training rows", family.name)
+                return None
+            return family.estimator(params or {}, vector_size(self.examples), seed).fit(as_vectors(self.examples))
+
+
+def save_model(spark: SparkSession, model: Model | None, path: str) -> None:
+    """Write a model for its family's ``model_type.load``, unless there is none or an earlier run wrote it."""
+    folder = OwnFolder(spark, path)
+    if model is not None and not folder.exists():
+        with folder.staging() as draft:
+            model.save(draft)
+
+
+def missing_score() -> Column:
+    """The score where no classifier could be fitted: an error for any row that needs it."""
+    return F.raise_error("There are rows to score, but no usable training rows to fit a model to.").cast("double")
 
 
 def score_rows(model: Model | None, examples: DataFrame) -> DataFrame:
@@ -129,11 +175,8 @@ def score_rows(model: Model | None, examples: DataFrame) -> DataFrame:
 
 
 def read_scores(transformed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The kept columns, score and prediction from the output of an MLlib classifier.
-
-    Where no classifier could be fitted, both labels are equally likely.
-    """
-    score = F.lit(0.5)
+    """The kept columns, score and prediction from the output of an MLlib classifier."""
+    score = missing_score()
     if "probability" in transformed.columns:
         # A model that never saw label 1 has no probability for it.
         score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
@@ -150,6 +193,6 @@ def fit_with_assembler(
     """
     columns = feature_columns(wide)
     assembler = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="skip")
-    with cached(use_all_cores(usable_rows(wide), "row_id")) as rows:
+    with cached(lay_out(usable_rows(wide), wide.count())) as rows:
         classifiers = [family.estimator(params or {}, len(columns), seed)] if rows.count() > 0 else []
         return Pipeline(stages=[assembler, *classifiers]).fit(rows)

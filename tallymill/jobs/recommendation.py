@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import product
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.hashing import DEFAULT_SEED
 from tallymill.operators.columns import where_computed
-from tallymill.operators.execution import materialise, once, run_side_by_side
+from tallymill.operators.execution import materialise, run_side_by_side
 from tallymill.operators.kmeans import N_CLUSTERS
 from tallymill.operators.reports import literal_table
 from tallymill.recommend import clusters, evaluation
@@ -96,12 +98,14 @@ def run_recommendation(
 def _run_splits(splits: RatingSplits, numbers: list[int], settings: RecommendationSettings, folder: JobOutput) -> None:
     spark = splits.folded.sparkSession
     trainer = AlsTrainer(splits.folded)
-    tests = once(lambda: materialise(splits.cohort_test_ratings(settings.cohort_fraction)))
+    fits = list(product(settings.configs.values(), map(splits.held_out_fold, numbers)))
+    steps = [lambda: trainer.fit_all(fits), lambda: materialise(splits.cohort_test_ratings(settings.cohort_fraction))]
+    fitted, tests = run_side_by_side(spark, call, steps, trainer.n_tasks)
 
     def run_split(split: int) -> None:
         fold = splits.held_out_fold(split)
-        models = {name: trainer.fit(config, fold) for name, config in settings.configs.items()}
-        errors = [row for name in models for row in evaluation.cohort_errors(models[name], tests(), split, name)]
+        models = {name: fitted[config, fold] for name, config in settings.configs.items()}
+        errors = [row for name in models for row in evaluation.cohort_errors(models[name], tests, split, name)]
         results = {
             "errors": literal_table(spark, errors, evaluation.COHORT_ERRORS),
             "clusters": clusters.split_clusters(next(iter(models.values())), split, settings.n_clusters),

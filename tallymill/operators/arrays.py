@@ -1,4 +1,4 @@
-"""Conversions between Arrow columns of equally long arrays and NumPy matrices, for use inside tasks."""
+"""Small helpers on Arrow columns and NumPy arrays, for use inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +14,21 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    begins = np.zeros(len(columns[0]), bool)
+    begins[:1] = True
+    for column in columns:
+        begins[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(begins)
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a one-to-one map of 64-bit numbers that spreads every bit over all others."""
+    mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))

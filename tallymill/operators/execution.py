@@ -50,7 +50,10 @@ def materialise(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a ``with`` block. Lost blocks are rebuilt from their lineage."""
+    """Cache the rows for the length of the outermost ``with`` block. Lost blocks are rebuilt from their lineage."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         yield df
@@ -58,12 +61,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that has too few tasks to occupy the cores. A large input is not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys).sortWithinPartitions(*keys) if df.rdd.getNumPartitions() < cores else df
-
-
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
     """How many tasks an iterative job should use: one per core, unless they would get under ``min_rows``
     each and be all overhead, or over ``max_rows`` and outgrow their memory."""

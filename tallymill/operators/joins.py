@@ -38,14 +38,14 @@ class HotKeys:
         self.found = not self._pieces.isEmpty()
         self.salted_keys = [*keys, SALT] if self.found else keys
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over its pieces.
+    def salt(self, rows: DataFrame, flag: str | None = None) -> DataFrame:
+        """Deal the rows of each hot key out over its pieces. If there is one, a column ``flag`` marks its rows.
 
         The input partition takes part in the hash, which separates even exact copies of a row, while a
         retried task still deals every row the same way.
         """
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)), F.col("_pieces"))
-        return self._with_salt(rows, piece)
+        return self._with_salt(rows, piece, *([(F.col("_pieces") > 1).alias(flag)] if flag else []))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the lookup rows of each hot key once per piece."""
@@ -55,12 +55,12 @@ class HotKeys:
         """Bring the rows of each key, or of each piece of a hot key, next to each other in one task."""
         return self.salt(rows).repartition(n_tasks, *self.salted_keys).sortWithinPartitions(*self.salted_keys)
 
-    def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
+    def _with_salt(self, df: DataFrame, salt: Column, *more: Column) -> DataFrame:
         if not self.found:
             return df
         # A struct as the key lets a hot null key be found too.
         keyed = df.withColumn("_key", F.struct(*self._keys)).join(F.broadcast(self._pieces), "_key", "left")
-        return keyed.fillna(1, subset=["_pieces"]).select(*df.columns, salt.alias(SALT))
+        return keyed.fillna(1, subset=["_pieces"]).select(*df.columns, salt.alias(SALT), *more)
 
 
 def _hashable_columns(df: DataFrame) -> list[str]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallymill.operators.arrays import as_list_array, as_matrix
+from tallymill.operators.arrays import as_list_array, as_matrix, run_starts
 
 Sums = tuple[np.ndarray, np.ndarray]
 
@@ -32,7 +32,9 @@ def ridge_per_key(rows: DataFrame, size: int, penalty: float, keys_are_split: bo
 
     def solve(sums: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
         for keys, moments in _add_up_runs(sums):
-            yield pa.record_batch([keys, *_solve(moments, size, penalty)], names=schema.names)
+            w = solve_ridge(moments, size, penalty)
+            solution = [moments[0].astype(np.int64), as_list_array(w), *fit_quality(moments, w).values()]
+            yield pa.record_batch([keys, *solution], names=schema.names)
 
     def reduce_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, moments in _add_up_runs(_row_moments(batches)):
@@ -45,14 +47,45 @@ def ridge_per_key(rows: DataFrame, size: int, penalty: float, keys_are_split: bo
     return together.mapInArrow(lambda batches: solve(_stored_moments(batches)), schema)
 
 
+def run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per run of rows, one column: how many of them count, then the upper triangle of their sum of z z' for z = (x, y).
+
+    ``x`` has a column per row, and ``counts`` is false for the rows to be left out.
+    """
+    z = np.ascontiguousarray(np.vstack([x, y])) * counts
+    products = [np.add.reduceat(z[i] * z[i:], starts, axis=1) for i in range(len(z))]
+    return np.vstack([np.add.reduceat(counts, starts), *products])
+
+
+def solve_ridge(moments: np.ndarray, size: int, penalty: float) -> np.ndarray:
+    """The best w for each column of moments; zeros where there are no rows."""
+    zz, n_rows = _square(moments, size), moments[0][:, None, None]
+    ridge = np.where(n_rows > 0, penalty * n_rows, 1) * np.eye(size)
+    return np.linalg.solve(zz[:, :size, :size] + ridge, zz[:, :size, size:])[:, :, 0].astype(np.float32)
+
+
+def fit_quality(moments: np.ndarray, w: np.ndarray) -> dict[str, np.ndarray]:
+    """The sums over each column's rows of (y - w.x)^2 and of |w|^2 + |x|^2."""
+    zz, residual = _square(moments, w.shape[1]), np.hstack([w, -np.ones((len(w), 1))])
+    own_norms = moments[0] * np.square(w, dtype=np.float64).sum(axis=1)
+    return {
+        "squared_error": np.einsum("ki,kij,kj->k", residual, zz, residual).clip(min=0),
+        "squared_norms": own_norms + np.trace(zz[:, :-1, :-1], axis1=1, axis2=2),
+    }
+
+
+def _square(moments: np.ndarray, size: int) -> np.ndarray:
+    row, column = np.triu_indices(size + 1)
+    zz = np.empty((moments.shape[1], size + 1, size + 1))
+    zz[:, row, column] = zz[:, column, row] = moments[1:].T
+    return zz
+
+
 def _row_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
-    """Per run of equal keys, one column: its row count, then the upper triangle of z z' for z = (x, y)."""
     for batch in filter(len, batches):
-        keys = batch.column(0).to_numpy()
-        starts = _run_starts(keys)
-        z = np.ascontiguousarray(np.vstack([as_matrix(batch.column(1)).T, batch.column(2).to_numpy()]))
-        products = [np.add.reduceat(z[i] * z[i:], starts, axis=1) for i in range(len(z))]
-        yield keys[starts], np.vstack([np.diff(starts, append=len(keys)), *products])
+        keys, x, y = batch.column(0).to_numpy(), as_matrix(batch.column(1)).T, batch.column(2).to_numpy()
+        starts = run_starts(keys)
+        yield keys[starts], run_moments(x, y, starts, np.ones(len(keys), bool))
 
 
 def _stored_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
@@ -60,33 +93,16 @@ def _stored_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
         yield batch.column(0).to_numpy(), as_matrix(batch.column(1)).T
 
 
-def _run_starts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-
-
 def _add_up_runs(sums: Iterable[Sums]) -> Iterator[Sums]:
     """Add up neighbouring columns of equal key. The last key of a batch waits, as it may go on in the next."""
     waiting = None
     for keys, moments in sums:
         if waiting:
             keys, moments = np.concatenate([waiting[0], keys]), np.hstack([waiting[1], moments])
-        starts = _run_starts(keys)
+        starts = run_starts(keys)
         keys, moments = keys[starts], np.add.reduceat(moments, starts, axis=1)
         waiting = keys[-1:], moments[:, -1:]
         if len(keys) > 1:
             yield keys[:-1], moments[:, :-1]
     if waiting:
         yield waiting
-
-
-def _solve(moments: np.ndarray, size: int, penalty: float) -> list:
-    n_rows = moments[0]
-    row, column = np.triu_indices(size + 1)
-    zz = np.empty((len(n_rows), size + 1, size + 1))
-    zz[:, row, column] = zz[:, column, row] = moments[1:].T
-    xx, xy = zz[:, :size, :size], zz[:, :size, size:]
-    w = np.linalg.solve(xx + penalty * n_rows[:, None, None] * np.eye(size), xy)[:, :, 0].astype(np.float32)
-    residual = np.hstack([w, -np.ones((len(w), 1))])
-    squared_error = np.einsum("ki,kij,kj->k", residual, zz, residual).clip(min=0)
-    squared_norms = n_rows * np.square(w, dtype=np.float64).sum(axis=1) + np.trace(xx, axis1=1, axis2=2)
-    return [n_rows.astype(np.int64), as_list_array(w), squared_error, squared_norms]

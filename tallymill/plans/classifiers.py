@@ -16,8 +16,7 @@ from tallymill.jobs.classification import run_classification, run_comparison, ru
 from tallymill.operators import metrics, sampling
 from tallymill.operators.execution import fresh_folder, run_side_by_side
 from tallymill.operators.reports import literal_table, union_all
-from tallymill.sources.folders import OwnFolder
-from tallymill.sources.outputs import publish
+from tallymill.sources.outputs import JobOutput, publish
 from tallymill.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -42,8 +41,13 @@ def _per_dataset(spark: SparkSession, rows_of: Callable[[str], DataFrame]) -> Da
     return union_all(labelled)
 
 
+def _training(spark: SparkSession, data_dir: str) -> TrainingSet:
+    wide = _wide(spark, data_dir)
+    return TrainingSet(features.examples(wide), wide.count())
+
+
 def _fit(spark: SparkSession, data_dir: str, family: Family, params: Params | None = None) -> Model:
-    return TrainingSet(_examples(spark, data_dir)).fit(family, params)
+    return _training(spark, data_dir).fit(family, params)
 
 
 def _test_scores(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
@@ -56,11 +60,11 @@ def _baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid_search(spark: SparkSession, data_dir: str, family: Family, output: str | None) -> DataFrame:
+    output = output or fresh_folder(spark, family.name)
+    JobOutput(spark, output, _paths(data_dir)[:1], family.grid)
     tuner = Tuner(_examples(spark, data_dir))
     result = tuner.search(family)
-    if model := tuner.refit(result):
-        with OwnFolder(spark, f"{output or fresh_folder(spark, family.name)}/best_model").staging() as draft:
-            model.save(draft)
+    models.save_model(spark, tuner.refit(result), f"{output}/best_model")
     return result.table(spark)
 
 
@@ -218,7 +222,7 @@ def best_model_parameters(spark: SparkSession, data_dir: str, family: Family = F
 
 def tuned_model_metrics(spark: SparkSession, data_dir: str, family: Family = FOREST) -> DataFrame:
     """Tune one family on the sample, refit the winner on all training rows, and grade it on all test rows."""
-    training = TrainingSet(_examples(spark, data_dir))
+    training = _training(spark, data_dir)
     params = Tuner(training.examples).search(family).best_params
     result = comparison.evaluate(training, _examples(spark, data_dir, "test"), family, params)
     graded = literal_table(spark, [result], comparison.EVALUATED).drop("train_seconds", "test_seconds")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import is_finite_vector
 from tallymill.jobs.recommendation import run_recommendation
 from tallymill.operators import kmeans
-from tallymill.operators.execution import fresh_folder, materialise, run_side_by_side
+from tallymill.operators.execution import fresh_folder, materialise
 from tallymill.operators.metrics import rmse
 from tallymill.operators.reports import union_all
 from tallymill.recommend import als, clusters, evaluation, serving
@@ -59,11 +59,10 @@ def als_config_selection(spark: SparkSession, data_dir: str, output: str | None
 def als_training_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both configs to all ratings, and measure how closely each reproduces them."""
     ratings = _ratings(spark, data_dir)
-    trainer = als.AlsTrainer(ratings)
-    models = run_side_by_side(spark, trainer.fit, als.CONFIGS.values(), trainer.n_tasks)
+    models = als.AlsTrainer(ratings).fit_all([(settings, None) for settings in als.CONFIGS.values()])
     return union_all(
-        rmse(model.predict(ratings)).select(F.lit(config).alias("config"), "n_scored", "rmse")
-        for config, model in zip(als.CONFIGS, models, strict=True)
+        rmse(models[settings, None].predict(ratings)).select(F.lit(config).alias("config"), "n_scored", "rmse")
+        for config, settings in als.CONFIGS.items()
     )
 
 

@@ -1,43 +1,34 @@
 """Matrix factorisation of explicit ratings by alternating least squares (ALS).
 
 The fit lowers the sum over ratings of (rating - u.m)^2 + regularisation * (|u|^2 + |m|^2), for user
-vector u and movie vector m. MLlib does the work wherever it can. It takes only 32-bit ids, so ids are
-numbered first. It also gives all ratings of one id to one task and does not report its loss; for very hot
-ids and for loss curves, the same iteration runs as joins and aggregations in ``als_iterations``.
+vector u and movie vector m. One solver serves every size, so a model depends on nothing but its ratings and
+settings. MLlib's would not do: it gives all ratings of an id to one task, takes only 32-bit ids, and draws its
+start from the partitioning.
 """
 
-from collections import deque
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.hashing import DEFAULT_SEED
 from tallymill.functions.numbers import dot_product, sum_or_zero
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.execution import materialise, task_count
-from tallymill.operators.joins import join_lookup
-from tallymill.operators.least_squares import ridge_per_key
-from tallymill.operators.ranking import with_rank
+from tallymill.operators.execution import cached, materialise, task_count
+from tallymill.operators.joins import SALT, HotKeys, join_lookup
 from tallymill.operators.reports import literal_table
-from tallymill.operators.sampling import union_folds
-from tallymill.recommend.matrix import Side, rating_matrix
-from tallymill.recommend.ratings import KINDS, by_kind_and_id
+from tallymill.recommend.blocks import Blocks, Solver, pack_blocks, renew
+from tallymill.recommend.ratings import KINDS, PAIR, by_kind_and_id
 from tallymill.sources.outputs import publish_together
 
-MIN_RATINGS_PER_BLOCK = 100_000
-MAX_RATINGS_PER_BLOCK = 5_000_000
-# What MLlib can take: it holds all ratings of an id in the memory of one task, and numbers ids in 32 bits.
-MAX_RATINGS_PER_ID = 20_000_000
-MAX_MLLIB_IDS = 2**31 - 1
-# A rating costs about this many times as much in ``als_iterations`` as in MLlib.
-JOIN_COST_RATIO = 4
-ITERATIONS_PER_CHECKPOINT = 5
+MIN_RATINGS_PER_BLOCK = 25_000
+# A block may receive as many vectors per model as it has ratings, and holds them all in memory.
+MAX_RATINGS_PER_BLOCK = 250_000
+ITERATIONS_PER_CHECKPOINT = 3
 
 _SETTINGS = "rank int, iterations int, regularisation double, seed bigint"
-_NUMBERED_ID_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -47,6 +38,10 @@ class AlsSettings:
     regularisation: float = 0.1
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1:
+            raise ValueError("The rank and the number of iterations must be at least 1.")
+
     @property
     def vector_bytes(self) -> int:
         """An upper bound on the size of a row with an id and its vector."""
@@ -104,24 +99,32 @@ def _read_vectors(spark: SparkSession, path: str) -> list[DataFrame]:
     return [spark.read.schema(_vector_schema(kind)).parquet(f"{path}/{kind}_factors*") for kind in KINDS]
 
 
+# The settings of a model, and the fold that it must not see, if any.
+Fit = tuple[AlsSettings, int | None]
+
+
 class AlsTrainer:
-    """Fits any number of models to one set of ratings, whose ids are numbered only once."""
+    """Fits any number of models to one set of ratings, which is laid out once per side for all of them."""
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings
-        counts = count_by(ratings.select(by_kind_and_id()), ["kind", "id"], "n_ratings")
-        self._ids = materialise(with_rank(counts, ["id"], by=["kind"]).drop("n_ranked"))
-        is_user = F.col("kind") == "user"
-        n_users, n_movies, n_ratings, heaviest = self._ids.agg(
-            F.count_if(is_user),
-            F.count_if(~is_user),
-            sum_or_zero(F.when(is_user, F.col("n_ratings"))),
-            F.coalesce(F.max("n_ratings"), F.lit(0)),
-        ).first()
+        self._ids = materialise(count_by(ratings.select(by_kind_and_id()), ["kind", "id"], "n_ratings"))
+        sides = self._ids.groupBy("kind").agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).collect()
+        n_ratings = sides[0][2] if sides else 0
         self.n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
-        self._n_ids = {"user": n_users, "movie": n_movies}
-        suits_mllib = max(n_users, n_movies) <= MAX_MLLIB_IDS and heaviest <= self._tolerable_per_id(n_ratings)
-        self._numbered = self._number_ratings() if suits_mllib else None
+        self._n_ids = dict.fromkeys(KINDS, 0) | {kind: n_ids for kind, n_ids, _, _ in sides}
+        self._split_kinds = {kind for kind, _, _, heaviest in sides if heaviest > n_ratings / self.n_tasks}
+
+        cells = ratings.select(*PAIR, "rating", "fold" if "fold" in ratings.columns else F.lit(0).alias("fold"))
+        for kind in KINDS:
+            cells = self._with_block(cells, kind, n_ratings / self.n_tasks)
+        if self._split_kinds:
+            # Both sides must agree on the block that each rating of a split id was dealt to.
+            cells = materialise(cells)
+        self._blocks = {}
+        for kind, other in (KINDS, KINDS[::-1]):
+            own = [f"{kind}_{name} AS {name}" for name in ("block", "id", "is_split")]
+            side = cells.selectExpr(*own, f"{other}_id AS other", f"{other}_block AS receiver", "rating", "fold")
+            self._blocks[kind] = Blocks(pack_blocks(side, self.n_tasks), self.n_tasks, kind in self._split_kinds)
 
     def counts(self, kind: str) -> DataFrame:
         """n_ratings per user_id or movie_id."""
@@ -129,71 +132,54 @@ class AlsTrainer:
 
     def fit(self, settings: AlsSettings = AlsSettings(), held_out_fold: int | None = None) -> FactorModel:
         """Fit to all ratings, or to all but one fold of ratings that have a ``fold`` column."""
-        ratings = self._ratings if self._numbered is None else self._numbered
-        if held_out_fold is not None:
-            ratings = union_folds(ratings, held_out_fold)
-        if ratings.isEmpty():
-            users, movies = (literal_table(ratings.sparkSession, [], _vector_schema(kind)) for kind in KINDS)
-        elif self._numbered is None:
-            users, movies = deque(als_iterations(ratings, settings), maxlen=1).pop()
-        else:
-            users, movies = self._fit_with_mllib(ratings, settings)
-        users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
-        return FactorModel(users, movies, settings, self._n_ids)
-
-    def _tolerable_per_id(self, n_ratings: int) -> float:
-        """How many ratings one task can hold, and work through before the whole cluster could do the joins."""
-        breaks_even = JOIN_COST_RATIO * n_ratings / self._ratings.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_RATINGS_PER_ID, max(MAX_RATINGS_PER_BLOCK, breaks_even))
-
-    def _number_ratings(self) -> DataFrame:
-        numbered = self._ratings.drop("rated_at")
-        for kind in KINDS:
-            numbered = self._translate(numbered, kind, f"{kind}_id")
-        return materialise(numbered)
-
-    def _translate(self, rows: DataFrame, kind: str, known: str) -> DataFrame:
-        """Exchange the column of ids for that of their numbers, or the other way."""
-        numbers = self._ids.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"int(rank) AS {kind}_number")
-        return join_lookup(rows, numbers, [known], lookup_bytes=_NUMBERED_ID_BYTES * self._n_ids[kind]).drop(known)
-
-    def _fit_with_mllib(self, numbered: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-        model = ALS(
-            userCol="user_number",
-            itemCol="movie_number",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=self.n_tasks,
-            numItemBlocks=self.n_tasks,
-            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
-        ).fit(numbered)
-        return [
-            materialise(self._translate(vectors.toDF(f"{kind}_number", "factors"), kind, f"{kind}_number"))
-            for kind, vectors in zip(KINDS, (model.userFactors, model.itemFactors), strict=True)
-        ]
+        return self.fit_all([(settings, held_out_fold)])[settings, held_out_fold]
+
+    def fit_all(self, fits: Sequence[Fit]) -> dict[Fit, FactorModel]:
+        """The models that ``fit`` would give one by one. Those of equal rank and iterations share every pass."""
+        groups, models = defaultdict(list), {}
+        for settings, fold in dict.fromkeys(fits):
+            groups[settings.rank, settings.iterations].append((settings, fold))
+        with cached(self._blocks["user"].rows), cached(self._blocks["movie"].rows):
+            for group in groups.values():
+                (sides,) = self.iterate(group, last_only=True)
+                for number, fit in enumerate(group):
+                    vectors = (side.where(F.col("model") == number).select(side.columns[0], "factors") for side in sides)
+                    models[fit] = FactorModel(*vectors, fit[0], self._n_ids)
+        return models
+
+    def iterate(self, fits: Sequence[Fit], last_only: bool = False) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Yield the stored users and movies after each iteration, with the columns of ``ridge_per_key`` and the
+        number of the ``model``."""
+        configs, folds = zip(*fits, strict=True)
+        penalties, seeds = [config.regularisation for config in configs], [config.seed for config in configs]
+        solver, output = Solver(configs[0].rank, penalties, seeds, folds), None
+        with cached(self._blocks["user"].rows), cached(self._blocks["movie"].rows):
+            for number in range(1, configs[0].iterations + 1):
+                is_wanted, solved = number == configs[0].iterations or not last_only, {}
+                for kind in ("movie", "user"):
+                    output = solved[kind] = renew(solver, self._blocks[kind], output, is_wanted)
+                if is_wanted:
+                    yield _results(solved["user"], "user"), _results(solved["movie"], "movie")
+                elif number % ITERATIONS_PER_CHECKPOINT == 0:
+                    output = materialise(output)
+
+    def _with_block(self, cells: DataFrame, kind: str, ratings_per_block: float) -> DataFrame:
+        keys, is_split = [f"{kind}_id"], F.lit(False)
+        if kind in self._split_kinds:
+            hot = HotKeys(self.counts(kind), ratings_per_block)
+            cells, keys, is_split = hot.salt(cells, flag="is_hot"), hot.salted_keys, F.col("is_hot")
+        block = F.pmod(F.xxhash64(*keys), F.lit(self.n_tasks))
+        return cells.withColumns({f"{kind}_block": block, f"{kind}_is_split": is_split}).drop(SALT, "is_hot")
+
+
+def _results(output: DataFrame, kind: str) -> DataFrame:
+    columns = "n_rows", "factors", "squared_error", "squared_norms", "model"
+    return output.where(F.isnotnull("model")).select(F.col("id").alias(f"{kind}_id"), *columns)
 
 
 def als_iterations(ratings: DataFrame, settings: AlsSettings) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Run ALS as joins and aggregations, yielding the users and the movies after each iteration.
-
-    Both tables are checkpointed and have the columns of ``ridge_per_key``.
-    """
-
-    def renew(side: Side, other: Side, vectors: DataFrame) -> DataFrame:
-        rows = side.with_values(other, vectors.select(other.key, "factors"), settings.vector_bytes, clustered=True)
-        equations = rows.select(side.key, "factors", "rating")
-        return materialise(ridge_per_key(equations, settings.rank, settings.regularisation, side.hot.found))
-
-    # A start that is hashed from the ids is the same on any cluster and in any retried task.
-    noise = [F.xxhash64("user_id", F.lit(settings.seed), F.lit(i)) / 2.0**64 for i in range(settings.rank)]
-    with rating_matrix(ratings) as (user_side, movie_side):
-        users = user_side.counts.withColumn("factors", F.array(*noise).cast("array<float>"))
-        for _ in range(settings.iterations):
-            movies = renew(movie_side, user_side, users)
-            users = renew(user_side, movie_side, movies)
-            yield users, movies
+    """The users and the movies after each iteration of one fit to all ratings."""
+    return AlsTrainer(ratings).iterate([(settings, None)])
 
 
 def als_convergence(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:

@@ -43,9 +43,10 @@ def split_clusters(model: FactorModel, split: int, k: int = N_CLUSTERS) -> DataF
 def clusters_per_split(splits: RatingSplits, settings: AlsSettings = AlsSettings(), k: int = N_CLUSTERS) -> DataFrame:
     """split, movie_id and cluster, from one recommender and one clustering per training set."""
     trainer = AlsTrainer(splits.folded)
+    models = trainer.fit_all([(settings, fold) for fold in range(splits.k)])
 
     def cluster(split: int) -> DataFrame:
-        return materialise(split_clusters(trainer.fit(settings, splits.held_out_fold(split)), split, k))
+        return materialise(split_clusters(models[settings, splits.held_out_fold(split)], split, k))
 
     return union_all(run_side_by_side(splits.folded.sparkSession, cluster, splits.numbers, trainer.n_tasks))
 

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.execution import materialise, once, run_side_by_side
+from tallymill.operators.execution import materialise, run_side_by_side
 from tallymill.operators.metrics import rmse
 from tallymill.operators.reports import literal_table, pivot_splits
 from tallymill.recommend.als import CONFIGS, AlsSettings, AlsTrainer, FactorModel
@@ -31,11 +31,12 @@ def cohort_rmse_cv(
     """
     spark = splits.folded.sparkSession
     trainer = AlsTrainer(splits.folded)
-    tests = once(lambda: materialise(splits.cohort_test_ratings(fraction)))
+    models = trainer.fit_all(list(product(configs.values(), range(splits.k))))
+    tests = materialise(splits.cohort_test_ratings(fraction))
 
     def evaluate(task: tuple[int, str]) -> list[tuple]:
         split, config = task
-        return cohort_errors(trainer.fit(configs[config], splits.held_out_fold(split)), tests(), split, config)
+        return cohort_errors(models[configs[config], splits.held_out_fold(split)], tests, split, config)
 
     results = run_side_by_side(spark, evaluate, product(splits.numbers, configs), trainer.n_tasks)
     return literal_table(spark, [row for rows in results for row in rows], COHORT_ERRORS)
@@ -54,10 +55,11 @@ def select_config(splits: RatingSplits, configs: Mapping[str, AlsSettings] = CON
     """
     spark = splits.folded.sparkSession
     trainer = AlsTrainer(splits.folded)
+    models = trainer.fit_all(list(product(configs.values(), [*range(splits.k), None])))
 
     def evaluate(task: tuple[str, int]) -> tuple:
         config, split = task
-        model = trainer.fit(configs[config], splits.held_out_fold(split))
+        model = models[configs[config], splits.held_out_fold(split)]
         return config, split, *rmse(model.predict(splits.test(split))).first()
 
     def mean_error(config: str) -> float:
@@ -67,4 +69,4 @@ def select_config(splits: RatingSplits, configs: Mapping[str, AlsSettings] = CON
     results = run_side_by_side(spark, evaluate, product(configs, splits.numbers), trainer.n_tasks)
     best = min(configs, key=mean_error)
     errors = literal_table(spark, results, "config string, split int, n_scored bigint, rmse double")
-    return errors.withColumn("is_best", F.col("config") == best), trainer.fit(configs[best])
+    return errors.withColumn("is_best", F.col("config") == best), models[configs[best], None]

@@ -22,23 +22,19 @@ class Side:
         self.key = key
         self.counts = materialise(rating_counts(ratings, key))
         self.size, n_ratings = self.counts.agg(F.count("*"), sum_or_zero("n_ratings")).first()
-        self._n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
-        self.hot = HotKeys(self.counts, n_ratings / self._n_tasks)
-        self.ratings = self.hot.cluster(ratings, self._n_tasks)
+        n_tasks = task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+        self.hot = HotKeys(self.counts, n_ratings / n_tasks)
+        self.ratings = self.hot.cluster(ratings, n_tasks)
 
-    def with_values(self, other: "Side", values: DataFrame, row_bytes: int, clustered: bool = False) -> DataFrame:
+    def with_values(self, other: "Side", values: DataFrame, row_bytes: int) -> DataFrame:
         """The ratings, each joined to the row of ``values`` for its id on the other side.
 
         Small values are broadcast to this side's copy of the ratings. Large ones are shuffled to the other
-        side's copy, so that the join itself never moves the ratings. ``clustered`` asks for the result to
-        be clustered by this side as well.
+        side's copy, so that the join itself never moves the ratings.
         """
         if can_broadcast(other.size * row_bytes):
-            joined = self.ratings.join(F.broadcast(values), other.key)
-            # The cached rows are in order, and Spark skips this sort. Without the cache, it drops the first one.
-            return joined.sortWithinPartitions(self.key) if clustered else joined
-        joined = other.ratings.join(other.hot.replicate(values), other.hot.salted_keys).drop(SALT)
-        return self.hot.cluster(joined, self._n_tasks) if clustered else joined
+            return self.ratings.join(F.broadcast(values), other.key)
+        return other.ratings.join(other.hot.replicate(values), other.hot.salted_keys).drop(SALT)
 
 
 @contextmanager

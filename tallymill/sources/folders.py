@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,14 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_directory(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def first_bytes(self, count: int) -> bytes:
+        """The start of the file at this path."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(count))
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.classify.features import examples, feature_columns
-from tallymill.classify.models import LOGISTIC, Params, TrainingSet, score_rows
-from tallymill.sources.folders import OwnFolder
+from tallymill.classify.models import LOGISTIC, Params, TrainingSet, missing_score, save_model, score_rows
+from tallymill.sources.folders import Folder
 from tallymill.streaming.live_tables import AppendedTable
 
 
@@ -16,7 +16,8 @@ class ClassifierScores(AppendedTable):
     """One score per arriving row, from a logistic regression. It is null if a feature is null.
 
     The model is fitted at the first start and saved in the folder. Every run scores with the saved copy,
-    so a restart neither retrains nor changes the scores.
+    so a restart neither retrains nor changes the scores. Without a model, a row that could be scored stops the
+    stream before anything is stored for it.
     """
 
     schema = "row_id bigint, score double, prediction int"
@@ -24,10 +25,9 @@ class ClassifierScores(AppendedTable):
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame, params: Params | None = None):
         super().__init__(spark, folder)
         self._columns = feature_columns(train)
-        saved = OwnFolder(spark, f"{folder}/model")
-        if not saved.exists() and (fitted := TrainingSet(examples(train)).fit(LOGISTIC, params)):
-            with saved.staging() as draft:
-                fitted.save(draft)
+        saved = Folder(spark, f"{folder}/model")
+        if not saved.exists():
+            save_model(spark, TrainingSet(examples(train), train.count()).fit(LOGISTIC, params), saved.path)
         self.model = LogisticRegressionModel.load(saved.path) if saved.exists() else None
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -35,5 +35,8 @@ class ClassifierScores(AppendedTable):
         assembler = VectorAssembler(inputCols=self._columns, outputCol="features", handleInvalid="keep")
         is_complete = ~F.isnan(F.array_max(vector_to_array("features")))
         vectors = assembler.transform(stream).select("row_id", "features", is_complete.alias("is_complete"))
+        if self.model is None:
+            score = F.when(F.col("is_complete"), missing_score())
+            return vectors.select("row_id", score.alias("score"), F.lit(None).cast("int").alias("prediction"))
         known = [F.when(F.col("is_complete"), F.col(name)).alias(name) for name in ("score", "prediction")]
         return score_rows(self.model, vectors).select("row_id", *known)

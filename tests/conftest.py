@@ -3,7 +3,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.operators import joins
 from tests import made_up_tables
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         .appName("tallymill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # The tests run thousands of tiny queries, whose code is not worth the optimising compiler's time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -33,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -80,3 +86,30 @@ def as_if_large(set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 25)
+
+
+@pytest.fixture
+def use_cores(set_conf, monkeypatch):
+    """Split and shuffle data as a cluster with so many cores would."""
+
+    def change(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        set_conf("spark.sql.shuffle.partitions", str(n_cores))
+
+    return change
+
+
+@pytest.fixture
+def lose_executors(spark, monkeypatch):
+    """Once called, drop all that executors hold after every checkpoint that the library makes."""
+    context, checkpoint = spark.sparkContext._jsc, DataFrame.checkpoint
+    environment = context.sc().env()
+
+    def checkpoint_then_lose(df):
+        stored = checkpoint(df)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return stored
+
+    return lambda: monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_then_lose)

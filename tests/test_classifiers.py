@@ -15,8 +15,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tallymill.classify import comparison, features, shared_fits
-from tallymill.classify.models import FOREST, LOGISTIC, PERCEPTRON, TrainingSet, as_vectors, score_rows
+from tallymill.classify import comparison, features, models, shared_fits
+from tallymill.classify.models import FOREST, LOGISTIC, PERCEPTRON, TrainingSet, as_vectors, lay_out, score_rows
 from tallymill.classify.tuning import Tuner, format_params
 from tallymill.operators.metrics import accuracy
 from tallymill.operators.reports import literal_table
@@ -79,6 +79,7 @@ def test_an_assembler_in_the_model_gives_the_same_scores(spark, odd_dir):
 def test_delivered_lines_are_scored(spark, data_dir):
     scored = classifiers.delivered_challenge_scores(spark, data_dir).collect()
     assert len(scored) == len(sql_rows(data_dir, ingest_sql.CHALLENGE_RECORDS))
+    assert {(row.file_name,) for row in scored} == set(sql_rows(data_dir, "SELECT file_name FROM challenge_lines"))
     assert np.mean([row.prediction == row.label for row in scored]) >= 0.8
 
 
@@ -111,10 +112,31 @@ def test_one_class_can_be_fitted(noisy, family):
     assert {row.prediction for row in score_rows(model, noisy).collect()} == {0}
 
 
-def test_without_training_rows_both_labels_are_equally_likely(noisy, caplog):
+def test_rows_are_not_scored_without_a_model(spark, noisy, caplog, tmp_path):
     model = TrainingSet(noisy.where("label = 2")).fit(LOGISTIC)
-    assert {row[2:] for row in score_rows(model, noisy).collect()} == {(0.5, 0)}
+    with pytest.raises(Exception, match="There are rows to score"):
+        score_rows(model, noisy).collect()
     assert "no usable training rows" in caplog.text
+    data_dir = made_up_tables.write_folder(tmp_path, {"challenge_test": made_up_tables.odd_tables()["challenge_test"]})
+    with pytest.raises(Exception, match="There are rows to score"):
+        streams.stream_classifier_scores(spark, data_dir)
+
+
+@pytest.mark.parametrize("family", [PERCEPTRON, FOREST], ids=lambda family: family.name)
+def test_models_do_not_depend_on_the_cluster(noisy, use_cores, monkeypatch, family):
+    monkeypatch.setattr(models, "MIN_ROWS_PER_TASK", 150)
+    scores = []
+    for n_cores in (2, 4):
+        use_cores(n_cores)
+        scores.append([row.score for row in score_rows(TrainingSet(noisy.repartition(n_cores)).fit(family), noisy).collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
+def test_copies_of_one_line_are_spread_over_tasks(spark):
+    examples = spark.range(60_500).selectExpr("'a.csv' AS file_name", "if(id % 2 = 0, 0, id) AS row_id", "1 AS label")
+    laid_out = lay_out(examples, 60_500).withColumn("task", F.spark_partition_id())
+    copies = dict(laid_out.groupBy("task").agg(F.count_if(F.col("row_id") == 0)).collect()).values()
+    assert laid_out.count() == 60_500 and sum(copies) == 30_250 and max(copies) < 12_000
 
 
 @pytest.mark.parametrize(
@@ -142,12 +164,12 @@ def test_when_every_row_lacks_a_feature(spark, tmp_path, query, n_rows, ending):
         replace(LOGISTIC, grid={"rounds": (1, 50, 60), "l1_share": (1.0,)}),
         replace(PERCEPTRON, grid={"step": (0.03, 0.3), "rounds": (2, 6), "hidden": ("4-3",)}),
         replace(PERCEPTRON, grid={"step": (0.03, 9.0), "solver": ("gd",), "hidden": ("4",)}),
-        replace(FOREST, grid={"trees": (5,), "bins": (2, 6, 16), "depth": (2, 5)}),
+        replace(FOREST, grid={"trees": (3, 6), "bins": (2, 6, 16), "depth": (2, 5)}),
     ],
     ids=["logistic", "perceptron", "gradient descent", "forest"],
 )
 def test_shared_fits_score_exactly_as_separate_fits(noisy, family):
-    folded = as_vectors(split_folds(noisy, ["row_id"], 3))
+    folded = as_vectors(split_folds(lay_out(noisy, 450), ["row_id"], 3)).checkpoint()
     result = Tuner(noisy, fraction=1.0).search(family)
     for point, scores in zip(family.points(), result.fold_scores, strict=True):
         model = family.estimator(point, 8).fit(folded.where("fold != 1"))
@@ -158,20 +180,10 @@ def test_shared_fits_score_exactly_as_separate_fits(noisy, family):
 def test_a_fit_that_converged_is_not_repeated(noisy, monkeypatch):
     fits, fit = [], LogisticRegression._fit
     monkeypatch.setattr(LogisticRegression, "_fit", lambda self, df: fits.append(self.getMaxIter()) or fit(self, df))
-    shared_fits.fit_together([LOGISTIC.estimator({"rounds": n}, 8) for n in (2, 50, 60)], as_vectors(noisy))
+    shared_fits.SharedFits([LOGISTIC.estimator({"rounds": n}, 8) for n in (2, 50, 60)], as_vectors(noisy))
     assert fits == [60, 2]
 
 
-def test_a_smaller_forest_is_the_first_trees_of_the_largest(noisy):
-    vectors = as_vectors(noisy)
-    estimators = [FOREST.estimator({"trees": n, "depth": 4}, 8) for n in (3, 6)]
-    predicted = shared_fits.fit_together(estimators, vectors).predict(vectors, "votes").collect()
-    trees = estimators[1].fit(vectors).trees
-    votes = np.array([[row.probability[1] for row in tree.transform(vectors).collect()] for tree in trees])
-    expected = np.column_stack([votes[:3].mean(axis=0) > 0.5, votes.mean(axis=0) > 0.5])
-    assert np.array_equal([row.votes for row in predicted], expected)
-
-
 @pytest.mark.parametrize(
     ("query", "family", "model_type", "parameter", "mllib_name"),
     [

@@ -1,28 +1,11 @@
 """Results must not change when executors vanish, taking their cached blocks and shuffle files with them."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.plans import classifiers, classifiers_sql, ratings, ratings_sql, recommenders
 from tests.helpers import assert_matches_sql, rows
 
 
-@pytest.fixture
-def lose_executors(spark, monkeypatch):
-    """Once called, drop all that executors hold after every checkpoint that the library makes."""
-    context, checkpoint = spark.sparkContext._jsc, DataFrame.checkpoint
-    environment = context.sc().env()
-
-    def checkpoint_then_lose(df):
-        stored = checkpoint(df)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-        return stored
-
-    return lambda: monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_then_lose)
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -1,6 +1,7 @@
 """Matrix factorisation and what is built on it, against optimality conditions, brute force and baselines."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ from tallymill.operators.reports import literal_table
 from tallymill.plans import ratings_sql, recommenders
 from tallymill.recommend import als, clusters, serving
 from tallymill.recommend.ratings import delivered_ratings, usable_ratings
+from tallymill.recommend.splits import RatingSplits
 from tallymill.sources.tables import read_table
 from tests.brute_force import assert_nearest_centres, best_user_vectors, rating_error, squared_distances
 from tests.helpers import assert_same_rows, rows, sql_rows
@@ -46,11 +48,29 @@ def test_factors(spark, request, tmp_path, folder):
     assert rating_error(ratings, users, movies) < 0.7 * np.std([rating for _, _, rating in ratings])
 
 
-def test_an_id_too_hot_for_one_task_is_split(spark, odd_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 100)
-    monkeypatch.delattr(als, "ALS")
-    model = als.AlsTrainer(usable_ratings(read_table(spark, odd_dir, "movie_ratings"))).fit(QUICK)
-    assert_users_are_optimal(ratings_in(odd_dir), dict(model.users.collect()), dict(model.movies.collect()))
+def test_hot_ids_are_split_and_the_cluster_changes_no_vector(spark, use_cores, monkeypatch):
+    monkeypatch.setattr(als, "MIN_RATINGS_PER_BLOCK", 100)
+    columns = "if(id % 3 = 0, 7, id % 101) AS user_id", "if(id % 5 < 2, -9, id % 53) AS movie_id", "id % 7 / 2 AS rating"
+    table, vectors = spark.range(3_000).selectExpr(*columns), []
+    for n_cores in (2, 8):
+        use_cores(n_cores)
+        trainer = als.AlsTrainer(table)
+        model = trainer.fit(QUICK)
+        vectors.append([dict(side.collect()) for side in (model.users, model.movies)])
+    for kind, hot_id in (("user", 7), ("movie", -9)):
+        blocks = trainer._blocks[kind].rows.collect()
+        assert sum(hot_id in block.ids for block in blocks) > 4 and max(len(block.rating) for block in blocks) < 1_000
+    assert_users_are_optimal(table.collect(), *vectors[1])
+    for few, many in zip(*vectors, strict=True):
+        assert few.keys() == many.keys() and all(few[key] == pytest.approx(many[key], abs=1e-3) for key in few)
+
+
+def test_models_fitted_together_equal_those_fitted_apart(spark, odd_dir):
+    splits = RatingSplits.of(usable_ratings(read_table(spark, odd_dir, "movie_ratings")))
+    fits = [(QUICK, 0), (replace(QUICK, regularisation=0.3, seed=5), 4), (replace(QUICK, rank=2), 4)]
+    for (settings, fold), together in als.AlsTrainer(splits.folded).fit_all(fits).items():
+        apart = dict(als.AlsTrainer(splits.train(5 - fold)).fit(settings).users.collect())
+        assert dict(together.users.collect()) == {user: pytest.approx(vector, abs=1e-4) for user, vector in apart.items()}
 
 
 def test_the_result_does_not_rest_on_the_cache(spark, odd_dir):
