@@ -46,21 +46,24 @@ def approx_top_media(log: DataFrame, k: int = LIST_LENGTH, extension: str = VIDE
     """The k most requested videos from a fixed-size sketch: rank, name, estimated n_requests and n_total.
 
     The sketch reports only names that stand out from its error. If demand is so even that fewer than k do,
-    the names are counted exactly instead.
+    all others are rare enough to be estimated as one request. The list is then filled up from a few spare names,
+    the smallest of each of 2k hash buckets, which the same pass gathers.
     """
-    names = where_present(media_requests(log, extension), "name")
-    counters = max(k, SKETCH_COUNTERS)
+    names = where_present(media_requests(log, extension), "name").withColumn("bucket", F.pmod(F.hash("name"), 2 * k))
+    counters, buckets = max(k, SKETCH_COUNTERS), range(2 * k)
     sketches = names.groupBy(merge_group()).agg(
-        F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"), F.count("*").alias("n_requests")
+        F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"),
+        F.count("*").alias("n_requests"),
+        F.array(*[F.expr(f"min(name) FILTER (WHERE bucket = {bucket})") for bucket in buckets]).alias("spares"),
     )
     # Grouping by a constant gives no row for a log without videos, where there is nothing to combine.
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})"), F.sum("n_requests")
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})"),
+        F.sum("n_requests"),
+        F.array_compact(F.array(*[F.expr(f"min(spares[{bucket}])") for bucket in buckets])),
     )
-    _, leaders, n_total = merged.first() or (True, [], 0)
-    if len(leaders) == k or sum(n_requests for _, n_requests in leaders) == n_total:
-        counts = literal_table(log.sparkSession, leaders, "name string, n_requests bigint")
-    else:
-        counts = count_by(names, ["name"], "n_requests")
+    _, leaders, n_total, spares = merged.first() or (True, [], 0, [])
+    estimates = dict.fromkeys(spares, 1) | dict(leaders)
+    counts = literal_table(log.sparkSession, estimates.items(), "name string, n_requests bigint")
     total = F.lit(n_total).cast("bigint").alias("n_total")
     return top_k(counts, "n_requests", "name", k).select("rank", "name", "n_requests", total)

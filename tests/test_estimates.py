@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import classifiers, classifiers_sql, ratings, ratings_sql, weblog, weblog_sql
 from tallymill.weblog import hosts, media
-from tests.helpers import assert_same_rows, rows, sql_rows
+from tests.helpers import sql_rows
 
 
 @pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
@@ -44,9 +44,14 @@ def test_top_media_among_more_names_than_counters(spark):
     assert all(abs(row.n_requests - 5_000) <= 0.001 * row.n_total for row in listed)
 
 
-def test_top_media_when_no_name_stands_out(spark):
-    listed = media.approx_top_media(requests_for(spark, "id"))
-    assert_same_rows(rows(listed.drop("name")), [(rank, 1, 120_000) for rank in range(1, 13)])
+@pytest.mark.parametrize("name", ["id", "if(id % 2 = 0, id % 10, id % 40000)"], ids=["no hit", "five hits"])
+def test_top_media_with_a_long_tail_keep_their_bounds_in_one_scan(spark, name):
+    log = requests_for(spark, name)
+    exact, result = dict(media.media_request_counts(log).collect()), media.approx_top_media(log)
+    listed = {row.name: row.n_requests for row in result.collect()}
+    assert len(listed) == 12 and all(abs(estimate - exact[name]) <= 120 for name, estimate in listed.items())
+    assert max(n for name, n in exact.items() if name not in listed) <= min(map(exact.get, listed)) + 240
+    assert "120000, step" not in result._jdf.queryExecution().analyzed().toString()
 
 
 def test_cohort_cutoffs(spark, folder):
