@@ -20,7 +20,7 @@ from tallymill.jobs.recommendation import RecommendationSettings, run_recommenda
 from tallymill.plans import classifiers, ingest, ratings, recommenders, streams, weblog
 from tallymill.session import build_session
 from tallymill.sources import tables
-from tallymill.sources.inputs import follow_lines, load_lines, load_ratings
+from tallymill.sources.inputs import InputError, follow_lines, load_lines, load_ratings
 from tallymill.sources.outputs import publish
 from tallymill.streaming.ingest import AccessLogTable, ChallengeTable, RatingTable, TagTable
 from tallymill.streaming.ratings import LatestRatings, MovieTopTags, RatingDrift, UserActivity
@@ -151,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("classification", _classification, train=headerless, test=headerless, output=output)
     sub.add_argument("--models", nargs="+", choices=names, default=names, help="classifiers to tune")
     sub.add_argument("--sample-fraction", type=float, default=SAMPLE_FRACTION, help="share of rows used for tuning")
-    sub.add_argument("--features", type=int, default=tables.N_FEATURES, help="features per CSV line")
+    sub.add_argument("--features", type=int, help="features per CSV line, if not those of most training lines")
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the samples, folds and models")
 
     command("tune", _tune, train=headerless, test=headerless, output=output)
@@ -195,7 +195,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(f"tallymill {args.command}"), args)
-    except FileExistsError as refusal:
+    except (FileExistsError, InputError) as refusal:
         parser.exit(1, f"{refusal}\n")
     if result is not None:
         result.show(ROWS_SHOWN, truncate=60)

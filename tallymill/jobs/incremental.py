@@ -37,6 +37,7 @@ class RatingStore:
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill a new store from a table of raw ratings. A store that has content is left as it is."""
+        self._tables.refresh()
         if self._tables.next_version() == 0:
             self._tables.merge(0, {"ratings": usable_ratings(stored), "quarantine": self.quarantine()})
 
@@ -48,6 +49,7 @@ class RatingStore:
             "ratings": usable_ratings(delivered).select(*RATING_FILES.fields),
             "quarantine": count_by(delivered.where(~is_usable()), ["file_name", "line"], "n_copies"),
         }
+        self._tables.refresh()
         self._tables.merge(self._tables.next_version(), changes)
 
     def ratings(self) -> DataFrame:
@@ -79,8 +81,9 @@ class DailyMediaCounts:
     def take_in(self, log_path: str, max_files: int = FILES_PER_RUN) -> int:
         """One run: count the first ``max_files`` files, by name, that are not loaded yet. Returns how many.
 
-        The log is a folder of text files or a table of lines. The filter on the names reaches the scan, so
-        earlier text files are not opened and their row groups in a table are skipped.
+        The log is a folder of text files or a table of lines, and a text file is known by its path below that
+        folder. The filter on the names reaches the scan, so earlier text files are not opened and their row groups
+        in a table are skipped.
         """
         waiting = load_file_names(self._spark, log_path).join(self.loaded_files(), "file_name", "left_anti")
         files = waiting.orderBy("file_name").limit(max_files).collect()
@@ -90,6 +93,7 @@ class DailyMediaCounts:
                 "counts": daily_media_counts(parse_lines_mentioning(lines, self._extension), self._extension),
                 "files": literal_table(self._spark, files, waiting.schema),
             }
+            self._tables.refresh()
             self._tables.merge(self._tables.next_version(), changes)
         return len(files)
 

@@ -3,13 +3,13 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.functions.access_log import VIDEO_EXTENSION
+from tallymill.functions.access_log import VIDEO_EXTENSION, media_name, request, written_day
 from tallymill.operators.execution import run_side_by_side
 from tallymill.sources.inputs import load_lines
 from tallymill.sources.outputs import JobOutput
 from tallymill.weblog import media, traffic
-from tallymill.weblog.parsing import parse_lines_mentioning
 
 
 class LogReports(NamedTuple):
@@ -26,23 +26,31 @@ class LogReports(NamedTuple):
         return videos.unionByName(weekdays, allowMissingColumns=True)
 
 
+def request_counts(lines: DataFrame, extension: str = VIDEO_EXTENSION) -> DataFrame:
+    """n_requests per ``day`` as written and, in other rows, per video ``name``: all that both reports need."""
+    line = F.col("line")
+    name = F.when(line.contains(extension), media_name(request(line), extension))
+    keys = lines.select(written_day(line).alias("day"), name.alias("name"))
+    return keys.groupingSets([["day"], ["name"]], "day", "name").agg(F.count("*").alias("n_requests"))
+
+
 def run_log_mining(
     spark: SparkSession, log_path: str, output: str, extension: str = VIDEO_EXTENSION, k: int = media.LIST_LENGTH
 ) -> LogReports:
-    """Write ``weekday_report`` and ``video_report`` to the output folder.
+    """Write ``weekday_report`` and ``video_report``, and the ``request_counts`` from which both are made.
 
-    The log is plain or gzip text, or a Parquet table of lines. Malformed lines count where they can and
-    never stop the run. A rerun builds only the reports that are missing.
+    The log is plain or gzip text, or a Parquet table of lines, and is read once. Malformed lines count where
+    they can and never stop the run. A rerun builds only the tables that are missing.
     """
-    lines = load_lines(spark, log_path)
+    lines = load_lines(spark, log_path, spread=False)
     folder = JobOutput(spark, output, [log_path], (extension, k))
+    counts = folder.table("request_counts", lambda: request_counts(lines, extension))
 
     def weekday_report() -> DataFrame:
-        return traffic.weekday_request_extremes(traffic.daily_request_counts(lines))
+        return traffic.weekday_request_extremes(traffic.requests_per_date(counts))
 
     def video_report() -> DataFrame:
-        counts = media.media_request_counts(parse_lines_mentioning(lines, extension), extension)
-        return media.media_top_bottom(counts, k)
+        return media.media_top_bottom(counts.where(F.isnotnull("name")).drop("day"), k)
 
     reports = {"weekday_report": weekday_report, "video_report": video_report}
     return LogReports(*run_side_by_side(spark, lambda name: folder.table(name, reports[name]), reports))

@@ -4,6 +4,8 @@ A data folder archives delivered files as tables of lines. The ingest queries re
 line, and then load them as they would be loaded on arrival.
 """
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,41 +14,47 @@ from tallymill.operators.aggregates import count_keys
 from tallymill.operators.columns import cast_columns
 from tallymill.operators.execution import fresh_folder
 from tallymill.sources import csv_files, deliveries, text_files
+from tallymill.sources.outputs import JobOutput
 from tallymill.sources.tables import read_table, table_path
-from tallymill.streaming.ingest import AccessLogTable, ChallengeTable, RatingTable, TagTable
+from tallymill.streaming.ingest import AccessLogTable, ChallengeTable, IngestedTable, RatingTable, TagTable
 
+Table = TypeVar("Table", bound=IngestedTable)
 
-def _restore_files(spark: SparkSession, data_dir: str, table: str, compression: str = "none") -> str:
-    return text_files.write_lines(read_table(spark, data_dir, table), fresh_folder(spark, table), compression)
 
+def _ingest(
+    spark: SparkSession, data_dir: str, name: str, kind: type[Table], output: str | None, compression: str = "none"
+) -> Table:
+    """Restore the files to ``arrivals`` in the output folder, and load those that are new.
 
-def _arriving_lines(spark: SparkSession, data_dir: str, table: str, compression: str = "none") -> DataFrame:
-    return text_files.stream_lines(spark, _restore_files(spark, data_dir, table, compression))
+    The stream knows files by their paths, so they are restored only once, and a rerun adds nothing.
+    """
+    output = output or fresh_folder(spark, name)
+    arrivals = f"{output}/arrivals"
+    if not JobOutput(spark, output, [table_path(data_dir, name)], name).has("arrivals"):
+        text_files.write_lines(read_table(spark, data_dir, name), arrivals, compression)
+    table = kind(spark, output)
+    table.start(text_files.stream_lines(spark, arrivals)).awaitTermination()
+    return table
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load gzip logs into a table stored by date and a quarantine; return the lines and bytes each got."""
-    table = AccessLogTable(spark, output or fresh_folder(spark, "parsed_log"))
-    table.start(_arriving_lines(spark, data_dir, "access_log", "gzip")).awaitTermination()
-    return table.summary()
+    return _ingest(spark, data_dir, "access_log", AccessLogTable, output, "gzip").summary()
 
 
 def ingest_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load rating files into a typed table, with null for malformed values, and return its rows."""
-    table = RatingTable(spark, output or fresh_folder(spark, "ratings"))
-    return table.catch_up(_arriving_lines(spark, data_dir, "rating_lines"))
+    return _ingest(spark, data_dir, "rating_lines", RatingTable, output).read()
 
 
 def ingest_tags_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load tag files into a typed table, keeping free text intact, and return its rows."""
-    table = TagTable(spark, output or fresh_folder(spark, "tags"))
-    return table.catch_up(_arriving_lines(spark, data_dir, "tag_lines"))
+    return _ingest(spark, data_dir, "tag_lines", TagTable, output).read()
 
 
 def ingest_challenges_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load challenge files into a table of feature vectors and 0/1 labels, and return its rows."""
-    table = ChallengeTable(spark, output or fresh_folder(spark, "challenges"))
-    return table.catch_up(_arriving_lines(spark, data_dir, "challenge_lines"))
+    return _ingest(spark, data_dir, "challenge_lines", ChallengeTable, output).read()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +87,8 @@ def merge_daily_media_counts(spark: SparkSession, data_dir: str, output: str | N
 
 def log_through_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the log's gzip files and read them back, one row per line."""
-    return text_files.read_lines(spark, _restore_files(spark, data_dir, "access_log", "gzip"))
+    files = text_files.write_lines(read_table(spark, data_dir, "access_log"), fresh_folder(spark, "access_log"), "gzip")
+    return text_files.read_lines(spark, files)
 
 
 def challenges_through_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,4 +102,5 @@ def tags_through_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """Export the tags as CSV files with headers, and read them back as text columns."""
     tags = read_table(spark, data_dir, "movie_tags")
     path = csv_files.write_csv(tags, f"{output or fresh_folder(spark, 'export')}/tags", header=True)
-    return csv_files.scan_csv_header(spark, path, multi_line=True)
+    # A file whose records may span lines cannot be split between tasks.
+    return csv_files.scan_csv_header(spark, path, multi_line=not tags.where(F.col("tag").rlike(r"[\r\n]")).isEmpty())

@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.operators.joins import can_broadcast, measure_bytes
 from tallymill.operators.reports import literal_table
 from tallymill.sources.folders import Folder, OwnFolder
 from tallymill.sources.outputs import publish_together
@@ -57,22 +59,30 @@ class MergedTables:
         self._rules = rules
         self._written: dict[_Span, OwnFolder] = {}
         self._superseded_at: dict[_Span, float] = {}
+        self._known: list[_Span] | None = None
+
+    def refresh(self) -> None:
+        """Look at the folder anew. A writer needs this only once, since it knows of its own versions."""
+        self._known = self._current()
 
     def next_version(self) -> int:
         """The first version that is not stored yet; 0 for new tables."""
-        return max((span.last + 1 for span in self._spans()), default=0)
+        return max((span.last + 1 for span in self._known_spans()), default=0)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, refresh: bool = True) -> DataFrame:
         """The current rows of one table.
 
-        Of the oldest and largest folder, only the rows with later changes are merged. While the changes are
-        small enough for Spark to broadcast their keys, the other rows are not shuffled.
+        The oldest folder is the largest. If the keys of the later ones can be broadcast, only its rows with
+        those keys are shuffled. Otherwise all rows go through one aggregation.
         """
-        current, rule = self._current(), self._rules[name]
+        current, rule = self._current() if refresh else self._known_spans(), self._rules[name]
         if len(current) <= 1:
             return self._scan(name, current)
         changes, base = self._scan(name, current[:-1]), self._scan(name, current[-1:])
-        unchanged, changed = (base.join(changes, list(rule.keys), how) for how in ("left_anti", "left_semi"))
+        keys = changes.select(*rule.keys)
+        if not can_broadcast(measure_bytes(keys)):
+            return rule.merge(self._scan(name, current)).select(*base.columns)
+        unchanged, changed = (base.join(F.broadcast(keys), keys.columns, how) for how in ("left_anti", "left_semi"))
         return unchanged.unionByName(rule.merge(changed.unionByName(changes))).select(*base.columns)
 
     def merge(self, version: int, changes: Mapping[str, DataFrame]) -> None:
@@ -80,7 +90,7 @@ class MergedTables:
         n_versions = 1
         while (version + 1) % (n_versions * FOLDERS_PER_MERGE) == 0:
             n_versions *= FOLDERS_PER_MERGE
-        absorbed = [span for span in self._current() if span.first > version - n_versions]
+        absorbed = [span for span in self._known_spans() if span.first > version - n_versions]
         if absorbed:
             changes = {name: self._scan(name, absorbed).unionByName(rows) for name, rows in changes.items()}
         first = min((span.first for span in absorbed), default=version)
@@ -99,6 +109,7 @@ class MergedTables:
             raise FileExistsError(f"Version {span.last} of {self._folder.path} is stored already.")
         merged = {name: rule.merge(tables[name]) for name, rule in self._rules.items()}
         folder = publish_together(self._spark, f"{self._folder.path}/{span.name}", merged)
+        self._known = [span, *(older for older in self._known_spans() if older.last < span.first)]
         self._retire_own_folders(span)
         self._written[span] = folder
 
@@ -111,6 +122,11 @@ class MergedTables:
                 del self._superseded_at[span]
                 self._written.pop(span).remove()
 
+    def _known_spans(self) -> list[_Span]:
+        if self._known is None:
+            self.refresh()
+        return self._known
+
     def _spans(self) -> list[_Span]:
         matches = (re.fullmatch(r"v(\d+)-(\d+)", name) for name in self._folder.names())
         return [_Span(int(match[1]), int(match[2])) for match in matches if match]

@@ -48,9 +48,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder in place as a stream: first what it holds, then the files that are added."""
-    # A file stream takes a folder or a glob, never a single file. A glob of one name serves both layouts.
-    only_this_name = re.sub(r"[^/]+$", r"{\g<0>}", Folder(spark, path).path)
-    return file_stream(spark).schema(schema).parquet(only_this_name)
+    # A file stream takes a folder or a glob, never a single file. A glob of one name stands in for that.
+    table = Folder(spark, path)
+    source = table.path if table.is_directory() else re.sub(r"[^/]+$", r"{\g<0>}", table.path)
+    return file_stream(spark).schema(schema).parquet(source)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -66,6 +66,10 @@ class AccessLogTable(IngestedTable):
     def parse(self, lines: DataFrame) -> DataFrame:
         return with_log_fields(lines)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Otherwise every task would write a file for every date. Rebalancing splits a peak day by its size.
+        return super().transform(stream).hint("rebalance", "date")
+
     def summary(self) -> DataFrame:
         """n_lines and total_bytes per destination: a date, or 'quarantine' with null for its bytes."""
         is_dated = F.isnotnull("date")

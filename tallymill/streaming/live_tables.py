@@ -110,6 +110,7 @@ class UpdatedTable(LiveTable):
         return self._store.read("rows")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        self._store.refresh()
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,11 +1,17 @@
 """Traffic reports that follow a stream of log lines. Running counts live in Spark's state store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.operators.execution import cached
+from tallymill.sources.merged_tables import MergedTables, TableRule
 from tallymill.streaming.live_tables import UpdatedTable
 from tallymill.weblog import media, traffic
 from tallymill.weblog.parsing import parse_access_log, parse_lines_mentioning
 
+# The stored video lists are this long, so that names can leave the bottom of the shown ones for many batches.
+RESERVE = 500
+
 
 class DailyTraffic(UpdatedTable):
     """Each day's requests and bytes served. The state is one row per date."""
@@ -32,13 +38,47 @@ class WeekdayExtremes(DailyTraffic):
 
 
 class MediaTopBottom(UpdatedTable):
-    """The most and the least requested videos since the start. The state is one row per name."""
+    """The most and the least requested videos since the start. A batch emits only the names that it touched.
 
-    schema = "side string, rank int, name string, n_requests bigint"
-    output_mode = "complete"
+    Counts only grow, so both lists can be renewed from those names and from longer lists kept in reserve. All
+    counts are read again only when batches have drained the reserve of least requested names.
+    """
+
+    schema = "name string, n_requests bigint"
+    keys = ("name",)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        rule = TableRule(f"side string, rank int, {self.schema}", ["side", "rank"])
+        self._lists = MergedTables(spark, f"{folder}/lists", {"rows": rule})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return media.media_request_counts(parse_lines_mentioning(stream))
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        return media.media_top_bottom(batch)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name").agg(F.max("n_requests").alias("n_requests"))
+
+    def read(self) -> DataFrame:
+        return self._lists.read("rows").where(F.col("rank") <= media.LIST_LENGTH)
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super()._store_batch(batch, batch_id)
+            if self._lists.next_version() != batch_id:
+                self._lists.refresh()
+            if self._lists.next_version() == batch_id:
+                self._lists.replace(batch_id, {"rows": self._renewed_lists(batch)})
+
+    def _renewed_lists(self, touched: DataFrame) -> DataFrame:
+        stored = self._lists.read("rows", refresh=False)
+        lists = media.media_top_bottom(self.merge(touched.union(stored.select(*touched.columns))), RESERVE)
+        is_top, place = F.col("side") == "top", F.struct("n_requests", "name")
+        n_top, last = stored.agg(F.count_if(is_top), F.max(F.when(~is_top, place))).first()
+        if n_top < RESERVE:
+            return lists
+        # Every name that was neither listed nor touched still lies behind the last one of the bottom list.
+        is_certain = place <= F.struct(F.lit(last.n_requests).cast("bigint"), F.lit(last.name))
+        if lists.where(~is_top & is_certain).count() < media.LIST_LENGTH:
+            return media.media_top_bottom(self._store.read("rows", refresh=False), RESERVE)
+        return lists.where(is_top | is_certain)

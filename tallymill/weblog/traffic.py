@@ -25,9 +25,13 @@ def daily_traffic(log: DataFrame) -> DataFrame:
 
 def daily_request_counts(lines: DataFrame) -> DataFrame:
     """date, day_of_week and n_requests straight from raw lines, parsing each different day only once."""
-    days = count_by(lines.select(written_day(F.col("line")).alias("day")), ["day"])
+    return requests_per_date(count_by(lines.select(written_day(F.col("line")).alias("day")), ["day"], "n_requests"))
+
+
+def requests_per_date(days: DataFrame) -> DataFrame:
+    """date, day_of_week and n_requests, from the n_requests of each ``day`` as it was written."""
     dated = where_present(days.withColumn("date", parse_day(F.col("day"))), "date")
-    return dated.groupBy("date", day_of_week("date")).agg(F.sum("n_rows").alias("n_requests"))
+    return dated.groupBy("date", day_of_week("date")).agg(F.sum("n_requests").alias("n_requests"))
 
 
 def weekday_request_extremes(daily: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing tables."""
+"""Comparing tables, and stopping streams."""
 
 import math
 
@@ -44,6 +44,12 @@ def assert_matches_sql(df, data_dir, sql):
     assert_same_rows(_tuples(df.toArrow()), _tuples(expected))
 
 
+def forget_commit(output, batch_id):
+    """Leave the progress as it is when the process dies between storing a batch and noting that it did."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        (output / "progress" / "commits" / name).unlink()
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 

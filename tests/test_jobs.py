@@ -5,24 +5,40 @@ The files hold the made-up rows of ``made_up_tables``.
 
 import csv
 import gzip
+import random
 from dataclasses import replace
 
 import pytest
 
 from tallymill import cli
 from tallymill.classify import comparison
-from tallymill.classify.models import FAMILIES, FOREST, LOGISTIC, TrainingSet
+from tallymill.classify.features import load_examples
+from tallymill.classify.models import FAMILIES, FOREST, LOGISTIC, TrainingSet, score_rows
+from tallymill.jobs import log_mining
 from tallymill.jobs.classification import run_classification
 from tallymill.jobs.incremental import DailyMediaCounts, RatingStore
 from tallymill.jobs.recommendation import RecommendationSettings, run_recommendation
-from tallymill.plans import classifiers, classifiers_sql, ingest_sql, ratings_sql, recommenders, streams_sql, weblog_sql
+from tallymill.operators.metrics import accuracy
+from tallymill.plans import (
+    classifiers,
+    classifiers_sql,
+    ingest,
+    ingest_sql,
+    ratings_sql,
+    recommenders,
+    streams_sql,
+    weblog_sql,
+)
+from tallymill.recommend import clusters
 from tallymill.recommend.als import AlsSettings, AlsTrainer
+from tallymill.sources.deliveries import RATING_FILES
+from tallymill.sources.inputs import InputError, follow_lines, load_lines, load_ratings
 from tallymill.sources.tables import read_table, table_path
-from tallymill.streaming.ingest import RatingTable
+from tallymill.streaming.ingest import AccessLogTable, ChallengeTable, RatingTable, TagTable
 from tallymill.streaming.ratings import LatestRatings
 from tallymill.weblog import media
 from tests import made_up_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, rows, sql_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, forget_commit, rows, sql_rows
 
 ODD = made_up_tables.odd_tables()
 ODD_LOG = [line for _, line in ODD["access_log"]]
@@ -38,7 +54,7 @@ def stop(*args):
 
 def write_lines(path, lines):
     content = "".join(f"{line}\n" for line in lines).encode()
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
 
 
@@ -66,6 +82,7 @@ def test_log_mining_from_gzip_files_after_a_stop(run, stored, odd_dir, tmp_path,
         run("log-mining", tmp_path / "logs", tmp_path / "output")
     finished = stored("weekday_report").inputFiles()
 
+    monkeypatch.setattr(log_mining, "request_counts", stop)
     run("log-mining", tmp_path / "logs", tmp_path / "output")
     assert stored("weekday_report").inputFiles() == finished and "hit.mpg" in capsys.readouterr().out
     assert_matches_sql(stored("weekday_report"), odd_dir, weblog_sql.WEEKDAY_REQUEST_EXTREMES)
@@ -90,13 +107,17 @@ def test_recommendation_from_csv_files_keeps_finished_splits(spark, stored, odd_
     ratings = write_csv(tmp_path / "ratings.csv", [("userId", "movieId", "rating", "timestamp"), *ODD["movie_ratings"]])
     tags = write_csv(tmp_path / "tags.csv", [("userId", "movieId", "tag", "timestamp"), *ODD["movie_tags"]])
     settings = RecommendationSettings({"quick": AlsSettings(rank=2, iterations=2)}, n_clusters=3)
-    fit, fitted, failing = AlsTrainer.fit, [], {2}
+    fit_all, split_clusters, fitted, failing = AlsTrainer.fit_all, clusters.split_clusters, [], {3}
 
-    def watched_fit(trainer, config, fold):
-        fitted.append(fold)
-        return stop() if fold in failing else fit(trainer, config, fold)
+    def watched_fits(trainer, fits):
+        fitted.extend(fold for _, fold in fits)
+        return fit_all(trainer, fits)
 
-    monkeypatch.setattr(AlsTrainer, "fit", watched_fit)
+    def failing_clusters(model, split, k):
+        return stop() if split in failing else split_clusters(model, split, k)
+
+    monkeypatch.setattr(AlsTrainer, "fit_all", watched_fits)
+    monkeypatch.setattr(clusters, "split_clusters", failing_clusters)
     with pytest.raises(Stopped):
         run_recommendation(spark, ratings, tags, str(tmp_path / "output"), settings)
     failing.clear()
@@ -116,6 +137,44 @@ def test_classification_on_the_sample_tables(spark, stored, data_dir, tmp_path):
         assert (row.n_train, row.n_test) == (sizes["train"], sizes["test"])
         assert min(row.cv_f1, row.sample_accuracy, row.accuracy, row.auc) > 0.7
     assert stored("tuning_report").count() == stored("comparison_report").count() == 3
+    test = load_examples(spark, table_path(data_dir, "challenge_test")).examples
+    for family in FAMILIES:
+        model = family.model_type.load(str(tmp_path / "output" / "models" / family.name / "model"))
+        assert (family.name, accuracy(score_rows(model, test)).first().accuracy) in [(row.model, row.accuracy) for row in summary]
+
+
+@pytest.mark.parametrize("width", [64, 256])
+def test_the_last_field_is_the_label_at_any_width(spark, tmp_path, width):
+    records = [[*(random.Random(row).choices((-1, 1), k=width)), (-1) ** row] for row in range(20)]
+    loaded = load_examples(spark, write_csv(tmp_path / "wide.csv", [*records, [*records[0], -1], records[1][1:]]))
+    assert (loaded.n_rows, loaded.n_features) == (22, width)
+    assert_same_rows(loaded.examples.select("features", "label").collect(), [(list(map(float, row[:-1])), max(row[-1], 0)) for row in records])
+
+
+def test_partitioned_tables_read_like_single_files(spark, run, stored, odd_dir, tmp_path):
+    def partitioned(name, column):
+        read_table(spark, odd_dir, name).write.partitionBy(column).parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    log = partitioned("access_log", "file_name")
+    run("log-mining", log, tmp_path / "output")
+    assert_matches_sql(stored("weekday_report"), odd_dir, weblog_sql.WEEKDAY_REQUEST_EXTREMES)
+    assert_matches_sql(stored("video_report"), odd_dir, weblog_sql.MEDIA_TOP_BOTTOM)
+    followed = AccessLogTable(spark, str(tmp_path / "followed"))
+    assert_matches_sql(followed.catch_up(follow_lines(spark, log)), odd_dir, weblog_sql.DATED_REQUESTS)
+    ratings = load_ratings(spark, partitioned("movie_ratings", "movie_id"))
+    assert ratings.count() == len(ODD["movie_ratings"]) and ratings.columns == list(RATING_FILES.fields)
+    paths = partitioned("challenge_train", "c5"), table_path(odd_dir, "challenge_train")
+    assert_same_rows(*(load_examples(spark, path).examples.collect() for path in paths))
+
+
+def test_mixed_and_mismatched_inputs_are_refused(spark, odd_dir, tmp_path):
+    with pytest.raises(InputError, match="lacks the columns file_name, line"):
+        load_lines(spark, table_path(odd_dir, "movie_tags"))
+    made_up_tables.write_table(tmp_path / "deep" / "log.parquet", "access_log", ODD["access_log"])
+    write_lines(tmp_path / "b.log", ODD_LOG)
+    with pytest.raises(InputError, match="both Parquet and other files"):
+        load_lines(spark, str(tmp_path))
 
 
 def test_classification_from_csv_files_keeps_finished_models(spark, stored, tmp_path, monkeypatch):
@@ -126,9 +185,9 @@ def test_classification_from_csv_files_keeps_finished_models(spark, stored, tmp_
     arguments = spark, train, test, str(tmp_path / "output"), families, 0.8
     evaluate, evaluated, failing = comparison.evaluate, [], {"forest"}
 
-    def watched_evaluate(training, examples, family, params, seed):
+    def watched_evaluate(training, examples, family, params, *more):
         evaluated.append((family.name, *params.values()))
-        return stop() if family.name in failing else evaluate(training, examples, family, params, seed)
+        return stop() if family.name in failing else evaluate(training, examples, family, params, *more)
 
     monkeypatch.setattr(comparison, "evaluate", watched_evaluate)
     with pytest.raises(Stopped):
@@ -183,6 +242,35 @@ def test_media_counts_never_open_a_loaded_file_again(spark, run, odd_dir, tmp_pa
     assert_matches_sql(store.counts(), odd_dir, weblog_sql.DAILY_MEDIA_COUNTS)
 
 
+@pytest.mark.parametrize("pattern", ["logs", "logs/*", "logs/*/access.log"])
+def test_equal_file_names_in_two_folders_both_count(spark, odd_dir, tmp_path, pattern):
+    store = DailyMediaCounts(spark, str(tmp_path / "store"))
+    for number in range(2):
+        write_lines(tmp_path / "logs" / f"web{number}" / "access.log", ODD_LOG[number::2])
+        store.catch_up(str(tmp_path / pattern))
+    assert rows(store.loaded_files()) == [("web0/access.log",), ("web1/access.log",)]
+    assert_matches_sql(store.counts(), odd_dir, weblog_sql.DAILY_MEDIA_COUNTS)
+
+
+@pytest.mark.parametrize(
+    ("query", "kind", "sql"),
+    [
+        (ingest.ingest_access_log, AccessLogTable, ingest_sql.LOG_DESTINATIONS),
+        (ingest.ingest_ratings_csv, RatingTable, ingest_sql.RATING_RECORDS),
+        (ingest.ingest_tags_csv, TagTable, ingest_sql.TAG_RECORDS),
+        (ingest.ingest_challenges_csv, ChallengeTable, ingest_sql.CHALLENGE_RECORDS),
+    ],
+    ids=["log", "ratings", "tags", "challenges"],
+)
+def test_a_rerun_stores_no_line_twice(spark, odd_dir, tmp_path, query, kind, sql):
+    query(spark, odd_dir, str(tmp_path))
+    set_aside = rows(kind(spark, str(tmp_path)).quarantine())
+    query(spark, odd_dir, str(tmp_path))
+    forget_commit(tmp_path, 0)
+    assert_matches_sql(query(spark, odd_dir, str(tmp_path)), odd_dir, sql)
+    assert rows(kind(spark, str(tmp_path)).quarantine()) == set_aside
+
+
 def test_ingest_adds_only_new_files(spark, run, tmp_path):
     header = "userId,movieId,rating,timestamp"
     write_lines(tmp_path / "in" / "1.csv", [header, "1,2,3.5,4", "1,2,3.5,4", '1,2,"3,4', ""])

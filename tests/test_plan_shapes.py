@@ -1,13 +1,16 @@
 """Properties of physical plans that small tables would never reveal by being slow."""
 
+import gzip
 import re
 
 import pytest
 
 from tallymill.jobs.incremental import RatingStore
-from tallymill.plans import classifiers, ratings, weblog
+from tallymill.jobs.log_mining import run_log_mining
+from tallymill.plans import classifiers, ingest, ratings, weblog
 from tallymill.recommend.ratings import usable_ratings
 from tallymill.recommend.splits import RatingSplits
+from tallymill.sources import outputs, text_files
 from tallymill.sources.tables import read_table
 
 
@@ -78,6 +81,21 @@ def test_ratings_without_changes_are_read_without_a_shuffle(spark, small_dir, pl
     assert "LeftAnti" in plan and "Exchange" not in plan[: plan.index("FileScan")]
 
 
+def test_large_changes_are_merged_with_one_scan_and_one_shuffle(spark, small_dir, plan_of, tmp_path, as_if_large):
+    plan = plan_of(ingest.upsert_ratings(spark, small_dir, str(tmp_path)))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_log_mining_scans_gzip_input_once_and_shuffles_only_counts(spark, plan_of, tmp_path, monkeypatch):
+    # The log line is made up.
+    (tmp_path / "log.gz").write_bytes(gzip.compress(b'h - - [01/Jul/1995:00:00:00] "GET /a.mpg" 200 1'))
+    monkeypatch.setattr(text_files, "MIN_GZIP_BYTES_TO_SPREAD", 1)
+    plans, publish = [], outputs.publish
+    monkeypatch.setattr(outputs, "publish", lambda df, path: plans.append(plan_of(df)) or publish(df, path))
+    run_log_mining(spark, str(tmp_path / "log.gz"), str(tmp_path / "output"))
+    assert "".join(plans).count("FileScan text") == 1 and "RoundRobin" not in "".join(plans)
+
+
 def test_sorted_results_are_in_order(spark, data_dir, tmp_path, as_if_large):
     loads = [row.n_requests for row in weblog.days_by_load(spark, data_dir).collect()]
     assert loads == sorted(loads, reverse=True)

@@ -9,7 +9,7 @@ from tallymill.operators import execution
 from tallymill.operators.reports import literal_table
 from tallymill.sources import merged_tables, text_files
 from tallymill.sources.csv_files import scan_csv_header, scan_csv_inferred
-from tallymill.sources.folders import OwnFolder
+from tallymill.sources.folders import Folder, OwnFolder
 from tallymill.sources.merged_tables import MergedTables, TableRule
 from tallymill.sources.outputs import JobOutput, publish
 from tests.helpers import assert_same_rows, rows
@@ -91,6 +91,14 @@ def test_merged_tables_compact_and_remove_only_their_own_folders(spark, tmp_path
         add(this_run, 5)
 
 
+def test_a_writer_lists_past_versions_only_once(spark, tmp_path, monkeypatch):
+    tables, changes = MergedTables(spark, str(tmp_path), {"counts": COUNTS}), literal_table(spark, [(1, 1)], COUNTS.schema)
+    tables.merge(0, {"counts": changes})
+    monkeypatch.delattr(Folder, "names")
+    tables.merge(tables.next_version(), {"counts": changes})
+    assert rows(tables.read("counts", refresh=False)) == [(1, 2)]
+
+
 class UnconfiguredSession:
     """Stands in for a session without a checkpoint folder, which the shared test session cannot be."""
 

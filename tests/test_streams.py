@@ -1,6 +1,9 @@
 """Streams that arrive in pieces and are stopped at the worst moments must end like one batch query."""
 
+import os
 import random
+import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +13,13 @@ from tallymill.classify.models import TrainingSet, score_rows
 from tallymill.plans import streams, streams_sql, weblog_sql
 from tallymill.sources.merged_tables import MergedTables
 from tallymill.sources.tables import read_table, stream_table
+from tallymill.sources.text_files import stream_lines
+from tallymill.streaming import weblog
 from tallymill.streaming.ingest import AccessLogTable
 from tallymill.streaming.ratings import MovieTopTags
 from tallymill.streaming.scoring import ClassifierScores
 from tests import made_up_tables
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, forget_commit, in_order, rows
 
 MERGING_STREAMS = [
     (streams.stream_daily_request_counts, "access_log", weblog_sql.DAILY_TRAFFIC),
@@ -28,7 +33,10 @@ MERGING_STREAMS = [
 
 
 class Arrivals:
-    """A data folder of the odd tables, one of which is shuffled and delivered in three files."""
+    """A data folder of the odd tables, one of which is shuffled and delivered in three files.
+
+    Each file is dated a month before the one that it follows, as in a backfill.
+    """
 
     def __init__(self, folder, name):
         tables = made_up_tables.odd_tables()
@@ -41,13 +49,9 @@ class Arrivals:
 
     def deliver(self):
         piece = self._pieces.pop()
-        made_up_tables.write_table(f"{self.path}/{self._name}.parquet/{len(self._pieces)}.parquet", self._name, piece)
-
-
-def forget_commit(output, batch_id):
-    """Leave the progress as it is when the process dies between storing a batch and noting that it did."""
-    for name in (str(batch_id), f".{batch_id}.crc"):
-        (output / "progress" / "commits" / name).unlink()
+        path = f"{self.path}/{self._name}.parquet/{len(self._pieces)}.parquet"
+        made_up_tables.write_table(path, self._name, piece)
+        os.utime(path, (time.time() - (2 - len(self._pieces)) * 30 * 86_400,) * 2)
 
 
 @pytest.mark.parametrize(("query", "table", "sql"), MERGING_STREAMS, ids=[case[0].__name__ for case in MERGING_STREAMS])
@@ -96,6 +100,37 @@ def test_parsed_lines_are_appended_exactly_once(spark, odd_dir, tmp_path):
     assert (output / "table" / "outcome=accepted" / "date=1995-07-02").is_dir()
 
 
+def test_old_text_files_count_and_a_date_gets_one_file_per_batch(spark, tmp_path):
+    def deliver(name):
+        (tmp_path / "logs" / name).write_text("".join(f"h - - [0{day}/Jul/1995:00:00:00]\n" for day in (1, 2)))
+
+    (tmp_path / "logs").mkdir()
+    for name in "abcdef":
+        deliver(name)
+    table = AccessLogTable(spark, str(tmp_path / "output"))
+    assert table.catch_up(stream_lines(spark, str(tmp_path / "logs"))).count() == 12
+    assert len(table.read().inputFiles()) == 2
+    deliver("late")
+    os.utime(tmp_path / "logs" / "late", (time.time() - 30 * 86_400,) * 2)
+    assert table.catch_up(stream_lines(spark, str(tmp_path / "logs"))).count() == 14
+
+
+def test_video_lists_are_renewed_from_the_touched_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weblog, "RESERVE", 15)
+    table, counts = weblog.MediaTopBottom(spark, str(tmp_path / "output")), Counter()
+    (tmp_path / "logs").mkdir()
+    for batch, numbers in enumerate([range(10, 50), [10, 11, 40, 99], [*range(12, 20), 40], [5, 30]]):
+        counts.update(f"{number}.mpg" for number in numbers)
+        (tmp_path / "logs" / str(batch)).write_text("".join(f'h "GET /{number}.mpg"\n' for number in numbers))
+        expected = [
+            (side, rank, name, counts[name])
+            for side, sign in (("top", -1), ("bottom", 1))
+            for rank, (_, name) in enumerate(sorted((sign * n, name) for name, n in counts.items())[:12], 1)
+        ]
+        assert rows(table.catch_up(stream_lines(spark, str(tmp_path / "logs")))) == in_order(expected)
+    assert spark.read.parquet(str(tmp_path / "output/table/v00000003-00000003/rows")).count() == 2
+
+
 def test_scores_come_from_one_saved_model(spark, odd_dir, tmp_path, monkeypatch):
     arrivals, output = Arrivals(tmp_path / "data", "challenge_test"), tmp_path / "output"
     arrivals.deliver()
