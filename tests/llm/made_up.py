@@ -2,6 +2,11 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tallymill.llm.corpus import SCHEMAS
+
 DOCS = "doc_id long, text string"
 
 
@@ -39,3 +44,13 @@ def with_clashing_columns(df):
     """Add columns that are named like the operators' own."""
     names = "row_key digest file row score lang_pred node cell tile seed length offset kept part rank start _piece"
     return df.selectExpr("*", *[f"'mine' as `{name}`" for name in names.split()])
+
+
+def write_corpus(folder, **tables):
+    """Write a corpus folder. Tables that are not given are empty, and short rows are filled with nulls."""
+    for name, schema in SCHEMAS.items():
+        fields = [field.split() for field in schema.split(", ")]
+        types = pa.schema({column: pa.int64() if kind == "bigint" else pa.string() for column, kind in fields})
+        records = [dict(zip(types.names, row, strict=False)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, types), folder / f"{name}.parquet")
+    return str(folder)
