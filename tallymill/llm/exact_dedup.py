@@ -15,7 +15,7 @@ from tallymill.llm.corpus import as_lookup, ascii_lower, or_empty, splittable
 from tallymill.operators.execution import fresh_folder, materialise
 from tallymill.session import DISK_BACKED_STATE
 from tallymill.sources.folders import Folder
-from tallymill.sources.outputs import publish_together
+from tallymill.sources.outputs import publish, publish_once
 from tallymill.sources.tables import stream_parquet
 from tallymill.streaming.live_tables import starting_with
 
@@ -66,14 +66,15 @@ class DuplicateIndex:
         ledger = self.spark.readStream.schema(_LEDGER).parquet(self._path("ledger"))
         state = ledger.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(*_group_totals(), witness)
         changes = state.unionByName(ledger.drop("doc_id"), allowMissingColumns=True)
-        self._drain(changes.writeStream.outputMode("update").foreachBatch(self._check_hits), "state")
+        self._drain(changes.writeStream.outputMode("update").foreachBatch(self._store_batch), "state")
         return self.read()
 
     def read(self) -> DataFrame:
-        """Per row taken in: doc_id, keep_id, group_size, kept, digest, and its locator as file and row."""
+        """Per row, once a ``catch_up`` has finished: doc_id, keep_id, group_size, kept, digest, file and row."""
         ledger = self.spark.read.schema(_LEDGER).parquet(self._path("ledger"))
         latest = [F.max(name).alias(name) for name in ("group_size", "keeper")]
-        rows = ledger.join(splittable(self._batches("groups", _GROUPS).groupBy("digest").agg(*latest)), "digest")
+        groups = self._batches("changes", _GROUPS).where(F.col("group_size").isNotNull()).groupBy("digest").agg(*latest)
+        rows = ledger.join(splittable(groups), "digest")
         mismatches = self._batches("mismatches", _MISMATCHES)
         if not mismatches.isEmpty():
             rows = rows.join(mismatches, "digest", "left_anti").unionByName(_regroup(ledger, mismatches))
@@ -86,12 +87,19 @@ class DuplicateIndex:
             query = writer.option("checkpointLocation", self._path(progress)).trigger(availableNow=True).start()
         query.awaitTermination()
 
-    def _check_hits(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the changed groups of a batch, and those of its rows that differ from their witness."""
-        changes = materialise(batch)
-        path = self._path(f"batches/{batch_id}")
-        if Folder(self.spark, path).exists():
-            return
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows and changed groups, and then those of its rows that differ from their witness."""
+        folder = self.folder / f"batches/{batch_id}"
+        if (folder / "changes").exists():
+            # Stored just before a stop. The replay must still run for Spark to commit the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            publish(batch, f"{folder.path}/changes")
+        # The stream's own session has adaptive execution turned off, and so would not split a hot digest.
+        changes = self.spark.read.schema(batch.schema).parquet(f"{folder.path}/changes")
+        publish_once(self.spark, f"{folder.path}/mismatches", lambda: self._check_hits(changes))
+
+    def _check_hits(self, changes: DataFrame) -> DataFrame:
         groups = changes.where(F.col("group_size").isNotNull())
         witnesses = groups.where(F.col("group_size") > 1).select("digest", "witness.file", "witness.row")
         arrivals = changes.where(F.col("group_size").isNull()).select(*witnesses.columns)
@@ -100,17 +108,13 @@ class DuplicateIndex:
         texts = self._fetch(wanted.groupBy(*witnesses.columns).agg(F.max("is_witness").alias("is_witness")))
         expected = texts.where("is_witness").select("digest", F.col("variant").alias("expected"))
         mismatches = texts.where("not is_witness").join(expected, "digest").where("variant != expected")
-        tables = {
-            "groups": groups.select("digest", "group_size", "keeper"),
-            "mismatches": mismatches.select("digest", *_LOCATOR, "variant"),
-        }
-        publish_together(batch.sparkSession, path, tables)
+        return mismatches.select("digest", *_LOCATOR, "variant")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised text at each locator as ``variant``. Only files that hold such a row are opened."""
         wanted = as_lookup(wanted)
         files = [file for (file,) in wanted.select("file").distinct().collect()]
-        stored = wanted.sparkSession.read.schema(_SOURCE).parquet(self.source).select("text", *_locator())
+        stored = self.spark.read.schema(_SOURCE).parquet(self.source).select("text", *_locator())
         found = stored.where(F.col("file").isin(files)).join(wanted, _LOCATOR)
         return materialise(found.select(*wanted.columns, ascii_lower(or_empty()).alias("variant")))
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallymill.llm import exact_dedup
 from tallymill.llm.exact_dedup import DuplicateIndex, drop_exact_copies
 from tests.helpers import in_order, rows
 from tests.llm.made_up import DOCS, odd_rows, with_clashing_columns
@@ -48,9 +47,8 @@ def test_state_carries_over_stops_and_late_files(spark, tmp_path, monkeypatch, k
 
     deliver(source / "a.parquet", LATER)
     os.utime(source / "a.parquet", (1e9, 1e9))
-    publish = exact_dedup.publish_together
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(exact_dedup, "publish_together", lambda *args: publish(*args) and 1 / 0)
+        patch.delattr(DuplicateIndex, "_check_hits")
         index.catch_up()
     assert decisions(index.catch_up()) == expected(FIRST + LATER)
     assert list((tmp_path / "index/state/state").rglob("*.changelog"))
