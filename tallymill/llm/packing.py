@@ -48,6 +48,14 @@ def pack_documents(
     return pack_pieces(cut_pieces(docs, vocabulary or default_vocabulary(), capacity, end_id), capacity, evolution)
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """From packed pieces to what a trainer reads: sequence_id, token_ids, and the pieces' doc_ids and offsets."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    places = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return pieces.groupBy("sequence_id").agg(in_order).select("sequence_id", token_ids.alias("token_ids"), *places)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
     """Per piece: doc_id, piece (from 0), start (ids before it), length, token_ids (little-endian, 32 bits each).
 

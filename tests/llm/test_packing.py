@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tallymill.llm import packing, tokens
 from tallymill.llm.bin_genetics import Island
 from tallymill.llm.corpus import read_corpus
-from tallymill.llm.packing import Evolution, pack_documents
+from tallymill.llm.packing import Evolution, assemble_sequences, pack_documents
 from tallymill.llm.tokens import BatchEncoder, default_vocabulary
 from tests.helpers import in_order
 from tests.llm.made_up import DOCS, odd_rows, with_clashing_columns
@@ -91,7 +91,13 @@ def assert_packed(pieces, documents, tokenizer, capacity):
 def test_odd_rows(spark, tokenizer):
     documents = [*odd_rows(), (1, " a" * 63), (2, " a" * 64), (3, " a" * 127)]
     docs = with_clashing_columns(spark.createDataFrame(documents, DOCS))
-    assert_packed(pack_documents(docs, capacity=64).collect(), documents, tokenizer, 64)
+    packed = pack_documents(docs, capacity=64)
+    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
+    assert assert_packed(pieces, documents, tokenizer, 64) == len(sequences)
+    for piece in pieces:
+        sequence = sequences[piece.sequence_id]
+        assert sequence.token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
 def test_shards_lose_little_against_one_best_fit_of_everything(spark, data_dir, tokenizer, as_if_large):
