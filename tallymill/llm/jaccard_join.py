@@ -144,7 +144,7 @@ def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.nda
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: a 128-bit digest of its set, the ``rare`` shingles of its signature, the ``cells`` of the frequent
-    ones, and ``n_needed``, how many of the rare ones another signature must have for a link to be possible."""
+    ones, and ``n_needed``, how many shingles its signature shares with that of any partner."""
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, similarity))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +153,11 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = similarity.shingle_sets(part["text"])
             everything, bounds = np.concatenate(sets), bounds_of(list(map(len, sets)))
             checksums = np.diff(bounds_of(scramble(everything).view(np.int64))[bounds])
-            rare, cells, n_needed = [], [], []
+            rare, cells = [], []
             for shingles, which in zip(sets, np.split(index.get_indexer(everything), bounds[1:-1]), strict=True):
                 size = similarity.signature_size(len(shingles))
                 rare.append(shingles[which < 0][:size])
-                filling = which[which >= 0][: size - len(rare[-1])]
-                cells.append(list(set(frequent_cells[filling].tolist())))
-                n_needed.append(similarity.least_signature_overlap(len(shingles)) - len(filling))
+                cells.append(frequent_cells[which[which >= 0][: size - len(rare[-1])]])
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
@@ -168,8 +166,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "set_id": _set_ids(sets),
                     "checksum": checksums,
                     "rare": as_lists(np.concatenate(rare), bounds_of(list(map(len, rare)))),
-                    "cells": pa.array(cells, pa.list_(pa.int64())),
-                    "n_needed": n_needed,
+                    "cells": as_lists(np.concatenate(cells), bounds_of(list(map(len, cells)))),
+                    "n_needed": [similarity.least_signature_overlap(len(shingles)) for shingles in sets],
                 }
             )
 
@@ -179,22 +177,28 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _classes(profiles: DataFrame) -> DataFrame:
     """One row per distinct set. Its ``node`` is the smallest id that has it."""
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "row_key", "n_shingles", "n_needed", "cells"))
-    return profiles.groupBy("set_id", "checksum").agg(first.alias("first")).select("set_id", "checksum", "first.*")
+    first = F.min(F.struct(F.col("doc_id").alias("node"), "row_key", "n_shingles", "n_needed")).alias("first")
+    classes = profiles.groupBy("set_id", "checksum").agg(F.count("*").alias("n_copies"), first)
+    return classes.select("set_id", "checksum", "n_copies", "first.*")
 
 
 def _cell_members(profiles: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per cell with several sets, and set in it: cell, node, row_key, weight (its share of a tile) and n_tiles."""
+    """Per cell with several sets, and set in it: cell, node, row_key, weight (its share of a tile) and n_tiles.
+
+    A set stays out of its weakest cells as long as they hold under half of the shingles that it needs to share.
+    Its partner does the same, so a shared shingle always remains, while chance matches move no text.
+    """
     holders = Window.partitionBy("shingle")
-    postings = profiles.select("set_id", F.explode("rare").alias("shingle"))
-    shared = postings.select("set_id", F.min("set_id").over(holders).alias("cell"), F.max("set_id").over(holders).alias("last"))
-    matches = shared.where("cell != last").groupBy("set_id", "cell").count()
-    matches = matches.groupBy("set_id").agg(F.sum("count").alias("n_shared"), F.collect_list("cell").alias("more"))
+    first, last = F.min("set_id").over(holders).alias("cell"), F.max("set_id").over(holders).alias("last")
+    rare = profiles.select("set_id", F.explode("rare").alias("shingle")).select("set_id", first, last)
+    shared = rare.where("cell != last").drop("last").union(profiles.select("set_id", F.explode("cells")))
+    own = Window.partitionBy("set_id")
+    totals = {"n_shared": F.sum("count").over(own), "up_to_here": F.sum("count").over(own.orderBy("count", "cell"))}
+    matches = shared.groupBy("set_id", "cell").count().withColumns(totals).join(classes, "set_id")
+    strong = matches.where("n_shared >= n_needed * n_copies and 2 * up_to_here >= n_needed * n_copies")
 
-    linkable = classes.join(matches, "set_id", "left").where(F.coalesce("n_shared", F.lit(0)) >= F.col("n_needed"))
-    cell = F.explode(F.array_union("cells", F.coalesce("more", "cells"))).alias("cell")
     weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS)).alias("weight")
-    members = materialise(linkable.select(cell, "node", "row_key", weight))
+    members = materialise(strong.select("cell", "node", "row_key", weight))
     sizes = members.groupBy("cell").agg(F.count("*").alias("n_sets"), _n_tiles(F.sum("weight")).alias("n_tiles"))
     return members.join(splittable(sizes.where("n_sets > 1").drop("n_sets")), "cell")
 
