@@ -143,7 +143,7 @@ class AlsTrainer:
             for group in groups.values():
                 (sides,) = self.iterate(group, last_only=True)
                 for number, fit in enumerate(group):
-                    vectors = (side.where(F.col("model") == number).select(side.columns[0], "factors") for side in sides)
+                    vectors = (side.where(side.model == number).select(side.columns[0], "factors") for side in sides)
                     models[fit] = FactorModel(*vectors, fit[0], self._n_ids)
         return models
 

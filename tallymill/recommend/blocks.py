@@ -96,7 +96,8 @@ class Solver:
         ids, starts, is_split, others, other, rating, fold, senders, receivers = arrays
         if "mail" in block.keys():
             keys, values = block["mail"].values.flatten()
-            vectors = _joined(values, np.float32).reshape(len(others), -1, self.rank)[np.argsort(_joined(keys, np.int64))]
+            by_id = np.argsort(_joined(keys, np.int64))
+            vectors = _joined(values, np.float32).reshape(len(others), -1, self.rank)[by_id]
         else:
             vectors = np.stack([self._start(others, seed) for seed in self.seeds], axis=1)
         moments = np.stack(
@@ -106,7 +107,8 @@ class Solver:
             ]
         )
         for own in np.flatnonzero(is_split):
-            yield _rows(id=[ids[own]], keys=[receivers[senders == own].tobytes()], values=[moments[:, :, own].tobytes()])
+            own_receivers = receivers[senders == own]
+            yield _rows(id=[ids[own]], keys=[own_receivers.tobytes()], values=[moments[:, :, own].tobytes()])
         is_whole, is_sent = ~is_split, ~is_split[senders]
         senders = (np.cumsum(is_whole) - 1)[senders[is_sent]]
         yield from self._solve(ids[is_whole], moments[:, :, is_whole], senders, receivers[is_sent], results)
@@ -158,7 +160,8 @@ def renew(solver: Solver, side: Blocks, received: DataFrame | None, results: boo
     output = blocks.mapInArrow(solve, schema)
     if side.has_split_ids:
         output, is_part = materialise(output), F.isnull("block") & F.isnull("model")
-        solved = output.where(is_part).groupBy("id").applyInArrow(lambda parts: solver.solve_parts(parts, results), schema)
+        by_id = output.where(is_part).groupBy("id")
+        solved = by_id.applyInArrow(lambda parts: solver.solve_parts(parts, results), schema)
         output = output.where(~is_part).union(solved)
     return materialise(output) if results else output
 

@@ -51,7 +51,8 @@ def select_config(splits: RatingSplits, configs: Mapping[str, AlsSettings] = CON
     """Cross-validate the configs over all users, and fit the best one to all ratings.
 
     Returns the errors (config, split, n_scored, rmse, is_best) and the model. The best config has the
-    lowest mean rmse over the splits that could be scored; the first one wins a tie.
+    lowest mean rmse over the splits that could be scored; the first one wins a tie. The fits to all ratings
+    share the passes of the cross-validation, which costs less than separate passes for the winner.
     """
     spark = splits.folded.sparkSession
     trainer = AlsTrainer(splits.folded)

@@ -1,5 +1,7 @@
 """The Spark session of the command line. Library functions use whatever session they are given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Stream state grows with the number of keys, so it is kept off the heap.
@@ -20,7 +22,7 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str) -> SparkSession:
+def build_session(app_name: str, more_defaults: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, its resources and the checkpoint folder come from the cluster."""
     spark = (
         SparkSession.builder.appName(app_name)
@@ -30,7 +32,7 @@ def build_session(app_name: str) -> SparkSession:
         .getOrCreate()
     )
     context = spark.sparkContext
-    defaults = dict(DEFAULTS)
+    defaults = {**DEFAULTS, **(more_defaults or {})}
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     for key, value in defaults.items():

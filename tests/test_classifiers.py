@@ -128,7 +128,8 @@ def test_models_do_not_depend_on_the_cluster(noisy, use_cores, monkeypatch, fami
     scores = []
     for n_cores in (2, 4):
         use_cores(n_cores)
-        scores.append([row.score for row in score_rows(TrainingSet(noisy.repartition(n_cores)).fit(family), noisy).collect()])
+        model = TrainingSet(noisy.repartition(n_cores)).fit(family)
+        scores.append([row.score for row in score_rows(model, noisy).collect()])
     assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
 

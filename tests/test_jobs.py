@@ -138,9 +138,10 @@ def test_classification_on_the_sample_tables(spark, stored, data_dir, tmp_path):
         assert min(row.cv_f1, row.sample_accuracy, row.accuracy, row.auc) > 0.7
     assert stored("tuning_report").count() == stored("comparison_report").count() == 3
     test = load_examples(spark, table_path(data_dir, "challenge_test")).examples
+    reported = {row.model: row.accuracy for row in summary}
     for family in FAMILIES:
         model = family.model_type.load(str(tmp_path / "output" / "models" / family.name / "model"))
-        assert (family.name, accuracy(score_rows(model, test)).first().accuracy) in [(row.model, row.accuracy) for row in summary]
+        assert accuracy(score_rows(model, test)).first().accuracy == reported[family.name]
 
 
 @pytest.mark.parametrize("width", [64, 256])
@@ -148,7 +149,8 @@ def test_the_last_field_is_the_label_at_any_width(spark, tmp_path, width):
     records = [[*(random.Random(row).choices((-1, 1), k=width)), (-1) ** row] for row in range(20)]
     loaded = load_examples(spark, write_csv(tmp_path / "wide.csv", [*records, [*records[0], -1], records[1][1:]]))
     assert (loaded.n_rows, loaded.n_features) == (22, width)
-    assert_same_rows(loaded.examples.select("features", "label").collect(), [(list(map(float, row[:-1])), max(row[-1], 0)) for row in records])
+    expected = [(list(map(float, row[:-1])), max(row[-1], 0)) for row in records]
+    assert_same_rows(loaded.examples.select("features", "label").collect(), expected)
 
 
 def test_partitioned_tables_read_like_single_files(spark, run, stored, odd_dir, tmp_path):

@@ -50,8 +50,8 @@ def test_factors(spark, request, tmp_path, folder):
 
 def test_hot_ids_are_split_and_the_cluster_changes_no_vector(spark, use_cores, monkeypatch):
     monkeypatch.setattr(als, "MIN_RATINGS_PER_BLOCK", 100)
-    columns = "if(id % 3 = 0, 7, id % 101) AS user_id", "if(id % 5 < 2, -9, id % 53) AS movie_id", "id % 7 / 2 AS rating"
-    table, vectors = spark.range(3_000).selectExpr(*columns), []
+    columns = "if(id % 3 = 0, 7, id % 101) AS user_id", "if(id % 5 < 2, -9, id % 53) AS movie_id"
+    table, vectors = spark.range(3_000).selectExpr(*columns, "id % 7 / 2 AS rating"), []
     for n_cores in (2, 8):
         use_cores(n_cores)
         trainer = als.AlsTrainer(table)
@@ -70,7 +70,7 @@ def test_models_fitted_together_equal_those_fitted_apart(spark, odd_dir):
     fits = [(QUICK, 0), (replace(QUICK, regularisation=0.3, seed=5), 4), (replace(QUICK, rank=2), 4)]
     for (settings, fold), together in als.AlsTrainer(splits.folded).fit_all(fits).items():
         apart = dict(als.AlsTrainer(splits.train(5 - fold)).fit(settings).users.collect())
-        assert dict(together.users.collect()) == {user: pytest.approx(vector, abs=1e-4) for user, vector in apart.items()}
+        assert dict(together.users.collect()) == {user: pytest.approx(apart[user], abs=1e-4) for user in apart}
 
 
 def test_the_result_does_not_rest_on_the_cache(spark, odd_dir):

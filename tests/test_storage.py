@@ -92,7 +92,8 @@ def test_merged_tables_compact_and_remove_only_their_own_folders(spark, tmp_path
 
 
 def test_a_writer_lists_past_versions_only_once(spark, tmp_path, monkeypatch):
-    tables, changes = MergedTables(spark, str(tmp_path), {"counts": COUNTS}), literal_table(spark, [(1, 1)], COUNTS.schema)
+    tables = MergedTables(spark, str(tmp_path), {"counts": COUNTS})
+    changes = literal_table(spark, [(1, 1)], COUNTS.schema)
     tables.merge(0, {"counts": changes})
     monkeypatch.delattr(Folder, "names")
     tables.merge(tables.next_version(), {"counts": changes})
