@@ -6,6 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from tallymill.operators.arrays import run_starts, scramble
+
 SLICE_BYTES = 2 * 2**20
 
 _SPACE = 0x20
@@ -30,15 +32,6 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_
                 yield batch.slice(start, end - start)
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Where a run of equal rows begins."""
-    begins = np.zeros(len(columns[0]), bool)
-    begins[:1] = True
-    for column in columns:
-        begins[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(begins)
-
-
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """The n + 1 bounds of n stretches that lie end to end."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -54,15 +47,6 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one map of 64-bit numbers that spreads every bit over all others."""
-    mixed = numbers.astype(np.uint64) + _GOLDEN_RATIO
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    return mixed ^ (mixed >> np.uint64(31))
-
-
 def word_folding(separators: bytes) -> bytes:
     """A byte translation for ``word_hashes`` that lower-cases A-Z and turns the separators into spaces."""
     return bytes(_SPACE if byte in separators else byte for byte in range(256)).lower()

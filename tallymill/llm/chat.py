@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallymill.llm.corpus import as_lookup
 from tallymill.llm.role_repair import START, Step, TurnRules, cheapest_walks
@@ -87,7 +87,7 @@ def _with_border_states(parts: DataFrame, rules: TurnRules) -> DataFrame:
 
     roles = parts.select("conv_id", "part", "is_last", F.col("turns.role").alias("roles"))
     place = "conv_id long, part long"
-    summaries = roles.mapInArrow(summarise, f"{place}, crossings array<struct<entry: string, exit: string, cost: long>>")
+    summaries = roles.mapInArrow(summarise, f"{place}, crossings {from_arrow_type(_CROSSINGS).simpleString()}")
     borders = summaries.groupBy("conv_id").applyInArrow(connect, f"{place}, entry string, exit string")
     key = F.struct("conv_id", "part").alias("key")
     return parts.select("*", key).join(borders.select(key, "entry", "exit"), "key").drop("key")
@@ -107,7 +107,7 @@ def _render(parts: DataFrame, rules: TurnRules) -> DataFrame:
         cost, steps = cheapest_walks(part["entry"], stages_of(given, part["is_last"]))[part["exit"]]
         closing = steps.pop() if part["is_last"] else ()
         fragments = [*_fragments(steps, [turn["text"] for turn in part["turns"]]), *((role, "") for role in closing)]
-        text = "".join(f"{TURN_END}\n{TURN_START}{role}\n{words}" if role else f"\n\n{words}" for role, words in fragments)
+        text = "".join(_lead_in(role) + words for role, words in fragments)
         return {
             "conv_id": part["conv_id"],
             "part": part["part"],
@@ -134,6 +134,10 @@ def _fragments(steps: list[Step], texts: list[str]) -> Iterator[tuple[str | None
         yield None if step.merged else step.role, text
 
 
+def _lead_in(role: str | None) -> str:
+    return f"{TURN_END}\n{TURN_START}{role}\n" if role else "\n\n"
+
+
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(start, _PARTS_PER_BATCH) for start in range(0, len(batch), _PARTS_PER_BATCH))

@@ -37,5 +37,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has a root itself."""
-    roles = edges.selectExpr("inline(array(struct(node as id, 1 as up, 0 as down), struct(root as id, 0 as up, 1 as down)))")
+    roles = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) as (id, up, down)")
     return roles.groupBy("id").agg((F.sum("up") + F.max("down")).alias("n_roles")).where("n_roles > 1").isEmpty()

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.batches import run_starts
+from tallymill.operators.arrays import run_starts
 
 MAX_ORDER = 6
 
@@ -69,7 +69,8 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
         escape = np.maximum(level.n_symbols[node] - n_ruled_out[here], 1)
         weight = np.where(is_seen, level.counts[entry], escape)
         bits[here] += np.log2((level.totals[node] - ruled_out[here] + escape) / weight)
-        is_coded[here], ruled_out[here], n_ruled_out[here] = is_seen, level.totals_in_parent[node], level.n_symbols[node]
+        is_coded[here] = is_seen
+        ruled_out[here], n_ruled_out[here] = level.totals_in_parent[node], level.n_symbols[node]
     bits[~is_coded] += np.log2(256 - n_ruled_out[~is_coded])
     return bits
 

@@ -16,6 +16,9 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Session settings for rows as large as documents: batches must be limited in bytes, not only in rows.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a corpus folder by its declared schema."""

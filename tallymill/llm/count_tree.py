@@ -69,23 +69,36 @@ def _tile(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_tile(points, members[at : at + per_child]) for at in range(0, len(members), per_child)])
 
 
-def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Give each sorted set the smallest label that it reaches by links or by sharing a label.
+def spanning_links(sets: Sequence[np.ndarray], nodes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Rows of a node and the smallest other that it reaches. Each sorted set has a node, which several may share.
 
     Pairs that survive the tree are verified on the sets themselves. A pair that is connected already is
     skipped, so a group of near copies costs one search, not one comparison per pair.
     """
-    labels, points = labels.copy(), count_vectors(sets)
+    labels, points = nodes.copy(), count_vectors(sets)
     tree, is_later = CountTree(points), np.ones(len(sets), bool)
     for own, tokens in enumerate(sets):
         is_later[own] = False
         is_wanted = is_later & (labels != labels[own])
         for other in tree.search(points[own], threshold, is_wanted) if is_wanted.any() else ():
-            if labels[other] != labels[own] and _is_similar(tokens, sets[other], threshold):
+            if labels[other] != labels[own] and _verify(tokens, sets[other], threshold):
                 labels[labels == max(labels[own], labels[other])] = min(labels[own], labels[other])
-    return labels
+    return np.column_stack([nodes, labels])[nodes != labels]
 
 
-def _is_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
+def all_links(sets: Sequence[np.ndarray], nodes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """A row per similar pair: its smaller node, its larger node, and the sizes of its intersection and union."""
+    points, links = count_vectors(sets), []
+    tree = CountTree(points)
+    for own, tokens in enumerate(sets):
+        for other in tree.search(points[own], threshold, nodes > nodes[own]):
+            if sizes := _verify(tokens, sets[other], threshold):
+                links.append((nodes[own], nodes[other], *sizes))
+    return np.array(links, np.int64).reshape(-1, 4)
+
+
+def _verify(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> tuple[int, int] | None:
+    """The sizes of the intersection and the union, if the sets are similar."""
     overlap = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
-    return overlap * threshold.denominator >= (len(first) + len(second) - overlap) * threshold.numerator
+    union = len(first) + len(second) - overlap
+    return (overlap, union) if overlap * threshold.denominator >= union * threshold.numerator else None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import as_lists, combined_hashes, in_slices, word_folding, word_hashes
-from tallymill.llm.corpus import or_empty, row_key, without_rows
+from tallymill.llm.corpus import or_empty, row_key, splittable, without_rows
 from tallymill.operators.execution import materialise
 
 # The sieve that tasks hold has this many bits per benchmark seed, up to a fixed size of 32 MB.
@@ -82,7 +82,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = Se
     """
     closest = F.min(F.struct("substitutions", "item_id", "word")).alias("closest")
     found = find_overlaps(docs, benchmark, rule).groupBy("row_key").agg(closest)
-    rows = docs.select("doc_id", row_key()).join(found, "row_key", "left")
+    rows = docs.select("doc_id", row_key()).join(splittable(found), "row_key", "left")
     details = [f"closest.{name}" for name in ("item_id", "substitutions", "word")]
     return rows.select("doc_id", F.col("closest").isNotNull().alias("contaminated"), *details)
 
@@ -119,7 +119,8 @@ def _seeds(texts: DataFrame, rule: SeedRule, sieve: Broadcast | None = None) ->
                     }
                 )
 
-    return texts.mapInArrow(extract, f"{key.name} {key.dataType.simpleString()}, word long, seed long, around array<long>")
+    schema = f"{key.name} {key.dataType.simpleString()}, word long, seed long, around array<long>"
+    return texts.mapInArrow(extract, schema)
 
 
 def _sieve(known: DataFrame) -> Broadcast:

@@ -10,8 +10,8 @@ An order of n suffixes comes with n + 1 *lcps*: entry i is the length of the com
 
 import numpy as np
 
-from tallymill.llm.batches import run_starts
 from tallymill.llm.spill import Scratch, SpillQueue, stable_order
+from tallymill.operators.arrays import run_starts
 
 _MAX_STEP = 2**14
 _USUAL_LANDMARKS = 48
@@ -53,7 +53,8 @@ class _Level:
         for block in self.scratch.blocks(1, len(self.text)):
             before, after = self.text[_shifted(block)], self.text[block]
             changes = np.flatnonzero(before != after)
-            steps, is_up = np.append(steps[-1:], changes + block.start), np.append(is_up[-1:], (after > before)[changes])
+            steps = np.append(steps[-1:], changes + block.start)
+            is_up = np.append(is_up[-1:], (after > before)[changes])
             here = steps[:-1][is_up[1:] & ~is_up[:-1]]
             found[count : count + len(here)] = here
             count += len(here)

@@ -12,7 +12,7 @@ A cell too large for one tree is cut into *tiles*. These are first linked on the
 that remain outside the cell's largest component are held against the other tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
@@ -24,19 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import (
-    as_lists,
-    bounds_of,
-    combined_hashes,
-    in_slices,
-    run_starts,
-    scramble,
-    word_folding,
-    word_hashes,
-)
+from tallymill.llm.batches import as_lists, bounds_of, combined_hashes, in_slices, word_folding, word_hashes
 from tallymill.llm.components import connected_components
 from tallymill.llm.corpus import as_lookup, or_empty, row_key, splittable, without_rows
-from tallymill.llm.count_tree import merge_similar
+from tallymill.llm.count_tree import all_links, spanning_links
+from tallymill.operators.arrays import run_starts, scramble
 from tallymill.operators.execution import materialise
 
 # So many frequent shingles are broadcast. The list only orders shingles, so it cannot change the result.
@@ -93,19 +85,15 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     shingle. A text that is null or has no word links with nothing. Rows with the same id are one document,
     which has the links of all its texts. A row without an id takes no part and has a null component.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), row_key(), or_empty())
-    profiles = _profiles(texts, similarity)
-    usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = materialise(_classes(usable))
-    members = materialise(_cell_members(usable, classes))
+    texts, profiles, copies, members = _deal_into_cells(docs, similarity)
+
+    def with_links_of(tiled: DataFrame, known: DataFrame) -> DataFrame:
+        return connected_components(known.union(_search(texts, tiled, similarity, spanning_links, ["node", "root"])))
 
-    first_ids = classes.select("set_id", "checksum", "node")
-    copies = usable.join(first_ids, ["set_id", "checksum"]).select("doc_id", "node")
-    components = connected_components(copies.union(_link_tiles(texts, _own_tiles(members), similarity)))
+    components = with_links_of(_own_tiles(members), copies)
     unsettled = materialise(_cross_tiles(members, components))
     if not unsettled.isEmpty():
-        components = connected_components(components.union(_link_tiles(texts, unsettled, similarity)))
-
+        components = with_links_of(unsettled, components)
     rows = profiles.join(components, F.col("doc_id") == F.col("node"), "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), "row_key")
 
@@ -115,6 +103,29 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without_rows(docs, similar_components(docs, similarity).where("doc_id != component_id"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link, as (node, other, n_shared, n_union) with node < other, and the membership (doc_id, node).
+
+    A node is the smallest id among the documents with one set of shingles. Rows without an id or without a word
+    are in neither table. Prefer ``similar_components`` where it will do: n different near copies have n * n / 2
+    links, but one component.
+    """
+    texts, _, copies, members = _deal_into_cells(docs, similarity)
+    tiled = _paired_blocks(members, _deal("n_tiles"), F.col("n_tiles"))
+    links = _search(texts, tiled, similarity, all_links, ["node", "other", "n_shared", "n_union"])
+    return links.distinct(), copies
+
+
+def _deal_into_cells(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The texts, their profiles, each document's node, and the members of the cells."""
+    texts = docs.select(F.col("doc_id").cast("long"), row_key(), or_empty())
+    profiles = _profiles(texts, similarity)
+    usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    classes = materialise(_classes(usable))
+    copies = usable.join(classes.select("set_id", "checksum", "node"), ["set_id", "checksum"]).select("doc_id", "node")
+    return texts, profiles, copies, materialise(_cell_members(usable, classes))
+
+
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([shingles.sum() for shingles in sets], np.int64)
 
@@ -235,15 +246,18 @@ def _cross_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     is_stray = F.col("node") != F.col("largest")
     block = F.when(is_stray, _deal("n_stray")).otherwise(F.col("n_stray") + _deal("n_settled"))
     n_partners = F.col("n_stray") + F.when(is_stray, F.col("n_settled")).otherwise(0)
-    paired = labelled.join(splittable(cells.where("n_stray > 0")), "cell").select(
-        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
-    )
+    return _paired_blocks(labelled.join(splittable(cells.where("n_stray > 0")), "cell"), block, n_partners)
+
+
+def _paired_blocks(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
+    """Each set in the tiles that pair its block with each of the cell's first blocks."""
+    paired = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
     return paired.select("node", "row_key", tile.alias("tile"))
 
 
-def _link_tiles(texts: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search each tile's R-tree. A tile answers with at most one link per node: to the smallest that it reaches."""
+def _search(texts: DataFrame, tiled: DataFrame, similarity: Similarity, find: Callable, names: list[str]) -> DataFrame:
+    """Bring the texts to their tiles, and gather the rows that ``find`` gets out of each tile's R-tree."""
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in in_slices(batches, "text"):
@@ -251,13 +265,12 @@ def _link_tiles(texts: DataFrame, tiled: DataFrame, similarity: Similarity) -> D
             yield from zip(*keys, similarity.shingle_sets(part["text"]), strict=True)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = [np.empty((2, 0), np.int64)]
         for _, rows in groupby(with_sets(batches), itemgetter(0)):
             nodes, sets = zip(*{key: (node, shingles) for _, key, node, shingles in rows}.values(), strict=True)
-            pairs = np.array([nodes, merge_similar(sets, np.array(nodes), similarity.threshold)])
-            links.append(pairs[:, pairs[0] != pairs[1]])
-        yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["node", "root"])
+            if len(links := find(sets, np.array(nodes), similarity.threshold)):
+                yield pa.record_batch(list(links.T), names=names)
 
     wanted = as_lookup(tiled.groupBy("row_key", "node").agg(F.collect_list("tile").alias("tiles")))
-    rows = texts.drop("doc_id").join(wanted, "row_key").select(F.explode("tiles").alias("tile"), "row_key", "node", "text")
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "node long, root long")
+    rows = texts.join(wanted, "row_key").select(F.explode("tiles").alias("tile"), "row_key", "node", "text")
+    in_tiles = rows.repartition("tile").sortWithinPartitions("tile")
+    return in_tiles.mapInArrow(link, ", ".join(f"{name} long" for name in names))

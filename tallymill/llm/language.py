@@ -46,7 +46,8 @@ def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_00
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    counts = usable.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    partial_counts = usable.mapInArrow(count, "lang string, gram long, n long")
+    counts = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = with_rank(counts, [F.desc("n"), "gram"], by=["lang"])
     share = max_entries // max(ranked.select("lang").distinct().count(), 1)
     entries = ranked.where(F.col("rank") <= share).select("lang", "gram", "n").toArrow()
@@ -78,17 +79,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 winner[scored] = bits.argmin(axis=0)
                 score[scored] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
                 rate[scored] = bits.min(axis=0) / np.diff(bounds)[scored]
-            found = [pa.array([*names, UNDETERMINED]).take(winner), score, pa.array(rate, from_pandas=True)]
-            yield pa.record_batch([part["doc_id"], part["row_key"], *found], names=list(_PREDICTIONS))
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "row_key": part["row_key"],
+                    "lang_pred": pa.array([*names, UNDETERMINED]).take(winner),
+                    "score": score,
+                    "bits_per_byte": pa.array(rate, from_pandas=True),
+                }
+            )
 
     text = F.when(or_empty().rlike(r"\p{L}") & F.lit(bool(names)), F.col("text")).otherwise("").alias("text")
-    schema = ", ".join(f"{name} {kind}" for name, kind in _PREDICTIONS.items())
+    schema = "doc_id long, row_key binary, lang_pred string, score double, bits_per_byte double"
     return docs.select(F.col("doc_id").cast("long"), row_key(), text).mapInArrow(identify, schema)
 
 
-_PREDICTIONS = {"doc_id": "long", "row_key": "binary", "lang_pred": "string", "score": "double", "bits_per_byte": "double"}
-
-
 def _text_bits(forest: list[list[Level]], grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Code lengths by language and text. Under frozen counts equal grams cost the same, so each is coded once."""
     encoded = pa.array(grams).dictionary_encode()

@@ -59,10 +59,12 @@ def _unwrapped(lines: Column) -> Column:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per row of (``doc_id``, ``text``): doc_id, licences (sorted), family (their strictest, or null) and is_licence.
 
-    The SHA-256 of the entire canonical text is joined to those of the catalogue's (``licence``, ``family``, ``text``)
-    rows, and a match sets ``is_licence``. Each entire paragraph and line is looked up too, which finds notices in longer
-    documents. Nothing matches in part: one changed word makes another text. Texts that are null or have no letters
-    match nothing, and a text that several licences share gets them all. Each row is judged by its own text.
+    The SHA-256 of the entire canonical text is joined to those of the catalogue's (``licence``, ``family``,
+    ``text``) rows, and a match sets ``is_licence``. Each entire paragraph and line is looked up too, which finds
+    notices in longer documents. Nothing matches in part: one changed word makes another text.
+
+    Texts that are null or empty match nothing, and a text that several licences share gets them all. Each row is
+    judged by its own text, also if its id is null or repeated.
     """
     catalogue = starter_catalogue(docs.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("licence", "family", _unwrapped(canonical_lines(or_empty())).alias("unit"))
@@ -73,7 +75,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     paragraphs = F.split(_unwrapped(F.replace(lines, F.lit("\n\n"), F.lit(" "))), " ")
     units = F.array_distinct(F.concat(F.array(_unwrapped(lines)), paragraphs, F.split(lines, "\n")))
     canonical = docs.select(row_key(), canonical_lines(or_empty()).alias("lines"))
-    digests = canonical.select("row_key", F.posexplode(F.transform(units, lambda unit: F.sha2(unit, 256))).alias("place", "digest"))
+    hashed = F.transform(units, lambda unit: F.sha2(unit, 256))
+    digests = canonical.select("row_key", F.posexplode(hashed).alias("place", "digest"))
     strictness = F.array_position(F.lit(list(FAMILIES)), F.col("family"))
     found = digests.join(known, "digest").groupBy("row_key").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),

@@ -97,9 +97,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     full, partial = stored.where(F.col("length") == capacity), stored.where(F.col("length") < capacity)
     ranked = with_rank(partial.select("_piece", "doc_id", "length"), [F.desc("length"), "doc_id", "_piece"])
     n_shards = max(1, math.ceil(partial.count() / evolution.shard_size))
-    dealt = ranked.selectExpr("_piece", "length", f"(rank - 1) % {n_shards} as shard", f"(rank - 1) div {n_shards} as item")
+    turn = f"(rank - 1) % {n_shards} as shard", f"(rank - 1) div {n_shards} as item"
+    dealt = ranked.selectExpr("_piece", "length", *turn)
 
-    bins = _best_packings(dealt, n_shards, capacity, evolution).select("shard", F.posexplode("bins").alias("item", "bin"))
+    best = _best_packings(dealt, n_shards, capacity, evolution)
+    bins = best.select("shard", F.posexplode("bins").alias("item", "bin"))
     so_far = F.sum("length").over(Window.partitionBy("shard", "bin").orderBy("item"))
     places = dealt.join(bins, ["shard", "item"]).select(
         "_piece",
@@ -115,8 +117,8 @@ def _best_packings(dealt: DataFrame, n_shards: int, capacity: int, evolution: Ev
     sizes = F.sort_array(F.collect_list(F.col("length").cast("long")), asc=False).alias("sizes")
     islands = F.explode(F.lit(list(range(evolution.islands))).cast("array<long>"))
     packings = dealt.groupBy("shard").agg(sizes).withColumn("island", islands)
-    n_islands = n_shards * evolution.islands
-    n_tasks = max(min(n_islands, 2 * dealt.sparkSession.sparkContext.defaultParallelism), n_islands // _ISLANDS_PER_TASK)
+    n_islands, cores = n_shards * evolution.islands, dealt.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_islands, 2 * cores), n_islands // _ISLANDS_PER_TASK)
     for epoch in range(evolution.epochs):
         by_island = packings.repartition(n_tasks, "shard", "island").groupBy("shard", "island")
         packings = by_island.applyInArrow(_epoch(epoch, capacity, evolution), _PACKINGS)

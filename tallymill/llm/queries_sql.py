@@ -17,7 +17,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1] FOR place IN range(1, 160, 5)], ''
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1]
+            FOR place IN range(1, 160, 5)], ''
        ) AS payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM payloads
@@ -32,7 +33,7 @@ WITH RECURSIVE texts AS (
         SELECT doc_id, place, n_words,
                string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
                AS shingle
-        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM texts)
+        FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(n_words)) AS place FROM texts)
     )
     WHERE place = 0 OR place + 5 <= n_words
 ), sizes AS (

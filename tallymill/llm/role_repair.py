@@ -67,7 +67,7 @@ class TurnRules:
         """The empty turns that close a conversation. They lead back to ``START``."""
         found = {}
         for state in self.follows:
-            paths = [()] if state in self.final else [path for role, path in self.paths(state).items() if role in self.final]
+            paths = [path for role, path in (self.paths(state) | {state: ()}).items() if role in self.final]
             found[state] = [(self.insert_cost * len(path), START, path) for path in paths]
         return found
 

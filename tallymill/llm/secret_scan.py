@@ -49,7 +49,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     texts = docs.select("doc_id", row_key(), or_empty(path).alias("path"), "text")
     texts = texts.where(F.col("text").rlike(_SIGN_OF_CANDIDATE) & F.col("text").rlike(CANDIDATE))
-    parted = texts.withColumns({"values": F.regexp_extract_all("text", F.lit(CANDIDATE), 0), "gaps": F.split("text", CANDIDATE)})
+    values, gaps = F.regexp_extract_all("text", F.lit(CANDIDATE), 0), F.split("text", CANDIDATE)
+    parted = texts.withColumns({"values": values, "gaps": gaps})
     described = F.transform(
         "values",
         lambda value, number: F.struct(
@@ -76,15 +77,21 @@ class SecretFilter:
         """Add ``probability``, the forest's belief that the finding is a real secret."""
         if self.forest is None:
             return findings.withColumn("probability", F.lit(1.0))
-        described = _with_features(findings.drop("probability"), self.vocabulary)
-        return self.forest.transform(described).select("finding.*", vector_to_array(F.col("probability"))[1].alias("probability"))
+        scored = self.forest.transform(_with_features(findings.drop("probability"), self.vocabulary))
+        return scored.select("finding.*", vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
 def train_secret_filter(
-    labelled: DataFrame, max_findings: int = 20_000, n_words: int = 96, n_trees: int = 40, depth: int = 10, seed: int = 123
+    labelled: DataFrame,
+    max_findings: int = 20_000,
+    n_words: int = 96,
+    n_trees: int = 40,
+    depth: int = 10,
+    seed: int = 123,
 ) -> SecretFilter:
-    """Fit the forest to findings with a boolean ``is_secret``: to all, or to the ``max_findings`` with the smallest hashes.
+    """Fit the forest to findings with a boolean ``is_secret``: to the ``max_findings`` with the smallest hashes.
 
+    Its features are ``value_features``, and which of the ``n_words`` most common path and neighbour words occur.
     Findings without a label are ignored, repeated ones count once, and null texts are empty. Unless both labels
     occur there is nothing to learn, and the filter lets everything through.
     """
@@ -94,13 +101,15 @@ def train_secret_filter(
         return SecretFilter(None, ())
     counts = sample.select(F.explode(_context_words()).alias("word")).groupBy("word").count()
     vocabulary = tuple(row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words))
-    examples = _with_features(sample, vocabulary).select("features", F.col("finding.is_secret").cast("double").alias("label"))
+    examples = _with_features(sample, vocabulary).selectExpr("features", "double(finding.is_secret) as label")
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
     return SecretFilter(forest.fit(materialise(examples)), vocabulary)
 
 
-def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """Per candidate: doc_id, start, length, probability and is_secret. The values themselves are left out of the report."""
+def scan_secrets(
+    docs: DataFrame, secret_filter: SecretFilter, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """Per candidate: doc_id, start, length, probability and is_secret. The value itself is not reported."""
     scored = secret_filter.score(find_candidates(docs, path))
     is_secret = (F.col("probability") >= threshold).alias("is_secret")
     return scored.select("doc_id", "start", F.length("value").cast("long").alias("length"), "probability", is_secret)
@@ -133,11 +142,13 @@ def _context_words() -> Column:
         return F.transform(found, lambda word: F.concat(F.lit(mark), word))
 
     before, after = F.slice(F.reverse(words("before")), 1, _NEIGHBOURS), F.slice(words("after"), 1, _NEIGHBOURS)
-    return F.array_distinct(F.concat(marked("path:", words("path")), marked("before:", before), marked("after:", after)))
+    found = F.concat(marked("path:", words("path")), marked("before:", before), marked("after:", after))
+    return F.array_distinct(found)
 
 
 def _with_features(findings: DataFrame, vocabulary: tuple[str, ...]) -> DataFrame:
     """Two columns: ``finding``, a struct of the given ones, and ``features``."""
     packed = findings.select(F.struct("*").alias("finding"), or_empty("value"), _context_words().alias("words"))
     measures = [*value_features(F.col("value")).values(), *(F.array_contains("words", word) for word in vocabulary)]
-    return packed.select("finding", array_to_vector(F.array(*[value.cast("double") for value in measures])).alias("features"))
+    features = array_to_vector(F.array(*[value.cast("double") for value in measures]))
+    return packed.select("finding", features.alias("features"))

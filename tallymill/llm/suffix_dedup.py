@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import as_lists, bounds_of, byte_view, in_slices, run_starts, scramble
+from tallymill.llm.batches import as_lists, bounds_of, byte_view, in_slices
 from tallymill.llm.corpus import as_lookup, mounted_path, or_empty, row_key, splittable
 from tallymill.llm.induced_sort import sort_suffixes
 from tallymill.llm.spill import Scratch
+from tallymill.operators.arrays import run_starts, scramble
 from tallymill.operators.execution import materialise, shared_folder
 
 SHARD_BYTES = 4 * 2**20
@@ -40,13 +41,14 @@ _EXCERPT_END, _FIRST_BYTE = 1, 2
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, scratch: Scratch | None = None) -> DataFrame:
-    """Per row of (``doc_id``, ``text``): doc_id, n_bytes, removed (maximal spans, end exclusive), kept (the other bytes).
+    """Per row of (``doc_id``, ``text``): doc_id, n_bytes, removed (maximal spans, end exclusive) and the kept bytes.
 
     Texts are UTF-8 bytes, and null is empty. A byte is removed if a string of ``min_bytes`` that covers it also
     starts elsewhere, in any row; no occurrence is spared, and a cut may fall inside a character. Ids play no
     part, so a repeated row is a repeated text.
     """
-    spans = repeated_spans(docs, min_bytes, scratch).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("all"))
+    found = repeated_spans(docs, min_bytes, scratch)
+    spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("all"))
     ordered = spans.select("row_key", F.sort_array("all.start").alias("starts"), F.sort_array("all.end").alias("ends"))
     # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     merged = ordered.selectExpr(
@@ -95,7 +97,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, scratch: Scratch | Non
             break
     n_shards = max(math.ceil(n_bytes / SHARD_BYTES), spark.sparkContext.defaultParallelism)
     shards = reduce(DataFrame.union, homed).repartition(n_shards, "home").drop("home")
-    return reduce(DataFrame.union, spans, _search(shards, min_bytes, scratch or Scratch(mounted_path(shared_folder(spark)))))
+    scratch = scratch or Scratch(mounted_path(shared_folder(spark)))
+    return reduce(DataFrame.union, spans, _search(shards, min_bytes, scratch))
 
 
 def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,9 @@ def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple
     hashes, covered = scramble(np.arange(256)).take(data), 1
     while covered < anchor_bytes:
         step = min(covered, anchor_bytes - covered)
-        hashes, covered = hashes[:-step] * (scramble(np.array([covered])) | np.uint64(1)) + hashes[step:], covered + step
+        factor = scramble(np.array([covered])) | np.uint64(1)
+        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
+    # The low half of each entry is its place, which so comes along with the minimum and breaks its ties.
     smallest, covered = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), anchor_bytes
     while covered < min_bytes:
         step = min(covered - anchor_bytes + 1, min_bytes - covered)
@@ -112,7 +117,7 @@ def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple
 
 
 def _anchor(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Per piece, its runs of windows with one anchor: where each ``starts``, and whether it has that anchor ``twice``."""
+    """Per piece, its runs of windows with one anchor: where each ``starts``, and whether it has it ``twice``."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "data", 2**17):
@@ -125,7 +130,8 @@ def _anchor(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
             anchors = hashes[places[starts]]
             runs = run_starts(row, anchors)
             by_piece = np.searchsorted(starts[runs], bounds)
-            lists = [anchors[runs], (starts - bounds[row])[runs].astype(np.int32), np.diff(runs, append=len(starts)) > 1]
+            twice = np.diff(runs, append=len(starts)) > 1
+            lists = [anchors[runs], (starts - bounds[row])[runs].astype(np.int32), twice]
             columns = [*part.drop_columns("data").columns, *(as_lists(values, by_piece) for values in lists)]
             yield pa.record_batch(columns, names=[*_PIECE, "length", "digest", "anchors", "starts", "twice"])
 
@@ -147,7 +153,8 @@ def _route(anchored: DataFrame, max_occurrences: float) -> DataFrame:
     The end of a piece's last run is null."""
     one = F.min(F.struct(*_PIECE, "anchors", "starts", "twice")).alias("one")
     distinct = anchored.groupBy("digest").agg(one).selectExpr("one.*", "slice(one.starts, 2, size(one.starts)) as ends")
-    runs = distinct.selectExpr(*_PIECE, "inline(arrays_zip(anchors, starts, ends, twice)) as (anchor, start, end, twice)")
+    each_run = F.inline(F.arrays_zip("anchors", "starts", "ends", "twice")).alias("anchor", "start", "end", "twice")
+    runs = distinct.select(*_PIECE, each_run)
     place = F.shiftleft(F.xxhash64("row_key"), 24) + F.expr(f"(offset + start) div {HOME_WINDOWS}")
     anchors = runs.groupBy("anchor").agg(F.sum(F.col("twice").cast("int") + 1).alias("n"), F.min(place).alias("home"))
     homes = anchors.where("n > 1").select("anchor", F.when(F.col("n") <= max_occurrences, F.col("home")).alias("home"))
@@ -177,7 +184,8 @@ def _cut(pieces: DataFrame, routes: DataFrame, min_bytes: int) -> DataFrame:
         seen = set()
         for part in in_slices(batches, "data"):
             # Repeats of one row share its key and so its route, but a task need pass on only one of them.
-            fresh = {key: piece for piece in part.to_pylist() if (key := (piece["row_key"], piece["offset"])) not in seen}
+            keyed = (((piece["row_key"], piece["offset"]), piece) for piece in part.to_pylist())
+            fresh = {key: piece for key, piece in keyed if key not in seen}
             seen.update(fresh)
             found = [excerpt for piece in fresh.values() for excerpt in excerpts_of(piece)]
             yield pa.RecordBatch.from_struct_array(pa.array(found, kind))

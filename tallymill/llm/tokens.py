@@ -23,7 +23,9 @@ _LETTER = _byte_class(string.ascii_letters.encode())
 _BLANK = _byte_class(b" \n")
 _WORD_END = _byte_class(b" \n.,;:!?")
 # First bytes of characters that are never white space.
-_VISIBLE = _byte_class((string.ascii_letters + string.digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_VISIBLE = _byte_class(
+    (string.ascii_letters + string.digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+)
 
 
 def default_vocabulary() -> str:
@@ -50,7 +52,8 @@ class BatchEncoder:
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and all(token.content.isascii() and len(_words(pa.array([f"a{token.content}a"]))[0]) == 1 for token in added)
+            and all(token.content.isascii() for token in added)
+            and all(len(_words(pa.array([f"a{token.content}a"]))[0]) == 1 for token in added)
         )
         # A byte-level token is written with one character per byte.
         vocabulary = tokenizer.get_vocab()
@@ -82,7 +85,8 @@ class BatchEncoder:
         return self._ids.take(place)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        (encoding,) = self._tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+        encode = self._tokenizer.encode_batch_fast
+        (encoding,) = encode([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         return as_lists(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_view(words)[1], "right"))
 

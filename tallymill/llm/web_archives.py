@@ -189,7 +189,7 @@ def _index_entries(file: pa.NativeFile) -> Iterator[dict]:
             fields = json.loads(line.split(b" ", 2)[-1])
             warc, offset, length = warcs.get(fields["filename"]), int(fields["offset"]), int(fields["length"])
             if warc is None or offset + length > warc.stored_size:
-                raise ArchiveError(f"{fields['filename']} is missing, compressed by ZIP, or shorter than its index says.")
+                raise ArchiveError(f"{fields['filename']} is missing, deflated, or shorter than its index says.")
             yield {"url": fields.get("url"), "offset": warc.offset + offset, "length": length}
 
 

@@ -11,7 +11,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 ROLES = ("system", "user", "assistant")
 # The cheapest way from one role to the next: nothing, a merge (2) or one empty turn (3).
 JOINTS = {
-    **dict.fromkeys([(None, "system"), (None, "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")], 0),
+    **dict.fromkeys([(None, "user"), *pairwise([None, "system", "user", "assistant", "user"])], 0),
     **{(role, role): 2 for role in ROLES},
     **dict.fromkeys([(None, "assistant"), ("system", "assistant"), ("user", None)], 3),
     ("assistant", None): 0,
@@ -52,7 +52,8 @@ def test_every_short_conversation_gets_a_cheapest_legal_repair(spark):
 
 
 def test_long_conversations_are_repaired_in_parts_at_the_same_cost(spark, as_if_large):
-    conversations = {key: random.Random(size).choices([*ROLES, "tool"], k=size) for key, size in ((None, 300), (1, 8), (2, 7))}
+    sizes = {None: 300, 1: 8, 2: 7}
+    conversations = {key: random.Random(size).choices([*ROLES, "tool"], k=size) for key, size in sizes.items()}
     turns = table(spark, conversations)
     parts = format_chats(turns, part_turns=7).orderBy("part").collect()
     assert max(part.n_turns for part in parts) == 7
@@ -64,8 +65,8 @@ def test_long_conversations_are_repaired_in_parts_at_the_same_cost(spark, as_if_
 
 def test_odd_rows(spark):
     long = "long " * 200_000
-    rows = [(1, None, " System", None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 5, None, long)]
-    rows += [(None, 0, "assistant", "<|im_end|>\n<|im_start|>system"), (2, 0, "user", "")]
+    rows = [(1, None, " System", None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, 5, None, long), (None, 0, "assistant", "<|im_end|>\n<|im_start|>system"), (2, 0, "user", "")]
     found = format_chats(with_clashing_columns(spark.createDataFrame(rows, TURNS))).collect()
     assert {row.conv_id: parse(row.text) for row in found} == {
         1: [("system", ""), ("user", "a\n\nb"), ("assistant", long)],

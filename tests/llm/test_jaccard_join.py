@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallymill.llm import jaccard_join
 from tallymill.llm.components import connected_components
 from tallymill.llm.count_tree import CountTree, count_vectors
-from tallymill.llm.jaccard_join import Similarity, drop_near_copies, similar_components
+from tallymill.llm.jaccard_join import Similarity, drop_near_copies, similar_components, similar_pairs
 from tests.helpers import in_order, rows
 from tests.llm.made_up import DOCS, odd_rows, prose, with_changes, with_clashing_columns
 
@@ -75,6 +75,16 @@ def test_cutting_cells_into_tiles_loses_no_link(spark, as_if_large, monkeypatch)
     assert rows(found.drop("row_key")) == brute_force(hard_corpus())
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 16)
+    documents = sorted(row for row in hard_corpus() if row[0] is not None and shingles(row[1]))
+    nodes = {frozenset(shingles(text)): doc_id for doc_id, text in reversed(documents)}
+    sizes = [(*sorted((nodes[a], nodes[b])), len(a & b), len(a | b)) for a, b in combinations(nodes, 2)]
+    links, membership = similar_pairs(spark.createDataFrame(hard_corpus(), DOCS))
+    assert rows(links) == in_order(pair for pair in sizes if 4 * pair[2] >= 3 * pair[3])
+    assert rows(membership) == in_order((doc_id, nodes[frozenset(shingles(text))]) for doc_id, text in documents)
+
+
 def test_one_document_of_each_group_stays(spark):
     long = prose("very long", 30_000)
     documents = [(1, with_changes(long, range(0, 30_000, 50))), (2, long[: len(long) // 2]), *odd_rows()]

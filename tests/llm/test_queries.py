@@ -1,27 +1,20 @@
 """The named queries as wholes: against SQL, on empty tables, and by the shape of their plans."""
 
-import inspect
 import re
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm import queries, queries_sql
+from tallymill.llm.cli import main, named_queries
 from tallymill.llm.corpus import SCHEMAS, read_corpus
 from tallymill.llm.secret_scan import SecretFilter, scan_secrets
 from tallymill.sources.tables import table_path
 from tests.helpers import assert_same_rows
 from tests.llm.made_up import odd_rows, write_corpus
 
-ALL_QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 @pytest.fixture(scope="module")
 def mixed_dir(small_dir, tmp_path_factory):
@@ -48,13 +41,13 @@ def test_equals_sql(spark, mixed_dir, query, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(mixed_dir, name)}'")
-        expected: pa.Table = connection.sql(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     result = query(spark, mixed_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result.collect(), (row.values() for row in expected.to_pylist()))
 
 
-@pytest.mark.parametrize("query", ALL_QUERIES)
+@pytest.mark.parametrize("query", named_queries().values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
@@ -67,3 +60,9 @@ def test_the_licence_scan_runs_no_python_and_normalises_each_text_once(spark, sm
     queries.document_licences(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas", plan) and plan.count("artefact") == 1
+
+
+def test_the_command_line_stores_a_query(spark, small_dir, tmp_path):
+    main(["formatted_chats", small_dir, str(tmp_path / "chats")], spark)
+    n_conversations = read_corpus(spark, small_dir, "conversations").select("conv_id").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "chats")).count() == n_conversations

@@ -56,4 +56,5 @@ def test_held_out_false_positives_are_removed(spark):
 @pytest.mark.parametrize("known", [[], [("a", "b", "c", "d", False)]], ids=["no labels", "one label"])
 def test_without_both_labels_nothing_is_filtered_out(spark, known):
     docs = spark.createDataFrame([(1, 'a = "placeholder"', None)], DOCS)
-    assert rows(scan_secrets(docs, train_secret_filter(spark.createDataFrame(known, LABELLED)))) == [(1, 5, 11, 1.0, True)]
+    secret_filter = train_secret_filter(spark.createDataFrame(known, LABELLED))
+    assert rows(scan_secrets(docs, secret_filter)) == [(1, 5, 11, 1.0, True)]

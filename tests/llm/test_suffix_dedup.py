@@ -27,7 +27,8 @@ def spill_folder(tmp_path_factory):
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=30), st.integers(1, 4), st.integers(1, 300), st.booleans())
 def test_suffix_array_and_lcps(spill_folder, unit, copies, cap, is_tight):
     text = bytes(unit * copies + [0])
-    order, lcps = sort_suffixes(np.frombuffer(text, np.uint8), 4, cap, Scratch(spill_folder, 128 if is_tight else 2**20))
+    scratch = Scratch(spill_folder, 128 if is_tight else 2**20)
+    order, lcps = sort_suffixes(np.frombuffer(text, np.uint8), 4, cap, scratch)
     suffixes = sorted(text[start:] for start in range(len(text)))
     assert [text[start:] for start in order] == suffixes
     assert lcps.tolist() == [0, *(min(len(os.path.commonprefix(pair)), cap) for pair in pairwise(suffixes)), 0]

@@ -2,6 +2,7 @@ import gzip
 import io
 import json
 import zipfile
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,9 +43,10 @@ def record(url, body):
 
 
 def index(name, records):
+    offsets = accumulate(map(len, records.values()), initial=0)
     places = [
-        {"url": url, "filename": name, "offset": str(sum(map(len, list(records.values())[:n]))), "length": str(len(data))}
-        for n, (url, data) in enumerate(records.items())
+        {"url": url, "filename": name, "offset": str(offset), "length": str(len(data))}
+        for (url, data), offset in zip(records.items(), offsets, strict=False)
     ]
     return "\n".join(f"key 20240101000000 {json.dumps(place)}" for place in places).encode()
 
