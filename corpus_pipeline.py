@@ -5,15 +5,18 @@ before it kept. Every stage but the last returns documents with their columns un
 repeated rows are treated as the stage's operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.llm.corpus import read_corpus
+from tallymill.llm.corpus import TEXT_SETTINGS, read_corpus
 from tallymill.llm.decontamination import drop_contaminated
 from tallymill.llm.exact_dedup import drop_exact_copies
 from tallymill.llm.jaccard_join import drop_near_copies
 from tallymill.llm.language import keep_identified, train_languages
 from tallymill.llm.packing import pack_documents
 from tallymill.operators.execution import fresh_folder
+from tallymill.session import build_session
 from tallymill.sources.outputs import JobOutput
 from tallymill.sources.tables import table_path
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = results.table(name, lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for each stage's table; give it again to resume after a stop")
+    arguments = parser.parse_args()
+    run(build_session("tallymill corpus pipeline", TEXT_SETTINGS), arguments.corpus, arguments.output)
