@@ -1,7 +1,9 @@
 """Keeping intermediate results safe from executor loss, and keeping a cluster busy."""
 
+import atexit
 import functools
 import math
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,7 +27,7 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -33,10 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallymill-"))
+            context.setCheckpointDir(configured or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tallymill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
