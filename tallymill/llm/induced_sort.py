@@ -3,13 +3,15 @@
 A suffix *falls* if it is larger than the one after it, and otherwise *rises*. A *valley* is a rising suffix after
 a falling one. From the sorted valleys, a scan upwards induces the order of all falling suffixes, and a scan
 downwards from those the order of the rest. The valleys themselves are sorted by naming the stretches between
-them and recursing on the string of names.
+them and recursing on the string of names. A run of one symbol is induced all at once, so repetitive text takes no
+more steps than any other.
 
 An order of n suffixes comes with n + 1 *lcps*: entry i is the length of the common prefix of suffixes i - 1 and i.
 """
 
 import numpy as np
 
+from tallymill.llm.batches import spread
 from tallymill.llm.spill import Scratch, SpillQueue, stable_order
 from tallymill.operators.arrays import run_starts
 
@@ -27,24 +29,55 @@ def sort_suffixes(text: np.ndarray, n_symbols: int, cap: int, scratch: Scratch)
     valleys = level.valleys()
     ranked = level.rank_stretches(valleys)
     names, n_names = level.name_stretches(valleys, ranked)
-    if n_names < len(valleys):
-        ranked, shared_names = sort_suffixes(names, n_names, cap, scratch)
-    else:
+    if n_names == len(valleys):
         shared_names = scratch.zeros(len(valleys) + 1, level.lcp)
+    elif len(names) <= scratch.block // 2:
+        ranked, shared_names = _sort_small(names, cap)
+    else:
+        ranked, shared_names = sort_suffixes(names, n_names, cap, scratch)
     return level.induce(*level.sorted_valleys(valleys, ranked, shared_names))
 
 
+def _sort_small(names: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The end of the recursion: rank prefixes of 1, 2, 4 and more names in memory, until all differ."""
+    size, ranks = len(names), [names]
+    while ranks[-1].max() < size - 1:
+        pairs = ranks[-1].astype(np.int64) * size + np.roll(ranks[-1], -(1 << len(ranks) - 1))
+        ranks.append(np.unique(pairs, return_inverse=True)[1].astype(names.dtype))
+    order, lcps = stable_order(ranks.pop()), np.zeros(size + 1, np.int64)
+    for power, rank in reversed(list(enumerate(ranks))):
+        lcps[1:-1] += (rank[order[:-1] + lcps[1:-1]] == rank[order[1:] + lcps[1:-1]]) * (1 << power)
+    return order, np.minimum(lcps, cap)
+
+
 class _Level:
     """The steps on one text of the recursion."""
 
     def __init__(self, text: np.ndarray, n_symbols: int, cap: int, scratch: Scratch):
         self.text, self.n_symbols, self.cap, self.scratch = text, n_symbols, cap, scratch
-        self.index = np.int32 if max(len(text), n_symbols, cap) < 2**30 else np.int64
+        self.index = np.int32 if max(len(text) + n_symbols, cap) < 2**30 else np.int64
         self.lcp = np.min_scalar_type(cap + 1)
-        # A key is twice the first symbol, plus one for a seed. ``next_key`` is that of the suffix to be induced,
-        # and ``lcp`` the common prefix with the previous suffix of the same key.
+        # ``next_key`` is the key of the suffix to be induced, and ``lcp`` the common prefix with the previous suffix
+        # of the same key.
         self.record = np.dtype([(name, self.index) for name in ("key", "next_key", "position", "lcp")])
         self.never = np.iinfo(self.index).max
+        self._measure_runs()
+
+    def _measure_runs(self) -> None:
+        """Give each symbol a *slot* for each number of times that a suffix can start with it.
+
+        A key is twice the slot. Seeds come after all slots of their symbol, and so have odd keys.
+        """
+        self.run_so_far = self.scratch.zeros(len(self.text), self.index)
+        self.first_slot = self.scratch.zeros(self.n_symbols + 1, self.index)
+        self.run_so_far[0] = self.first_slot[1:][self.text[0]] = 1
+        for block in self.scratch.blocks(1, len(self.text)):
+            places = np.arange(block.start, block.stop, dtype=self.index)
+            starts = np.maximum.accumulate(places * (self.text[block] != self.text[_shifted(block)]))
+            self.run_so_far[block] = places + 1 - np.maximum(starts, block.start - self.run_so_far[block.start - 1])
+            np.maximum.at(self.first_slot[1:], self.text[block], self.run_so_far[block])
+        np.cumsum(self.first_slot, out=self.first_slot)
+        self.n_slots = int(self.first_slot[-1])
 
     def valleys(self) -> np.ndarray:
         """Their positions: where the text steps down and its next step is up. The final 0 is one."""
@@ -122,24 +155,20 @@ class _Level:
         """
         order, count = self.scratch.zeros(len(self.text), self.index), 0
         lcps = None if seed_lcps is None else self.scratch.zeros(len(self.text) + 1, self.lcp)
-        history = None if seed_lcps is None else _History(self)
+        history = None if seed_lcps is None else _History(self, downwards)
         with self.scratch.file() as file:
             queue = SpillQueue(self.record, self._landmarks(downwards), file, self.scratch.block)
             for block in self.scratch.blocks(0, len(seeds)):
-                records = self._records(seeds[block], self._keys(seeds[block], downwards) + 1, downwards)
+                records = self._records(seeds[block], self.keys(seeds[block], downwards, as_seeds=True), downwards)
                 records["lcp"] = 0 if seed_lcps is None else seed_lcps[block]
                 queue.push(records.take(stable_order(records["key"])))
             while len(front := queue.front()[:_MAX_STEP]):
-                # As many as can be taken before any suffix that they induce is due.
-                taken = queue.take(front["key"].searchsorted(front["next_key"].min(), "right"))
-                sources = np.flatnonzero(taken["next_key"] != self.never)
-                sources = sources[stable_order(taken["next_key"][sources])]
-                induced = self._records(taken["position"][sources] - 1, taken["next_key"][sources], downwards)
+                taken, sources, induced = self._step(queue, front, downwards)
                 kept = slice(None) if downwards else taken["key"] & 1 == 0
                 positions = taken["position"][kept]
                 order[count : count + len(positions)] = positions
                 if history:
-                    taken_lcps, induced["lcp"] = history.advance(taken, sources, induced["key"] >> 1)
+                    taken_lcps, induced["lcp"] = history.advance(taken, sources, induced)
                     lcps[count : count + len(positions)] = taken_lcps[kept]
                 count += len(positions)
                 queue.push(induced)
@@ -148,21 +177,37 @@ class _Level:
         lcps[0] = 0
         return order[:count][::-1], lcps[: count + 1][::-1]
 
-    def _keys(self, positions: np.ndarray, downwards: bool) -> np.ndarray:
-        symbols = self.text.take(positions).astype(self.index, copy=False)
-        return 2 * (self.n_symbols - 1 - symbols if downwards else symbols)
+    def _step(self, queue: SpillQueue, front: np.ndarray, downwards: bool) -> tuple[np.ndarray, ...]:
+        """Take as many suffixes as come before any that they induce. Returns them, and in the order of their keys,
+        the number of each induced suffix's source and its record."""
+        due = front[: front["key"].searchsorted(front["next_key"].min(), "right")]
+        n_induced = self.run_so_far.take(due["position"] - 1) * (due["next_key"] != self.never)
+        taken = queue.take(min(n_induced.cumsum().searchsorted(self.scratch.block) + 1, len(due)))
+        sources, depth = spread(n_induced[: len(taken)])
+        keys = taken["next_key"][sources] + 2 * depth
+        order = stable_order(keys)
+        positions = taken["position"][sources] - 1 - depth
+        return taken, sources[order], self._records(positions[order], keys[order], downwards)
+
+    def keys(self, positions: np.ndarray, downwards: bool, as_seeds: bool = False) -> np.ndarray:
+        """The keys of seeds, or else those that the suffixes have if they start at the end of a run."""
+        symbols = self.text.take(positions).astype(np.intp)
+        if downwards:
+            return 2 * (self.n_slots - self.first_slot.take(symbols + (not as_seeds))) - as_seeds
+        return 2 * self.first_slot.take(symbols + as_seeds) - as_seeds
 
     def _records(self, positions: np.ndarray, keys: np.ndarray, downwards: bool) -> np.ndarray:
-        records, before = np.empty(len(positions), self.record), self._keys(positions - 1, downwards)
+        records, before = np.empty(len(positions), self.record), self.keys(positions - 1, downwards)
         records["key"], records["position"] = keys, positions
-        records["next_key"] = np.maximum(before, (before < keys) * self.index(self.never))
+        records["next_key"] = np.maximum(before, (before <= keys) * self.index(self.never))
         return records
 
     def _landmarks(self, downwards: bool) -> np.ndarray:
         size = len(self.text)
         count = max(size // self.scratch.block, min(size // _MAX_STEP * 4, _USUAL_LANDMARKS))
-        keys = self._keys(np.random.default_rng(0).integers(size, size=count), downwards)
-        return np.append(keys, keys + 1)
+        sample = np.random.default_rng(0).integers(size, size=count)
+        within_runs = self.keys(sample, downwards) + 2 * (self.run_so_far[sample] - 1)
+        return np.append(within_runs, self.keys(sample, downwards, as_seeds=True))
 
     def _like(self, valleys: np.ndarray) -> np.ndarray:
         return self.scratch.zeros(len(valleys), self.index)
@@ -171,40 +216,44 @@ class _Level:
 class _History:
     """What a scan must remember to induce lcps.
 
-    Two suffixes that are pushed in turn under one symbol share that symbol, and then as much as their sources
-    do, which is the least lcp that the scan passed between those. Of the past, only lcps that are smaller than
-    all later ones can be such a minimum, so there are never more of them than the cap.
+    Two suffixes that are pushed in turn under one key share its run of one symbol, and then as much as their
+    sources do, which is the least lcp that the scan passed between those. Of the past, only lcps that are smaller
+    than all later ones can be such a minimum, so there are never more of them than the cap.
     """
 
-    def __init__(self, level: _Level):
-        self._level = level
-        self._since = level.scratch.zeros(level.n_symbols, level.index)
+    def __init__(self, level: _Level, downwards: bool):
+        self._level, self._downwards = level, downwards
+        self._since = level.scratch.zeros(level.n_slots, level.index)
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, level.lcp)
         self._n_taken, self._last = 0, None
 
-    def advance(self, taken: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lcps of the suffixes just taken, and of those that ``sources`` induce under the sorted ``symbols``."""
-        own = self._own_lcps(taken)
+    def advance(self, taken: np.ndarray, sources: np.ndarray, induced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lcps of the suffixes just taken, and of those that they induced."""
+        own, slots = self._own_lcps(taken), induced["key"] >> 1
         values = np.concatenate([self._minima, own])
         ranks = np.concatenate([self._ranks, np.arange(self._n_taken, self._n_taken + len(taken))])
-        ends, firsts = sources + len(self._minima) + 1, run_starts(symbols)
+        ends, firsts = sources + len(self._minima) + 1, run_starts(slots)
         starts = np.concatenate([ends[:1], ends[:-1]])
-        starts[firsts] = self._ranks.searchsorted(self._since[symbols[firsts]])
-        self._since[symbols[firsts - 1]] = sources[firsts - 1] + self._n_taken + 1
+        starts[firsts] = self._ranks.searchsorted(self._since[slots[firsts]])
+        self._since[slots[firsts - 1]] = sources[firsts - 1] + self._n_taken + 1
 
         later = np.minimum.accumulate(values[::-1])
         lasting = len(values) - 1 - run_starts(later)[::-1]
         self._ranks, self._minima = ranks[lasting], values[lasting]
         self._n_taken += len(taken)
-        return own, np.minimum(_range_minima(values, starts, ends) + 1, self._level.cap)
+        run = taken["position"][sources] - induced["position"]
+        return own, np.minimum(run + _range_minima(values, starts, ends), self._level.cap)
 
     def _own_lcps(self, taken: np.ndarray) -> np.ndarray:
         """A record's lcp holds within its key. Where the key changes, the suffixes part within a run of one symbol."""
         last, self._last = taken[:1] if self._last is None else self._last, taken[-1:]
         keys, positions = (np.concatenate([last[name], taken[name]]) for name in ("key", "position"))
-        seams, lcps = np.flatnonzero(keys[1:] != keys[:-1]), taken["lcp"].astype(self._level.lcp)
-        limits = (keys[seams] >> 1 == keys[seams + 1] >> 1) * self._level.cap
-        lcps[seams] = self._level.common_prefix(positions[seams], positions[seams + 1], limits)
+        seams, level = np.flatnonzero(keys[1:] != keys[:-1]), self._level
+        first, second, lcps = positions[seams], positions[seams + 1], taken["lcp"].astype(level.lcp)
+        run = np.minimum((keys[seams] - level.keys(first, self._downwards)) // 2 + 1, level.cap)
+        shared, is_seed = run * (level.text.take(first) == level.text.take(second)), keys[seams + 1] & 1 == 1
+        shared[is_seed] = level.common_prefix(first[is_seed], second[is_seed], shared[is_seed])
+        lcps[seams] = shared
         return lcps
 
 
