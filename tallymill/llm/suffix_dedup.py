@@ -35,6 +35,7 @@ SHARD_BYTES = 4 * 2**20
 HOME_WINDOWS = 4096
 MAX_OCCURRENCES = 1000
 
+_FACTORS = scramble(np.arange(64)) | np.uint64(1)
 _PIECE = ["row_key", "offset"]
 # In a shard's text, 0 ends the text, 1 ends an excerpt, and the bytes follow.
 _EXCERPT_END, _FIRST_BYTE = 1, 2
@@ -102,17 +103,27 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, scratch: Scratch | Non
 
 
 def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every substring of ``anchor_bytes``, and for every window the place of its first smallest one."""
-    hashes, covered = scramble(np.arange(256)).take(data), 1
+    """The hash of every substring of ``anchor_bytes``, and for every window the place of its first smallest one.
+
+    Both double the length that they cover at each step, between buffers that are allocated once.
+    """
+    covered = min(anchor_bytes, 8)
+    eight_bytes = np.ndarray(len(data) - covered + 1, "<u8", data.tobytes() + bytes(8), strides=(1,))
+    hashes = eight_bytes << np.uint64(64 - 8 * covered)
+    spare = hashes >> np.uint64(32)
+    hashes ^= spare
     while covered < anchor_bytes:
         step = min(covered, anchor_bytes - covered)
-        factor = scramble(np.array([covered])) | np.uint64(1)
-        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
+        longer = np.multiply(hashes[:-step], _FACTORS[covered.bit_length()], out=spare[: len(hashes) - step])
+        hashes, spare, covered = np.add(longer, hashes[step:], out=longer), hashes, covered + step
     # The low half of each entry is its place, which so comes along with the minimum and breaks its ties.
-    smallest, covered = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), anchor_bytes
+    smallest = hashes * _FACTORS[0]
+    smallest &= np.uint64(0xFFFFFFFF00000000)
+    smallest |= np.arange(len(hashes), dtype=np.uint64)
     while covered < min_bytes:
         step = min(covered - anchor_bytes + 1, min_bytes - covered)
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+        wider = np.minimum(smallest[:-step], smallest[step:], out=spare[: len(smallest) - step])
+        smallest, spare, covered = wider, smallest, covered + step
     return hashes.view(np.int64), smallest.astype(np.uint32)
 
 
@@ -120,7 +131,7 @@ def _anchor(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """Per piece, its runs of windows with one anchor: where each ``starts``, and whether it has it ``twice``."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, "data", 2**17):
+        for part in in_slices(batches, "data", 2**16):
             data, bounds = byte_view(part["data"])
             hashes, places = window_anchors(data, min_bytes, anchor_bytes)
             starts = np.union1d(run_starts(places), bounds[:-1])
