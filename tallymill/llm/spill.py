@@ -1,33 +1,38 @@
 """Arrays and a priority queue that move to disk when they outgrow a memory budget."""
 
 import tempfile
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os import SEEK_END
 from typing import IO
 
 import numpy as np
 from numpy.typing import DTypeLike
 
+_MIN_PAGE_RECORDS = 4
+
 
 @dataclass(frozen=True)
 class Scratch:
-    """Where a task keeps what exceeds ``memory_bytes``. Its files have no names, so they vanish with the task
-    even if it is killed. Without a folder everything stays in memory."""
+    """Where a task keeps what does not fit in memory. Without a folder everything stays there.
+
+    A table, which is read at random, moves to disk when it exceeds ``memory_bytes``. A file, which is read in
+    pages, does at a quarter of that. Neither has a name, so both vanish with the task even if it is killed.
+    """
 
     folder: str | None
-    memory_bytes: int = 8 * 2**20
+    memory_bytes: int = 32 * 2**20
 
     @property
     def block(self) -> int:
         """How many entries are worked on at a time."""
-        return self.memory_bytes // 32
+        return self.memory_bytes // 128
 
     def blocks(self, start: int, end: int) -> Iterator[slice]:
         return (slice(at, min(at + self.block, end)) for at in range(start, end, self.block))
 
     def file(self) -> IO[bytes]:
-        return tempfile.SpooledTemporaryFile(self.memory_bytes if self.folder else 0, dir=self.folder)
+        return tempfile.SpooledTemporaryFile(self.memory_bytes // 4 if self.folder else 0, dir=self.folder)
 
     def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
         if not self.folder or size * np.dtype(dtype).itemsize <= self.memory_bytes:
@@ -47,16 +52,20 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 class SpillQueue:
     """A priority queue of records with an integer ``key``, for keys that never fall below the last one taken.
 
-    Equal keys leave in the order in which they came. The key range is cut into bins, whose records wait in a
-    file; only the bin at the front is in memory, sorted. Each of the ``landmarks`` has a bin to itself, which
-    needs no sorting and so can be read piecemeal. A random sample of the keys makes good landmarks.
+    Equal keys leave in the order in which they came. The key range is cut into bins, whose records wait in pages
+    of a file; a page that has been read is used again. Only each bin's last page and the bin at the front, sorted,
+    are in memory. Each of the ``landmarks`` has a bin to itself, which needs no sorting and so can be read
+    piecemeal. A random sample of the keys makes good landmarks.
     """
 
     def __init__(self, record: np.dtype, landmarks: np.ndarray, file: IO[bytes], buffer_size: int):
         self._record, self._file, self._buffer_size = record, file, buffer_size
         self._limits = np.unique(np.concatenate([landmarks, landmarks + 1, [np.iinfo(record["key"]).max]]))
-        self._extents: list[deque[tuple[int, int]]] = [deque() for _ in self._limits]
-        self._bin = self._n_written = self._n_buffered = 0
+        self._page_bytes = max(buffer_size // len(self._limits), _MIN_PAGE_RECORDS) * record.itemsize
+        self._pages: list[list[int]] = [[] for _ in self._limits]
+        self._last_pages = [bytearray() for _ in self._limits]
+        self._free_pages: list[int] = []
+        self._bin = self._n_buffered = 0
         self._buffered: list[bytes] = []
         # All records with keys below the limit are in the front.
         self._front, self._front_limit = np.empty(0, record), 0
@@ -77,7 +86,7 @@ class SpillQueue:
         """Some of the smallest records, in order; none only if the queue is empty."""
         if not len(self._front):
             self._flush()
-            while self._bin + 1 < len(self._limits) and not self._extents[self._bin]:
+            while self._bin + 1 < len(self._limits) and not self._last_pages[self._bin]:
                 self._bin += 1
             self._load()
         return self._front
@@ -89,27 +98,31 @@ class SpillQueue:
 
     def _flush(self) -> None:
         records = self._sorted(self._buffered)
-        self._file.seek(self._n_written * self._record.itemsize)
-        self._file.write(records.view(np.uint8))
         bounds = np.append(0, records["key"].searchsorted(self._limits))
-        filled = np.flatnonzero(np.diff(bounds))
-        starts, sizes = (bounds[filled] + self._n_written).tolist(), np.diff(bounds)[filled].tolist()
-        for number, extent in zip(filled.tolist(), zip(starts, sizes, strict=True), strict=True):
-            self._extents[number].append(extent)
-        self._n_written += len(records)
+        for number in np.flatnonzero(np.diff(bounds)).tolist():
+            last = self._last_pages[number]
+            last += records[bounds[number] : bounds[number + 1]].tobytes()
+            while len(last) > self._page_bytes:
+                place = self._file.seek(self._free_pages.pop()) if self._free_pages else self._file.seek(0, SEEK_END)
+                self._file.write(last[: self._page_bytes])
+                self._pages[number].append(place)
+                del last[: self._page_bytes]
         self._buffered, self._n_buffered = [], 0
 
     def _load(self) -> None:
-        extents, limit = self._extents[self._bin], self._limits[self._bin]
+        pages, limit = self._pages[self._bin], self._limits[self._bin]
         has_one_key = self._bin > 0 and self._limits[self._bin - 1] == limit - 1
-        chunks, n_loaded = [], 0
-        while extents and not (has_one_key and n_loaded >= self._buffer_size):
-            start, size = extents.popleft()
-            self._file.seek(start * self._record.itemsize)
-            chunks.append(self._file.read(size * self._record.itemsize))
-            n_loaded += size
+        n_pages = self._buffer_size * self._record.itemsize // self._page_bytes + 1 if has_one_key else len(pages)
+        chunks = []
+        for place in pages[:n_pages]:
+            self._free_pages.append(self._file.seek(place))
+            chunks.append(self._file.read(self._page_bytes))
+        del pages[:n_pages]
+        if not pages:
+            chunks.append(self._last_pages[self._bin])
+            self._last_pages[self._bin] = bytearray()
         self._front = np.frombuffer(b"".join(chunks), self._record) if has_one_key else self._sorted(chunks)
-        self._front_limit = limit - 1 if extents else limit
+        self._front_limit = limit - 1 if pages else limit
 
     def _sorted(self, chunks: list[bytes]) -> np.ndarray:
         records = np.frombuffer(b"".join(chunks), self._record)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallymill.llm import suffix_dedup
 from tallymill.llm.induced_sort import sort_suffixes
-from tallymill.llm.spill import Scratch
+from tallymill.llm.spill import Scratch, SpillQueue
 from tallymill.llm.suffix_dedup import remove_repeats
 from tests.helpers import in_order
 from tests.llm.made_up import DOCS, odd_rows, prose, with_changes, with_clashing_columns
@@ -27,13 +27,28 @@ def spill_folder(tmp_path_factory):
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=30), st.integers(1, 4), st.integers(1, 300), st.booleans())
 def test_suffix_array_and_lcps(spill_folder, unit, copies, cap, is_tight):
     text = bytes(unit * copies + [0])
-    scratch = Scratch(spill_folder, 128 if is_tight else 2**20)
+    scratch = Scratch(spill_folder, 512 if is_tight else 2**20)
     order, lcps = sort_suffixes(np.frombuffer(text, np.uint8), 4, cap, scratch)
     suffixes = sorted(text[start:] for start in range(len(text)))
     assert [text[start:] for start in order] == suffixes
     assert lcps.tolist() == [0, *(min(len(os.path.commonprefix(pair)), cap) for pair in pairwise(suffixes)), 0]
 
 
+def test_the_queue_is_stable_and_reuses_its_pages(tmp_path):
+    records = np.zeros(400, [("key", np.int32), ("number", np.int32)])
+    records["number"], taken = np.arange(400), []
+    with (tmp_path / "queue").open("w+b") as file:
+        queue = SpillQueue(records.dtype, np.array([0, 3, 4, 9]), file, 64)
+        queue.push(records)
+        while len(front := queue.front()):
+            step = queue.take(min(front["key"].searchsorted(front["key"][0], "right"), 50)).copy()
+            taken += step.tolist()
+            step["key"] += 1
+            queue.push(step[step["key"] < 20])
+        assert file.seek(0, os.SEEK_END) <= records.nbytes
+    assert taken == [(key, number) for key in range(20) for number in range(400)]
+
+
 def test_a_shard_sorts_in_less_memory_than_its_suffix_array(spill_folder):
     text = np.frombuffer((prose(1, 20_000) * 2).encode() + b"\0", np.uint8)
     wanted = sort_suffixes(text, 256, 400, Scratch(None))
