@@ -7,7 +7,7 @@ from tests.llm.made_up import DOCS, odd_rows, prose, with_changes, with_clashing
 ITEM = prose("benchmark item", 30)
 DOCUMENTS = [
     (1, prose("copied", 100)),
-    (2, prose("copied", 100).capitalize()),
+    (2, prose("copied", 100).replace("k", "K")),
     (3, prose("edited", 200)),
     (4, with_changes(prose("edited", 200), [50, 150])),
     (5, f"{prose('leaky', 100)} {with_changes(ITEM, [5, 15, 25])}"),
