@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions use whatever session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,19 @@ def build_session(app_name: str, more_defaults: Mapping[str, str] | None = None)
         if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    usual = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

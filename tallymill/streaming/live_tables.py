@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.session import temporary_settings
 from tallymill.sources.merged_tables import MergedTables, TableRule
 
 _starting = threading.Lock()
@@ -16,18 +17,8 @@ _starting = threading.Lock()
 @contextmanager
 def starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Start a stream under other settings. It copies them as it starts, so they can be put back at once."""
-    with _starting:
-        usual = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in usual.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    with _starting, temporary_settings(spark, settings):
+        yield
 
 
 class LiveTable(ABC):
