@@ -10,8 +10,9 @@ get them into the same shard without copying the corpus many times:
 3. Homes are hashed to shards. Each shard sorts its suffixes by external induction, and a window repeats if its
    suffix has a long enough common prefix with a neighbour.
 
-An anchor with too many occurrences for one shard is *crowded*. Its excerpts go through steps 1 and 2 again with
-longer anchors, and at last with whole windows. Before each pass, identical pieces are reduced to one.
+An anchor with too many occurrences for one shard is *salted* over several. Each of these finds the repeats that it
+holds, and passes on one of each distinct window. Those go through the steps again with longer anchors, and at last
+with whole windows as anchors. Before each pass, identical pieces are reduced to one.
 """
 
 import math
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallymill.llm.batches import as_lists, bounds_of, byte_view, in_slices
 from tallymill.llm.corpus import as_lookup, mounted_path, or_empty, row_key, splittable
@@ -36,7 +38,12 @@ HOME_WINDOWS = 4096
 MAX_OCCURRENCES = 1000
 
 _FACTORS = scramble(np.arange(64)) | np.uint64(1)
+# Per pass, the length of an anchor as a share of the window. The last pass salts nothing.
+_ANCHOR_SHARES = (0.4, 0.9, 1, 1)
 _PIECE = ["row_key", "offset"]
+_EXCERPT = pa.struct(
+    {"row_key": pa.binary(), "offset": pa.int64(), "data": pa.binary(), "home": pa.int64(), "salted": pa.bool_()}
+)
 # In a shard's text, 0 ends the text, 1 ends an excerpt, and the bytes follow.
 _EXCERPT_END, _FIRST_BYTE = 1, 2
 
@@ -83,23 +90,19 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, scratch: Scratch | Non
     spark = docs.sparkSession
     pieces = docs.select(row_key(), F.lit(0).cast("long").alias("offset"), or_empty().cast("binary").alias("data"))
     pieces = pieces.where(F.length("data") >= min_bytes)
-    passes = [(math.ceil(min_bytes * share), MAX_OCCURRENCES) for share in (0.4, 0.9, 1)] + [(min_bytes, math.inf)]
-    spans, homed, n_bytes = [], [], 0
-    for anchor_bytes, max_occurrences in passes:
-        anchored = materialise(_anchor(pieces, min_bytes, anchor_bytes))
-        excerpts = materialise(_cut(pieces, _route(anchored, max_occurrences), min_bytes))
-        is_crowded = F.col("home").isNull()
-        sizes = dict(excerpts.groupBy(is_crowded).agg(F.sum(F.length("data"))).collect())
-        spans.append(_identical_pieces(anchored))
-        homed.append(excerpts.where(~is_crowded))
-        n_bytes += sizes.get(False, 0)
-        pieces = excerpts.where(is_crowded).drop("home")
-        if True not in sizes:
+    scratch, spans = scratch or Scratch(mounted_path(shared_folder(spark))), []
+    for number, share in enumerate(_ANCHOR_SHARES, 1):
+        anchored = materialise(_anchor(pieces, min_bytes, math.ceil(min_bytes * share)))
+        routes = _route(anchored, may_salt=number < len(_ANCHOR_SHARES))
+        excerpts = materialise(_cut(pieces, routes, min_bytes))
+        n_bytes = excerpts.agg(F.sum(F.length("data"))).first()[0] or 0
+        n_shards = max(math.ceil(n_bytes / SHARD_BYTES), spark.sparkContext.defaultParallelism)
+        found = materialise(_search(excerpts.repartition(n_shards, "home").drop("home"), min_bytes, scratch))
+        spans += [_identical_pieces(anchored), found.where(F.col("data").isNull()).drop("data")]
+        pieces = found.where(F.col("data").isNotNull()).selectExpr("row_key", "start as offset", "data")
+        if pieces.isEmpty():
             break
-    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), spark.sparkContext.defaultParallelism)
-    shards = reduce(DataFrame.union, homed).repartition(n_shards, "home").drop("home")
-    scratch = scratch or Scratch(mounted_path(shared_folder(spark)))
-    return reduce(DataFrame.union, spans, _search(shards, min_bytes, scratch))
+    return reduce(DataFrame.union, spans)
 
 
 def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,20 +161,26 @@ def _identical_pieces(anchored: DataFrame) -> DataFrame:
     return copies.selectExpr("row_key", "offset as start", "offset + length as end")
 
 
-def _route(anchored: DataFrame, max_occurrences: float) -> DataFrame:
-    """Per distinct piece, the runs whose anchor recurs, as arrays ``starts``, ``ends`` and ``homes`` (null if crowded).
+def _route(anchored: DataFrame, may_salt: bool) -> DataFrame:
+    """Per distinct piece, the runs whose anchor recurs, as the arrays ``starts``, ``ends``, ``homes`` and ``salted``.
 
-    The end of a piece's last run is null."""
+    The end of a piece's last run is null.
+    """
     one = F.min(F.struct(*_PIECE, "anchors", "starts", "twice")).alias("one")
     distinct = anchored.groupBy("digest").agg(one).selectExpr("one.*", "slice(one.starts, 2, size(one.starts)) as ends")
     each_run = F.inline(F.arrays_zip("anchors", "starts", "ends", "twice")).alias("anchor", "start", "end", "twice")
     runs = distinct.select(*_PIECE, each_run)
     place = F.shiftleft(F.xxhash64("row_key"), 24) + F.expr(f"(offset + start) div {HOME_WINDOWS}")
     anchors = runs.groupBy("anchor").agg(F.sum(F.col("twice").cast("int") + 1).alias("n"), F.min(place).alias("home"))
-    homes = anchors.where("n > 1").select("anchor", F.when(F.col("n") <= max_occurrences, F.col("home")).alias("home"))
-    routed = runs.join(splittable(homes), "anchor").groupBy(*_PIECE)
-    routed = routed.agg(F.sort_array(F.collect_list(F.struct("start", "end", "home"))).alias("runs"))
-    return routed.selectExpr(*_PIECE, "runs.start as starts", "runs.end as ends", "runs.home as homes")
+    # Powers of two, so that neighbouring anchors mostly agree on a piece's salt.
+    n_salts = F.pow(2, F.greatest(F.ceil(F.log2(F.col("n") / MAX_OCCURRENCES)), F.lit(0)) * int(may_salt)).cast("long")
+    homes = anchors.where("n > 1").select("anchor", "home", n_salts.alias("n_salts"))
+    home = F.xxhash64("home", F.pmod(F.xxhash64(*_PIECE), "n_salts")).alias("home")
+    run = F.struct("start", "end", home, (F.col("n_salts") > 1).alias("salted"))
+    by_piece = runs.join(splittable(homes), "anchor").groupBy(*_PIECE)
+    routed = by_piece.agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    fields = {"start": "starts", "end": "ends", "home": "homes", "salted": "salted"}
+    return routed.select(*_PIECE, *[F.col("runs")[field].alias(name) for field, name in fields.items()])
 
 
 def _cut(pieces: DataFrame, routes: DataFrame, min_bytes: int) -> DataFrame:
@@ -179,19 +188,18 @@ def _cut(pieces: DataFrame, routes: DataFrame, min_bytes: int) -> DataFrame:
 
     def excerpts_of(piece: dict) -> Iterator[tuple]:
         joined: list[list] = []
-        for start, end, home in zip(piece["starts"], piece["ends"], piece["homes"], strict=True):
+        for start, end, *place in zip(*(piece[name] for name in ("starts", "ends", "homes", "salted")), strict=True):
             end = end or len(piece["data"]) - min_bytes + 1
-            if home is not None and joined and joined[-1][1:] == [start, home]:
+            if joined and joined[-1][1:] == [start, *place]:
                 joined[-1][1] = end
             else:
-                joined.append([start, end, home])
-        for start, end, home in joined:
+                joined.append([start, end, *place])
+        for start, end, *place in joined:
             for first in range(start, end, HOME_WINDOWS):
                 data = piece["data"][first : min(first + HOME_WINDOWS, end) + min_bytes - 1]
-                yield piece["row_key"], piece["offset"] + first, data, home
+                yield piece["row_key"], piece["offset"] + first, data, *place
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct({"row_key": pa.binary(), "offset": pa.int64(), "data": pa.binary(), "home": pa.int64()})
         seen = set()
         for part in in_slices(batches, "data"):
             # Repeats of one row share its key and so its route, but a task need pass on only one of them.
@@ -199,13 +207,14 @@ def _cut(pieces: DataFrame, routes: DataFrame, min_bytes: int) -> DataFrame:
             fresh = {key: piece for key, piece in keyed if key not in seen}
             seen.update(fresh)
             found = [excerpt for piece in fresh.values() for excerpt in excerpts_of(piece)]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _EXCERPT))
 
-    return pieces.join(as_lookup(routes), _PIECE).mapInArrow(cut, "row_key binary, offset long, data binary, home long")
+    return pieces.join(as_lookup(routes), _PIECE).mapInArrow(cut, from_arrow_type(_EXCERPT))
 
 
 def _search(shards: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
-    """Sort the suffixes of each partition's excerpts, and report the runs of windows that repeat in it."""
+    """Sort the suffixes of each partition's excerpts. Rows without ``data`` are the spans that repeat in it, and
+    rows with it hold one of each distinct salted window."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origins, size = [], 0
@@ -213,7 +222,9 @@ def _search(shards: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
             for part in in_slices(batches, "data"):
                 data, bounds = byte_view(part["data"])
                 file.write(np.insert(data.astype(np.uint16) + _FIRST_BYTE, bounds[1:], _EXCERPT_END))
-                origins.append((part.select(_PIECE).take(np.arange(len(part))), size + bounds_of(np.diff(bounds) + 1)))
+                # A copy, as a view would keep the whole batch in memory.
+                origin = part.drop_columns("data").take(np.arange(len(part)))
+                origins.append((origin, size + bounds_of(np.diff(bounds) + 1)))
                 size += len(data) + len(part)
             if not size:
                 return
@@ -222,18 +233,33 @@ def _search(shards: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
             file.readinto(text[:-1].view(np.uint8))
 
         order, lcps = sort_suffixes(text, _FIRST_BYTE + 256, min_bytes, scratch)
-        repeats = scratch.zeros(len(text), bool)
+        repeats, is_first = scratch.zeros(len(text), bool), scratch.zeros(len(text), bool)
         for block in scratch.blocks(0, len(text)):
             repeats[order[block]] = np.maximum(lcps[block], lcps[1:][block]) >= min_bytes
+            is_first[order[block]] = lcps[block] < min_bytes
 
         for origin, bounds in origins:
-            windows = np.flatnonzero(repeats[bounds[0] : bounds[-1]]) + bounds[0]
-            row = np.searchsorted(bounds, windows, "right") - 1
-            fits = windows + min_bytes < bounds[row + 1]
-            windows, row = windows[fits], row[fits]
-            runs = run_starts(windows - np.arange(len(windows)))
-            starts = origin["offset"].to_numpy()[row[runs]] + (windows - bounds[row])[runs]
-            ends = starts + np.diff(runs, append=len(windows)) + min_bytes - 1
-            yield pa.record_batch({"row_key": origin["row_key"].take(row[runs]), "start": starts, "end": ends})
-
-    return shards.mapInArrow(search, "row_key binary, start long, end long")
+            own, salted = slice(bounds[0], bounds[-1]), origin["salted"].to_numpy(zero_copy_only=False)
+            yield _spans(origin, bounds, repeats[own], min_bytes, None)
+            yield _spans(origin, bounds, is_first[own] & salted.repeat(np.diff(bounds)), min_bytes, text)
+
+    return shards.mapInArrow(search, "row_key binary, start long, end long, data binary")
+
+
+def _spans(
+    origin: pa.RecordBatch, bounds: np.ndarray, marks: np.ndarray, min_bytes: int, text: np.ndarray | None
+) -> pa.RecordBatch:
+    """The runs of marked windows in some excerpts, as places in their documents; given the text, with their bytes."""
+    windows = np.flatnonzero(marks) + bounds[0]
+    row = np.searchsorted(bounds, windows, "right") - 1
+    fits = windows + min_bytes < bounds[row + 1]
+    windows, row = windows[fits], row[fits]
+    runs = run_starts(windows - np.arange(len(windows)))
+    firsts, row, lengths = windows[runs], row[runs], np.diff(runs, append=len(windows)) + min_bytes - 1
+    data = [
+        None if text is None else (text[first : first + length] - _FIRST_BYTE).astype(np.uint8).tobytes()
+        for first, length in zip(firsts, lengths, strict=True)
+    ]
+    starts = origin["offset"].to_numpy()[row] + firsts - bounds[row]
+    columns = [origin["row_key"].take(row), starts, starts + lengths, pa.array(data, pa.binary())]
+    return pa.record_batch(columns, names=["row_key", "start", "end", "data"])
