@@ -17,7 +17,7 @@ from tallymill.functions.hashing import DEFAULT_SEED
 from tallymill.functions.numbers import dot_product, sum_or_zero
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.execution import cached, materialise, task_count
-from tallymill.operators.joins import SALT, HotKeys, join_lookup
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.reports import literal_table
 from tallymill.recommend.blocks import Blocks, Solver, pack_blocks, renew
 from tallymill.recommend.ratings import KINDS, PAIR, by_kind_and_id
@@ -28,6 +28,7 @@ MIN_RATINGS_PER_BLOCK = 25_000
 MAX_RATINGS_PER_BLOCK = 250_000
 ITERATIONS_PER_CHECKPOINT = 3
 
+_PIECES_PER_BLOCK = 8
 _SETTINGS = "rank int, iterations int, regularisation double, seed bigint"
 
 
@@ -164,12 +165,14 @@ class AlsTrainer:
                     output = materialise(output)
 
     def _with_block(self, cells: DataFrame, kind: str, ratings_per_block: float) -> DataFrame:
-        keys, is_split = [f"{kind}_id"], F.lit(False)
+        """Add the block of each rating on one side, and whether its id is split over several."""
+        key, piece, is_split = f"{kind}_id", F.lit(0), F.lit(False)
         if kind in self._split_kinds:
-            hot = HotKeys(self.counts(kind), ratings_per_block)
-            cells, keys, is_split = hot.salt(cells, flag="is_hot"), hot.salted_keys, F.col("is_hot")
-        block = F.pmod(F.xxhash64(*keys), F.lit(self.n_tasks))
-        return cells.withColumns({f"{kind}_block": block, f"{kind}_is_split": is_split}).drop(SALT, "is_hot")
+            cells = join_lookup(cells, self.counts(kind).where(F.col("n_ratings") > ratings_per_block), [key], "left")
+            n_pieces = F.ceil(F.col("n_ratings") / ratings_per_block * _PIECES_PER_BLOCK)
+            piece, is_split = F.pmod(F.xxhash64(*PAIR, F.spark_partition_id()), n_pieces), F.isnotnull("n_ratings")
+        block = F.pmod(F.xxhash64(key, piece), F.lit(self.n_tasks))
+        return cells.withColumns({f"{kind}_block": block, f"{kind}_is_split": is_split}).drop("n_ratings")
 
 
 def _results(output: DataFrame, kind: str) -> DataFrame:

@@ -40,8 +40,11 @@ _BLOCK = pa.schema(
     }
 )
 
-# Three kinds of row share one table. A message has the receiving ``block``, ids as ``keys`` and vectors as ``values``.
-# A part of a split ``id`` has its receivers as ``keys`` and its sums as ``values``. A result has a ``model``.
+# Several kinds of row share one table:
+# - a message has the receiving ``block``, ids as ``keys`` and their vectors as ``values``;
+# - a request is a message for one split id, whose vector is not known yet;
+# - a part has a split ``id``, and one block's sums for it as ``values``;
+# - a result has an ``id``, a ``model`` and the remaining columns.
 _OUTPUT = pa.schema(
     {
         "block": pa.int64(),
@@ -107,18 +110,21 @@ class Solver:
             ]
         )
         for own in np.flatnonzero(is_split):
-            own_receivers = receivers[senders == own]
-            yield _rows(id=[ids[own]], keys=[own_receivers.tobytes()], values=[moments[:, :, own].tobytes()])
+            waiting = receivers[senders == own]
+            yield _rows(block=waiting, keys=[ids[own].tobytes()] * len(waiting))
+            yield _rows(id=[ids[own]], values=[moments[:, :, own].tobytes()])
         is_whole, is_sent = ~is_split, ~is_split[senders]
         senders = (np.cumsum(is_whole) - 1)[senders[is_sent]]
         yield from self._solve(ids[is_whole], moments[:, :, is_whole], senders, receivers[is_sent], results)
 
     def solve_parts(self, parts: pa.Table, results: bool) -> pa.Table:
-        """The output for one split id. Its parts are sorted, so that their sum does not depend on their arrival."""
+        """The results of one split id, and one message with its vector, which is yet to be addressed.
+
+        The parts are sorted, so that their sum does not depend on the order in which they arrive.
+        """
         sums = _joined(parts["values"], np.float64).reshape(len(parts), len(self.seeds), -1, 1)
-        receivers = np.unique(_joined(parts["keys"], np.int64))
-        ids, moments = parts["id"].to_numpy()[:1], np.sort(sums, axis=0).sum(axis=0)
-        return pa.Table.from_batches(self._solve(ids, moments, np.zeros_like(receivers), receivers, results))
+        ids, moments, only = parts["id"].to_numpy()[:1], np.sort(sums, axis=0).sum(axis=0), np.zeros(1, np.int64)
+        return pa.Table.from_batches(self._solve(ids, moments, only, only, results))
 
     def _solve(
         self, ids: np.ndarray, moments: np.ndarray, senders: np.ndarray, receivers: np.ndarray, results: bool
@@ -159,10 +165,12 @@ def renew(solver: Solver, side: Blocks, received: DataFrame | None, results: boo
         blocks = blocks.join(mail.hint("merge"), "block")
     output = blocks.mapInArrow(solve, schema)
     if side.has_split_ids:
-        output, is_part = materialise(output), F.isnull("block") & F.isnull("model")
+        output = materialise(output)
+        is_part, is_request = F.isnull("block") & F.isnull("model"), F.isnotnull("block") & F.isnull("values")
         by_id = output.where(is_part).groupBy("id")
-        solved = by_id.applyInArrow(lambda parts: solver.solve_parts(parts, results), schema)
-        output = output.where(~is_part).union(solved)
+        solved = by_id.applyInArrow(lambda parts: solver.solve_parts(parts, results), schema).drop("block")
+        answered = output.where(is_request).select("block", "keys").distinct().join(solved, "keys", "right")
+        output = output.where(~is_part & ~is_request).unionByName(answered)
     return materialise(output) if results else output
 
 
