@@ -1,14 +1,20 @@
 """The tables of a corpus, and the few column rules that its operators share."""
 
+import functools
 import string
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.execution import fresh_folder, materialise
 from tallymill.operators.joins import can_broadcast, measure_bytes
+from tallymill.session import temporary_settings
 from tallymill.sources.tables import table_path
 
+Operator = TypeVar("Operator", bound=Callable)
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -16,8 +22,20 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# Session settings for rows as large as documents: batches must be limited in bytes, not only in rows.
-TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}
+# Spark's default batches suit small rows. With documents they take some 200 MB per task, mostly outside the heap.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
+
+def in_small_batches(operator: Operator) -> Operator:
+    """Run the jobs that an operator on a DataFrame starts under ``TEXT_SETTINGS``."""
+
+    @functools.wraps(operator)
+    def run(*args, **kwargs):
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with temporary_settings(rows.sparkSession, TEXT_SETTINGS):
+            return operator(*args, **kwargs)
+
+    return run
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +77,7 @@ def splittable(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+@in_small_batches
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the rejected."""
     keys = as_lookup(rejected.select("row_key").distinct())

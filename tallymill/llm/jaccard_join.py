@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import as_lists, bounds_of, combined_hashes, in_slices, word_folding, word_hashes
 from tallymill.llm.components import connected_components
-from tallymill.llm.corpus import as_lookup, or_empty, row_key, splittable, without_rows
+from tallymill.llm.corpus import as_lookup, in_small_batches, or_empty, row_key, splittable, without_rows
 from tallymill.llm.count_tree import all_links, spanning_links
 from tallymill.operators.arrays import run_starts, scramble
 from tallymill.operators.execution import materialise
@@ -78,6 +78,7 @@ class Similarity:
         return min(1 + overlap // _SPARE_EVERY, overlap)
 
 
+@in_small_batches
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of (``doc_id``, ``text``): doc_id, n_shingles, component_id (the smallest id that links reach), row_key.
 
@@ -103,6 +104,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without_rows(docs, similar_components(docs, similarity).where("doc_id != component_id"))
 
 
+@in_small_batches
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link, as (node, other, n_shared, n_union) with node < other, and the membership (doc_id, node).
 

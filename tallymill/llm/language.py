@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import SLICE_BYTES, byte_view, in_slices
 from tallymill.llm.context_tree import MAX_ORDER, Level, byte_grams, code_lengths, grow_tree
-from tallymill.llm.corpus import or_empty, row_key, without_rows
+from tallymill.llm.corpus import in_small_batches, or_empty, row_key, without_rows
+from tallymill.operators.arrays import run_starts
 from tallymill.operators.ranking import with_rank
 
 UNDETERMINED = "und"
@@ -25,6 +26,7 @@ class LanguageModel:
     trees: dict[str, list[Level]]
 
 
+@in_small_batches
 def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_000_000) -> LanguageModel:
     """Count, over every byte of every (``text``, ``lang``) row, which byte follows which ``order`` bytes.
 
@@ -36,14 +38,15 @@ def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_00
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                parts = in_slices([batch.filter(pc.equal(batch["lang"], lang))], "text")
-                tallies = [np.unique(byte_grams(*byte_view(part["text"]), order), return_counts=True) for part in parts]
-                grams, counts = np.concatenate(tallies, axis=1)
-                grams, group = np.unique(grams, return_inverse=True)
-                counts = np.bincount(group, counts).astype(np.int64)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+        tallies: dict[str, np.ndarray] = {}
+        for part in in_slices(batches, "text", 2 * SLICE_BYTES):
+            for lang in part["lang"].unique().to_pylist():
+                texts = part["text"].filter(pc.equal(part["lang"], lang))
+                tally = np.array(np.unique(byte_grams(*byte_view(texts), order), return_counts=True))
+                tallies[lang] = _added(tallies[lang], tally) if lang in tallies else tally
+            if sum(tally.shape[1] for tally in tallies.values()) > max_entries:
+                yield from _drained(tallies)
+        yield from _drained(tallies)
 
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
     partial_counts = usable.mapInArrow(count, "lang string, gram long, n long")
@@ -58,6 +61,20 @@ def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_00
     return LanguageModel(order, trees)
 
 
+def _added(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The sum of two tallies, each a row of sorted grams above a row of their counts."""
+    grams, counts = np.hstack([first, second])
+    order = np.argsort(grams, kind="stable")
+    starts = run_starts(grams[order])
+    return np.array([grams[order[starts]], np.add.reduceat(counts[order], starts)])
+
+
+def _drained(tallies: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while tallies:
+        lang, (grams, counts) = tallies.popitem()
+        yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of (``doc_id``, ``text``): doc_id, row_key, lang_pred, score and bits_per_byte. Nothing is shuffled.
 

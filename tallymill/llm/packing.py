@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import SLICE_BYTES, bounds_of, in_slices, spread
 from tallymill.llm.bin_genetics import Island
-from tallymill.llm.corpus import as_lookup, or_empty, store_compressed
+from tallymill.llm.corpus import as_lookup, in_small_batches, or_empty, store_compressed
 from tallymill.llm.tokens import BatchEncoder, default_vocabulary
 from tallymill.operators.ranking import with_rank
 
@@ -86,6 +86,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) ->
     return docs.select(F.col("doc_id").cast("long"), or_empty()).mapInArrow(cut, _PIECES)
 
 
+@in_small_batches
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Add sequence_id and offset to rows with a ``doc_id`` and a ``length`` from 1 to the capacity.
 
