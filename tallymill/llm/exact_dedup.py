@@ -24,6 +24,8 @@ _LEDGER = "digest string, doc_id bigint, file string, row bigint"
 _GROUPS = "digest string, group_size bigint, keeper struct<doc_id: bigint, file: string, row: bigint>"
 _MISMATCHES = "digest string, file string, row bigint, variant string"
 _LOCATOR = ["file", "row"]
+# Left to itself, RocksDB reserves megabytes of disk in every state partition, however little that holds.
+_STATE_SETTINGS = {**DISK_BACKED_STATE, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def _locator() -> list[Column]:
@@ -83,7 +85,7 @@ class DuplicateIndex:
         return rows.select("doc_id", keep_id, "group_size", kept.alias("kept"), "digest", *_LOCATOR)
 
     def _drain(self, writer: DataStreamWriter, progress: str) -> None:
-        with starting_with(self.spark, DISK_BACKED_STATE):
+        with starting_with(self.spark, _STATE_SETTINGS):
             query = writer.option("checkpointLocation", self._path(progress)).trigger(availableNow=True).start()
         query.awaitTermination()
 
