@@ -19,6 +19,8 @@ from tallymill.sources.outputs import publish, publish_once
 from tallymill.sources.tables import stream_parquet
 from tallymill.streaming.live_tables import starting_with
 
+_MAX_NAMED_FILES = 10_000
+
 _SOURCE = "doc_id bigint, text string"
 _LEDGER = "digest string, doc_id bigint, file string, row bigint"
 _GROUPS = "digest string, group_size bigint, keeper struct<doc_id: bigint, file: string, row: bigint>"
@@ -113,11 +115,13 @@ class DuplicateIndex:
         return mismatches.select("digest", *_LOCATOR, "variant")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised text at each locator as ``variant``. Only files that hold such a row are opened."""
+        """Add the normalised text at each locator as ``variant``. If they lie in few files, no other is opened."""
         wanted = as_lookup(wanted)
-        files = [file for (file,) in wanted.select("file").distinct().collect()]
         stored = self.spark.read.schema(_SOURCE).parquet(self.source).select("text", *_locator())
-        found = stored.where(F.col("file").isin(files)).join(wanted, _LOCATOR)
+        files = [file for (file,) in wanted.select("file").distinct().sort("file").take(_MAX_NAMED_FILES + 1)]
+        if len(files) <= _MAX_NAMED_FILES:
+            stored = stored.where(F.col("file").isin(files))
+        found = stored.join(wanted, _LOCATOR)
         return materialise(found.select(*wanted.columns, ascii_lower(or_empty()).alias("variant")))
 
     def _batches(self, name: str, schema: str) -> DataFrame:
