@@ -167,9 +167,11 @@ def wide_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_challenge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the usable lines of ``challenge_lines`` with a logistic regression fitted on the training rows."""
+    """Score the usable lines of ``challenge_lines`` with a logistic regression; null if none could be fitted."""
     delivered = features.examples_from_lines(read_table(spark, data_dir, "challenge_lines"))
-    return models.score_rows(_fit(spark, data_dir, LOGISTIC), delivered)
+    if model := _fit(spark, data_dir, LOGISTIC):
+        return models.score_rows(model, delivered)
+    return delivered.drop("features").selectExpr("*", "double(NULL) AS score", "int(NULL) AS prediction")
 
 
 def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,8 @@ def test_rows_are_not_scored_without_a_model(spark, noisy, caplog, tmp_path):
     with pytest.raises(Exception, match="There are rows to score"):
         score_rows(model, noisy).collect()
     assert "no usable training rows" in caplog.text
-    data_dir = made_up_tables.write_folder(tmp_path, {"challenge_test": made_up_tables.odd_tables()["challenge_test"]})
+    data_dir = made_up_tables.write_folder(tmp_path, made_up_tables.odd_tables() | {"challenge_train": []})
+    assert {row[-2:] for row in classifiers.delivered_challenge_scores(spark, data_dir).collect()} == {(None, None)}
     with pytest.raises(Exception, match="There are rows to score"):
         streams.stream_classifier_scores(spark, data_dir)
 
