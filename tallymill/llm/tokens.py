@@ -104,6 +104,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[1:-1] = letter[:-1] & word_end[1:]
     is_cut[:-2] |= blank[:-1] & visible[1:]
+    # What follows a text's last byte belongs to the next text, and must not decide on a cut before it.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))

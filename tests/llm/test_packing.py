@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -32,6 +32,7 @@ def both_encoders(request):
 
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@example(["ends in blank lines\n\n", "next"])
 def test_ids_are_the_tokenizers(both_encoders, texts):
     plain, encoder = both_encoders
     ids, bounds = encoder.encode(pa.array(texts))
