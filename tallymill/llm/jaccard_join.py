@@ -55,15 +55,19 @@ class Similarity:
             raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted 64-bit hashes of each text's distinct shingles."""
+        """The sorted 64-bit hashes of each text's distinct shingles.
+
+        They are scrambled because a set is known by their sum. Combined hashes are linear in the words, so their
+        sum is the same for texts that differ only in the order of their inner words.
+        """
         words, bounds = word_hashes(texts, _WHITE_SPACE)
-        shingles, sets = combined_hashes(words, range(self.n_words)), []
+        shingles, sets = scramble(combined_hashes(words, range(self.n_words))), []
         for start, end in pairwise(bounds.tolist()):
             if end - start >= self.n_words:
                 own = np.sort(shingles[start : end - self.n_words + 1].view(np.int64))
                 sets.append(own[run_starts(own)])
             else:
-                sets.append(combined_hashes(words[start:end], range(max(end - start, 1))).view(np.int64))
+                sets.append(scramble(combined_hashes(words[start:end], range(max(end - start, 1)))).view(np.int64))
         return sets
 
     def least_overlap(self, size: int) -> int:

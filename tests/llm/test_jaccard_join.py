@@ -68,6 +68,16 @@ def test_equals_brute_force(spark):
     assert rows(similar_components(docs).drop("row_key")) == brute_force(hard_corpus())
 
 
+def test_isolated_pairs_that_differ_only_in_word_order_link(spark):
+    # Made up for the test: one text with two words swapped, and one with two middle lines swapped.
+    words, lines = prose("swapped words", 200).split(), [prose(f"line {n}", 40) for n in range(5)]
+    texts = [" ".join(words), "\n".join(lines)]
+    words[60], words[140], lines[1], lines[3] = words[140], words[60], lines[3], lines[1]
+    documents = list(enumerate([*texts, " ".join(words), "\n".join(lines)]))
+    found = rows(similar_components(spark.createDataFrame(documents, DOCS)).drop("row_key"))
+    assert found == brute_force(documents) and [row[2] for row in found] == [0, 1, 0, 1]
+
+
 def test_cutting_cells_into_tiles_loses_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 3)
     monkeypatch.setattr(jaccard_join, "MAX_FREQUENT", 100)
