@@ -1,8 +1,9 @@
 """Benchmark decontamination with spaced seeds: finding test passages in documents despite changed words."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import as_lists, combined_hashes, in_slices, word_folding, word_hashes
+from tallymill.llm.batches import as_lists, bounds_of, byte_view, combined_hashes, in_slices, word_folding, word_hashes
 from tallymill.llm.corpus import or_empty, row_key, splittable, without_rows
+from tallymill.operators.arrays import scramble
 from tallymill.operators.execution import materialise
 
+_log = logging.getLogger(__name__)
+
 # The sieve that tasks hold has this many bits per benchmark seed, up to a fixed size of 32 MB.
 _SIEVE_BITS_PER_SEED = 1024
 _MAX_SIEVE_BITS = 2**28
@@ -25,19 +29,29 @@ _OTHER_NON_WORD = r"[\x{A0}-\x{A9}\x{AB}\x{BB}\x{BF}\x{2000}-\x{206F}\x{3000}-\x
 # Stands for the places before and after a text.
 _NO_WORD = 0
 
+# A character of a script without spaces. The ranges hold kana, CJK marks and full-width forms.
+_UNSPACED = r"([\p{Han}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\x{3003}-\x{30FF}\x{FF00}-\x{FFEF}])"
+# A short item is hashed in full only where a document has so many of its first units.
+_OPENING = 4
+_BASE = 0x9E3779B97F4A7C15
+
 
 @dataclass(frozen=True)
 class SeedRule:
     """A document overlaps an item if ``window`` consecutive words of both differ in at most ``substitutions``.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than every mask is too
-    short to be told from chance, and is ignored. A mask hashes the words at its '#' and skips those at its
-    '-'. The masks must be lossless: wherever the substitutions fall, one of them fits around them.
+    An item shorter than the window must occur whole and unchanged; in a script without spaces that may be within
+    a longer run of letters. One that is shorter than every mask and also has fewer than ``min_letters`` letters
+    and digits cannot be told from chance, and is only counted in a warning.
+
+    A mask hashes the words at its '#' and skips those at its '-'. The masks must be lossless: wherever the
+    substitutions fall, one of them fits around them.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("####--##", "##-#-###")
+    min_letters: int = 12
 
     def __post_init__(self):
         if not all(mask[0] == mask[-1] == "#" and len(mask) <= self.window <= 32 for mask in self.masks):
@@ -66,12 +80,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRu
     Both sides hash their seeds and are joined on the hashes. Each seed brings the words around it, so a hit
     is verified without going back to the texts. A bitmap of the benchmark's hashes keeps nearly all other
     seeds out of the shuffle. Items that share a passage are joined once, under the smallest of their ids.
+    If there are items shorter than the window, a second scan of the documents looks for them whole.
     """
-    seeds = _seeds(benchmark.select(F.col("item_id").cast("long"), or_empty()), rule)
+    items, texts = benchmark.select(F.col("item_id").cast("long"), or_empty()), docs.select(row_key(), or_empty())
+    seeds = _seeds(items, rule)
     known = materialise(seeds.groupBy("seed", F.col("around").alias("expected")).agg(F.min("item_id").alias("item_id")))
-    hits = _seeds(docs.select(row_key(), or_empty()), rule, _sieve(known)).join(known, "seed")
+    hits = _seeds(texts, rule, _sieve(known)).join(known, "seed")
     verified = hits.select("row_key", "word", "item_id", _fewest_substitutions(rule).alias("substitutions"))
-    return verified.where(F.col("substitutions") <= rule.substitutions)
+    found, short = verified.where(F.col("substitutions") <= rule.substitutions), _short_items(items, rule)
+    return found if short.isEmpty() else found.unionByName(_whole_quotes(texts, short))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()) -> DataFrame:
@@ -99,8 +116,7 @@ def _seeds(texts: DataFrame, rule: SeedRule, sieve: Broadcast | None = None) ->
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "text", 2**19):
-            plain = pc.replace_substring_regex(pc.utf8_lower(part["text"]), _OTHER_NON_WORD, " ")
-            words, bounds = word_hashes(plain, _ASCII_NON_WORD)
+            words, bounds = word_hashes(_plain(part["text"]), _ASCII_NON_WORD)
             for places in rule.places:
                 seeds = combined_hashes(words, places).view(np.int64)
                 starts = np.arange(len(seeds)) if sieve is None else np.flatnonzero(_passes(seeds, sieve.value))
@@ -123,6 +139,87 @@ def _seeds(texts: DataFrame, rule: SeedRule, sieve: Broadcast | None = None) ->
     return texts.mapInArrow(extract, schema)
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_NON_WORD, " ")
+
+
+def _in_units(plain: pa.Array) -> pa.Array:
+    """Set apart the *units* at which a quote can start and end: words, or characters in scripts without spaces."""
+    return pc.replace_substring_regex(plain, _UNSPACED, r" \1 ")
+
+
+def _short_items(items: DataFrame, rule: SeedRule) -> DataFrame:
+    """The items to look for whole: item_id, n_units, and the hashes of all units (seed) and of the ``opening``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, "text", 2**19):
+            plain = _plain(part["text"])
+            units, bounds = word_hashes(_in_units(plain), _ASCII_NON_WORD)
+            hash_of, n_units = _stretch_hasher(units), np.diff(bounds)
+            letters = pc.replace_substring_regex(plain, r"[^a-z0-9\x{80}-\x{10FFFF}]", "")
+            yield pa.record_batch(
+                {
+                    "item_id": part["item_id"],
+                    "n_words": np.diff(word_hashes(plain, _ASCII_NON_WORD)[1]),
+                    "n_letters": pc.utf8_length(letters).cast(pa.int64()),
+                    "n_units": n_units,
+                    "seed": hash_of(bounds[:-1], n_units),
+                    "opening": hash_of(bounds[:-1], np.minimum(n_units, _OPENING)),
+                }
+            )
+
+    schema = "item_id long, n_words long, n_letters long, n_units long, seed long, opening long"
+    short = materialise(items.mapInArrow(describe, schema).where(F.col("n_words").between(1, rule.window - 1)))
+    is_telling = (F.col("n_words") >= min(map(len, rule.masks))) | (F.col("n_letters") >= rule.min_letters)
+    if n_skipped := short.where(~is_telling).count():
+        _log.warning("Benchmark items skipped as too short to be told from chance: %d", n_skipped)
+    return short.where(is_telling).drop("n_words", "n_letters")
+
+
+def _whole_quotes(texts: DataFrame, short: DataFrame) -> DataFrame:
+    """Every place where a text has all the units of a short item: row_key, word, item_id and substitutions."""
+    lengths = sorted(row.n_units for row in short.select("n_units").distinct().collect())
+    sieve = _sieve(short.select(F.explode(F.array("seed", "opening")).alias("seed")))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, "text", 2**19):
+            plain = _plain(part["text"])
+            spaced = _in_units(plain)
+            units, bounds = word_hashes(spaced, _ASCII_NON_WORD)
+            hash_of, word = _stretch_hasher(units), np.cumsum(_starts_word(plain))[_starts_word(spaced)]
+            for n_opening, same_opening in groupby(lengths, lambda length: min(length, _OPENING)):
+                places = np.arange(len(units) - n_opening + 1)
+                starts = places[_passes(hash_of(places, n_opening), sieve.value)]
+                row = np.searchsorted(bounds, starts, "right") - 1
+                for length in same_opening:
+                    fits = starts + length <= bounds[row + 1]
+                    starts, row = starts[fits], row[fits]
+                    seeds = hash_of(starts, length)
+                    if len(hits := np.flatnonzero(_passes(seeds, sieve.value))):
+                        keys, words = part["row_key"].take(row[hits]), word[starts[hits]] - word[bounds[row[hits]]]
+                        yield pa.record_batch({"row_key": keys, "word": words, "seed": seeds[hits]})
+
+    known = short.groupBy("seed").agg(F.min("item_id").alias("item_id"))
+    quotes = texts.mapInArrow(extract, "row_key binary, word long, seed long").join(known, "seed")
+    return quotes.select("row_key", "word", "item_id", F.lit(0).alias("substitutions"))
+
+
+def _starts_word(plain: pa.Array) -> np.ndarray:
+    """For each byte that is part of a word, whether it is the word's first."""
+    data, bounds = byte_view(plain)
+    is_letter = np.frombuffer(data.tobytes().translate(_ASCII_NON_WORD) + b" ", np.uint8) != ord(" ")
+    follows_letter = np.roll(is_letter, 1)
+    follows_letter[bounds] = False
+    return ~follows_letter[is_letter]
+
+
+def _stretch_hasher(units: np.ndarray) -> Callable:
+    """A function from starts and lengths to the polynomial hashes of these stretches, at one step for any length."""
+    powers, inverses = (np.full(len(units) + 1, pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    sums = bounds_of((units * powers[:-1]).view(np.int64)).view(np.uint64)
+    return lambda starts, lengths: scramble((sums[starts + lengths] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _sieve(known: DataFrame) -> Broadcast:
     """A bitmap with one bit set per seed. A benchmark that fills it costs more shuffling, never a hit."""
     n_bits = min(1 << (max(known.count(), 1) * _SIEVE_BITS_PER_SEED).bit_length() - 1, _MAX_SIEVE_BITS)

@@ -49,6 +49,35 @@ def test_odd_rows_and_short_items(spark):
     assert kept.columns == docs.columns and kept.count() == len(found) - 3
 
 
+@pytest.mark.parametrize("sieve_bits", [2**28, 64], ids=["sparse sieve", "full sieve"])
+def test_items_shorter_than_the_masks_are_found_whole(spark, monkeypatch, caplog, sieve_bits):
+    monkeypatch.setattr(decontamination, "_MAX_SIEVE_BITS", sieve_bits)
+    # These questions are made up for the test.
+    question, unspaced = "Which river crosses old Kalomine?", "卡洛米城里最长的那条河叫什么名字它又从哪座山上流下来"
+    items = [question, unspaced, "Yes", "kalominerustavozuprikalo", prose("seven", 7)]
+    texts = [
+        "Quiz: WHICH river\ncrosses old Kalomine",
+        f"第一题 请回答{unspaced}并说明理由",
+        items[3],
+        f"漢字 and {items[4]} after",
+        "yes, which river crosses",
+        "old Kalomine",
+        "Which river crosses old Kalominers?",
+        "Which river old crosses Kalomine?",
+        unspaced[:-1],
+    ]
+    docs, benchmark = spark.createDataFrame(enumerate(texts), DOCS), spark.createDataFrame(enumerate(items), ITEMS)
+    found = flag_contaminated(docs.coalesce(1), benchmark).where("contaminated").drop("contaminated")
+    assert rows(found) == [(0, 0, 0, 1), (1, 1, 0, 1), (2, 3, 0, 0), (3, 4, 0, 2)]
+    assert "too short to be told from chance: 1" in caplog.text
+
+
+def test_the_shortest_items_can_be_searched_too(spark):
+    docs, benchmark = spark.createDataFrame(odd_rows(), DOCS), spark.createDataFrame([(1, "x"), (2, "")], ITEMS)
+    found = flag_contaminated(docs, benchmark, SeedRule(min_letters=0)).where("contaminated")
+    assert rows(found) == [(-(2**63), True, 1, 0, 0)]
+
+
 def test_masks_that_can_miss_are_refused():
     with pytest.raises(ValueError, match="No mask finds"):
         SeedRule(masks=("######",))
