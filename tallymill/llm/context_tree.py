@@ -36,6 +36,8 @@ class Level(NamedTuple):
     n_symbols: np.ndarray
     # How often the parent saw the node's symbols. An escape from the node rules those out.
     totals_in_parent: np.ndarray
+    # The weight that pruned symbols left to the node's escape.
+    pruned: np.ndarray
 
 
 def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
@@ -43,16 +45,31 @@ def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
     levels: list[Level] = []
     for depth in range(order + 1):
         shortened, group = np.unique(grams & _newest(depth + 1), return_inverse=True)
-        seen = np.bincount(group, counts)
-        in_parent = np.ones(len(shortened))
-        if levels:
-            in_parent = levels[-1].counts[np.searchsorted(levels[-1].grams, shortened & _newest(depth))]
-        nodes = run_starts(shortened >> 8)
-        sums = [np.add.reduceat(values, nodes) for values in (seen, np.ones(len(seen)), in_parent)]
-        levels.append(Level(shortened, seen, shortened[nodes] >> 8, *sums))
+        levels.append(_next_level(levels, shortened, np.bincount(group, counts)))
     return levels
 
 
+def with_pruned_level(levels: list[Level], grams: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> list[Level]:
+    """The tree with one more level, which holds only these sorted grams.
+
+    ``weights`` has, for each gram, the total and the number of symbols of its context added up before pruning.
+    A kept gram thus costs what it does in the whole tree, and the weight of the others goes to the escape.
+    """
+    if not len(grams):
+        return levels
+    level = _next_level(levels, grams, counts.astype(float))
+    return [*levels, level._replace(pruned=weights[run_starts(grams >> 8)] - level.totals - level.n_symbols)]
+
+
+def _next_level(levels: list[Level], grams: np.ndarray, seen: np.ndarray) -> Level:
+    in_parent = np.ones(len(grams))
+    if levels:
+        in_parent = levels[-1].counts[np.searchsorted(levels[-1].grams, grams & _newest(len(levels)))]
+    nodes = run_starts(grams >> 8)
+    sums = [np.add.reduceat(values, nodes) for values in (seen, np.ones(len(seen)), in_parent)]
+    return Level(grams, seen, grams[nodes] >> 8, *sums, np.zeros(len(nodes)))
+
+
 def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     """The bits that the last byte of each gram costs, by escape method C with full exclusion.
 
@@ -66,7 +83,7 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
         node, is_known = _find(level.contexts, (grams[waiting] >> 8) & _newest(depth))
         here, node = waiting[is_known], node[is_known]
         entry, is_seen = _find(level.grams, grams[here] & _newest(depth + 1))
-        escape = np.maximum(level.n_symbols[node] - n_ruled_out[here], 1)
+        escape = np.maximum(level.n_symbols[node] - n_ruled_out[here], 1) + level.pruned[node]
         weight = np.where(is_seen, level.counts[entry], escape)
         bits[here] += np.log2((level.totals[node] - ruled_out[here] + escape) / weight)
         is_coded[here] = is_seen

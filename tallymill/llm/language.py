@@ -6,17 +6,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import SLICE_BYTES, byte_view, in_slices
-from tallymill.llm.context_tree import MAX_ORDER, Level, byte_grams, code_lengths, grow_tree
+from tallymill.llm.context_tree import MAX_ORDER, Level, byte_grams, code_lengths, grow_tree, with_pruned_level
 from tallymill.llm.corpus import in_small_batches, or_empty, row_key, without_rows
 from tallymill.operators.arrays import run_starts
+from tallymill.operators.execution import materialise
 from tallymill.operators.ranking import with_rank
 
 UNDETERMINED = "und"
 
+# A task sends its counts on once it holds so many.
+_MAX_TALLIED = 1_000_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -27,12 +31,15 @@ class LanguageModel:
 
 
 @in_small_batches
-def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_000_000) -> LanguageModel:
+def train_languages(labelled: DataFrame, order: int = 3, max_entries: int | None = None) -> LanguageModel:
     """Count, over every byte of every (``text``, ``lang``) row, which byte follows which ``order`` bytes.
 
-    Tasks send only their counts. The model is broadcast, so the languages share ``max_entries`` counts
-    equally, and one that has more keeps its most frequent; the escapes cover the rest. Rows with a null
-    language or without text teach nothing, and a repeated row counts each time.
+    Tasks send only their counts, and the model keeps them all. Rows with a null language or without text teach
+    nothing, and a repeated row counts each time.
+
+    The model is broadcast. For a smaller one, ``max_entries`` bounds the longest grams of all languages together:
+    if there are more, the languages take turns to keep their most frequent. Shorter contexts and the weight of
+    each context still come from all counts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
@@ -44,21 +51,39 @@ def train_languages(labelled: DataFrame, order: int = 3, max_entries: int = 1_00
                 texts = part["text"].filter(pc.equal(part["lang"], lang))
                 tally = np.array(np.unique(byte_grams(*byte_view(texts), order), return_counts=True))
                 tallies[lang] = _added(tallies[lang], tally) if lang in tallies else tally
-            if sum(tally.shape[1] for tally in tallies.values()) > max_entries:
+            if sum(tally.shape[1] for tally in tallies.values()) > _MAX_TALLIED:
                 yield from _drained(tallies)
         yield from _drained(tallies)
 
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
     partial_counts = usable.mapInArrow(count, "lang string, gram long, n long")
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    ranked = with_rank(counts, [F.desc("n"), "gram"], by=["lang"])
-    share = max_entries // max(ranked.select("lang").distinct().count(), 1)
-    entries = ranked.where(F.col("rank") <= share).select("lang", "gram", "n").toArrow()
-    trees = {}
-    for lang in sorted(entries["lang"].unique().to_pylist()):
-        own = entries.filter(pc.equal(entries["lang"], lang))
-        trees[lang] = grow_tree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    if max_entries is not None:
+        counts = materialise(counts)
+        if counts.count() > max_entries:
+            return LanguageModel(order, _pruned_trees(counts, order, max_entries))
+    return LanguageModel(order, _whole_trees(counts, order))
+
+
+def _whole_trees(counts: DataFrame, order: int) -> dict[str, list[Level]]:
+    entries = counts.select("lang", "gram", "n").toArrow()
+    names = sorted(entries["lang"].unique().to_pylist())
+    return {lang: grow_tree(*_columns_of(entries, lang), order) for lang in names}
+
+
+def _pruned_trees(counts: DataFrame, order: int, max_entries: int) -> dict[str, list[Level]]:
+    shortened = F.col("gram").bitwiseAND(256**order - 1).alias("gram")
+    parents = _whole_trees(counts.groupBy("lang", shortened).agg(F.sum("n").alias("n")), order - 1)
+    weight = F.sum(F.col("n") + 1).over(Window.partitionBy("lang", F.shiftright("gram", 8)))
+    ranked = with_rank(counts.withColumn("weight", weight), [F.desc("n"), "gram"], by=["lang"])
+    in_turns = with_rank(ranked.drop("n_ranked").withColumnRenamed("rank", "turn"), ["turn", "lang"])
+    kept = in_turns.where(F.col("rank") <= max_entries).select("lang", "gram", "n", "weight").toArrow().sort_by("gram")
+    return {lang: with_pruned_level(levels, *_columns_of(kept, lang)) for lang, levels in parents.items()}
+
+
+def _columns_of(entries: pa.Table, lang: str) -> list[np.ndarray]:
+    own = entries.filter(pc.equal(entries["lang"], lang)).drop_columns("lang")
+    return [column.to_numpy() for column in own.columns]
 
 
 def _added(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -82,6 +82,32 @@ def test_ties_and_the_bound_on_the_model(spark):
     assert identify_languages(spark.createDataFrame([(1, "kalo")], DOCS), model).first()[2:4] == ("a", 0.5)
 
 
+def test_every_count_is_kept_beyond_a_million(spark):
+    # Made up for the test: random letters, so that nearly every gram is new.
+    noise = np.random.default_rng(1).integers(33, 127, 1_100_000, np.uint8).tobytes().decode()
+    deepest = train_languages(spark.createDataFrame([(noise, "a")], LABELLED)).trees["a"][-1]
+    assert len(deepest.grams) > 1_000_000 and deepest.counts.sum() == len(noise)
+
+
+def test_a_bound_that_the_total_meets_prunes_nothing(spark):
+    texts = {"a": prose(1, 300), "b": "ung"}
+    sizes = [len(set(grams_of([text], 3))) for text in texts.values()]
+    model = train_languages(spark.createDataFrame(zip(texts.values(), texts), LABELLED), max_entries=sum(sizes))
+    assert [len(tree[-1].grams) for tree in model.trees.values()] == sizes
+
+
+@pytest.mark.parametrize("order", [0, 3])
+def test_pruning_changes_neither_shorter_contexts_nor_the_cost_of_kept_grams(spark, order):
+    text = prose(1, 300) + " Q"
+    whole = grow_tree(*np.unique(grams_of([text], order), return_counts=True), order)
+    pruned = train_languages(spark.createDataFrame([(text, "a")], LABELLED), order, max_entries=12).trees["a"]
+    kept = pruned[-1].grams
+    np.testing.assert_equal(pruned[:-1], whole[:-1])
+    assert len(kept) == 12 and code_lengths(pruned, kept) == pytest.approx(code_lengths(whole, kept))
+    for context in whole[-1].contexts:
+        assert np.exp2(-code_lengths(pruned, context * 256 + np.arange(256))).sum() == pytest.approx(1)
+
+
 def test_nothing_to_learn_from(spark, labelled):
     model = train_languages(labelled.limit(0))
     assert identify_languages(spark.createDataFrame([(1, "kalo")], DOCS), model).first().lang_pred == "und"
