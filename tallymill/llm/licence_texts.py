@@ -1,6 +1,7 @@
 """A starter catalogue of licence texts and notices, by SPDX identifier. Any table of the same shape can replace it."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,16 +89,38 @@ _LICENCES = {
     "MPL-2.0": ("copyleft", ["Mozilla Public License, version 2.0"], [_MPL_NOTICE]),
 }
 
+# The published files of long licences. That of a GPL does not say whether later versions apply, so it has both ids.
+_FILES = {
+    "Apache-2.0": "Apache-2.0.txt",
+    "CC-BY-SA-4.0": "CC-BY-SA-4.0.txt",
+    "CC0-1.0": "CC0-1.0.txt",
+    "GPL-2.0-only": "GPL-2.0.txt",
+    "GPL-2.0-or-later": "GPL-2.0.txt",
+    "GPL-3.0-only": "GPL-3.0.txt",
+    "GPL-3.0-or-later": "GPL-3.0.txt",
+    "MPL-2.0": "MPL-2.0.txt",
+}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "the", "a")
 
 
+def _entire_texts(licence: str) -> list[str]:
+    """A long licence as published, and without the advice on applying it, which copies often leave out."""
+    if licence not in _FILES:
+        return []
+    text = (files("tallymill.llm") / "licence_files" / _FILES[licence]).read_text("utf-8")
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return [text, terms + end, terms] if end else [text]
+
+
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """(licence, family, text): each wording with and without a title, and the usual one-line statements."""
+    """(licence, family, text): each wording with and without a title, entire files, and usual one-line statements."""
     for licence, (family, names, wordings) in _LICENCES.items():
         titles = ["", *(f"{article} {name}" for name in names for article in ("", "The"))]
-        texts = [f"{title}\n\n{wording}" for wording in wordings for title in titles]
+        texts = [f"{title}\n\n{wording}" for wording in wordings for title in titles] + _entire_texts(licence)
         texts += [
             f"{subject} {verb} under {article} {name}"
             for subject in _SUBJECTS
