@@ -1,6 +1,8 @@
-"""Comparing tables, and stopping streams."""
+"""Comparing tables, measuring shuffles, and stopping streams."""
 
 import math
+from contextlib import suppress
+from pathlib import Path
 
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +27,23 @@ def rows(df):
     return in_order(map(tuple, df.collect()))
 
 
+def shuffled_bytes(spark):
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def shuffle_files(spark):
+    """The size of each shuffle file that is on disk now, by its path."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def in_order(tuples):
     return sorted(tuples, key=lambda row: [f"{cell:.8g}" if isinstance(cell, float) else repr(cell) for cell in row])
 

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tallymill.llm import jaccard_join
 from tallymill.llm.components import connected_components
+from tallymill.llm.corpus import join_few
 from tallymill.llm.count_tree import CountTree, count_vectors
 from tallymill.llm.jaccard_join import Similarity, drop_near_copies, similar_components, similar_pairs
-from tests.helpers import in_order, rows
+from tests.helpers import in_order, rows, shuffle_files, shuffled_bytes
 from tests.llm.made_up import DOCS, odd_rows, prose, with_changes, with_clashing_columns
 
 
@@ -85,6 +86,29 @@ def test_cutting_cells_into_tiles_loses_no_link(spark, as_if_large, monkeypatch)
     assert rows(found.drop("row_key")) == brute_force(hard_corpus())
 
 
+def test_waves_lose_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MIN_WAVE_SHINGLES", 1)
+    found = similar_components(spark.createDataFrame(hard_corpus(), DOCS))
+    assert rows(found.drop("row_key")) == brute_force(hard_corpus())
+
+
+def test_shuffled_signatures_and_texts_do_not_stay_on_disk(spark, as_if_large):
+    documents = [(n, with_changes(prose(n // 2, 3_000), [n], n)) for n in range(60)]
+    before = shuffle_files(spark)
+    found = similar_components(spark.createDataFrame(documents, DOCS))
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < sum(len(text) for _, text in documents) / 10
+    assert rows(found.select("doc_id", "component_id")) == in_order((n, n - n % 2) for n in range(60))
+
+
+def test_unwanted_texts_stay_out_of_a_shuffled_join(spark, as_if_large):
+    documents = [(n, prose(n, 1_000)) for n in range(200)]
+    before = shuffled_bytes(spark)
+    found = rows(join_few(spark.createDataFrame(documents, DOCS), spark.range(0, 200, 50).toDF("doc_id"), "doc_id"))
+    assert found == in_order(documents[::50])
+    assert shuffled_bytes(spark) - before < sum(len(text) for _, text in documents) / 10
+
+
 def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 16)
     documents = sorted(row for row in hard_corpus() if row[0] is not None and shingles(row[1]))
