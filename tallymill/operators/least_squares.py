@@ -16,6 +16,7 @@ from tallymill.operators.arrays import as_list_array, as_matrix, run_starts
 Sums = tuple[np.ndarray, np.ndarray]
 
 _SOLUTION = "n_rows bigint, factors array<float>, squared_error double, squared_norms double"
+_RUNS_AT_ONCE = 1024
 
 
 def ridge_per_key(rows: DataFrame, size: int, penalty: float, keys_are_split: bool) -> DataFrame:
@@ -47,14 +48,35 @@ def ridge_per_key(rows: DataFrame, size: int, penalty: float, keys_are_split: bo
     return together.mapInArrow(lambda batches: solve(_stored_moments(batches)), schema)
 
 
-def run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def moment_count(size: int) -> int:
+    """How many sums stand for the rows of one key, for an x of this size."""
+    return 1 + (size + 1) * (size + 2) // 2
+
+
+def run_moments(
+    vectors: np.ndarray, which: np.ndarray, y: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """Per run of rows, one column: how many of them count, then the upper triangle of their sum of z z' for z = (x, y).
 
-    ``x`` has a column per row, and ``counts`` is false for the rows to be left out.
+    ``which`` says for each row which of the ``vectors`` is its x, and ``counts`` is false for the rows to be left out.
+    Runs of equal length are multiplied as one stack of matrices, so no product is ever held per row.
     """
-    z = np.ascontiguousarray(np.vstack([x, y])) * counts
-    products = [np.add.reduceat(z[i] * z[i:], starts, axis=1) for i in range(len(z))]
-    return np.vstack([np.add.reduceat(counts, starts), *products])
+    size = vectors.shape[1]
+    # Rows that are left out take the extra vector of zeros.
+    table = np.pad(vectors.astype(np.float64), (0, 1))
+    which, y = np.where(counts, which, len(vectors)), y * counts
+    upper = np.ravel_multi_index(np.triu_indices(size + 1), (size + 1, size + 1))
+    moments = np.empty((len(starts), moment_count(size)))
+    moments[:, 0] = np.add.reduceat(counts, starts)
+    lengths = np.diff(starts, append=len(y))
+    by_length = np.argsort(lengths, kind="stable")
+    cuts = np.union1d(run_starts(lengths[by_length]), np.arange(0, len(starts), _RUNS_AT_ONCE))
+    for runs in np.split(by_length, cuts[1:]):
+        rows = starts[runs, None] + np.arange(lengths[runs[0]])
+        z = table.take(which.take(rows), axis=0)
+        z[:, :, size] = y.take(rows)
+        moments[runs, 1:] = (z.transpose(0, 2, 1).copy() @ z).reshape(len(runs), -1).take(upper, axis=1)
+    return moments.T
 
 
 def solve_ridge(moments: np.ndarray, size: int, penalty: float) -> np.ndarray:
@@ -83,9 +105,9 @@ def _square(moments: np.ndarray, size: int) -> np.ndarray:
 
 def _row_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
     for batch in filter(len, batches):
-        keys, x, y = batch.column(0).to_numpy(), as_matrix(batch.column(1)).T, batch.column(2).to_numpy()
+        keys, x, y = batch.column(0).to_numpy(), as_matrix(batch.column(1)), batch.column(2).to_numpy()
         starts = run_starts(keys)
-        yield keys[starts], run_moments(x, y, starts, np.ones(len(keys), bool))
+        yield keys[starts], run_moments(x, np.arange(len(keys)), y, starts, np.ones(len(keys), bool))
 
 
 def _stored_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:

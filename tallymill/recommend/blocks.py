@@ -34,22 +34,18 @@ _BLOCK = pa.schema(
         "other": pa.list_(pa.int32()),
         "rating": pa.list_(pa.float64()),
         "fold": pa.list_(pa.int32()),
+        # The places of the ratings, in the order of their other id.
+        "by_other": pa.list_(pa.int32()),
         # Per pair of an id and a block of the other side that needs its vector.
         "senders": pa.list_(pa.int32()),
         "receivers": pa.list_(pa.int64()),
     }
 )
+EXCHANGED_COLUMNS = [name for name in _BLOCK.names[1:] if name != "by_other"]
 
-# Several kinds of row share one table:
-# - a message has the receiving ``block``, ids as ``keys`` and their vectors as ``values``;
-# - a request is a message for one split id, whose vector is not known yet;
-# - a part has a split ``id``, and one block's sums for it as ``values``;
-# - a result has an ``id``, a ``model`` and the remaining columns.
-_OUTPUT = pa.schema(
+# One row per model and id with training ratings.
+RESULT = pa.schema(
     {
-        "block": pa.int64(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
         "id": pa.int64(),
         "model": pa.int64(),
         "n_rows": pa.int64(),
@@ -59,6 +55,13 @@ _OUTPUT = pa.schema(
     }
 )
 
+# Several kinds of row share one table:
+# - a message has the receiving ``block``, ids as ``keys`` and their vectors as ``values``;
+# - a request is a message for one split id, whose vector is not known yet;
+# - a part has a split ``id``, and one block's sums for it as ``values``;
+# - a result has an ``id``, a ``model`` and the remaining columns.
+_OUTPUT = pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("values", pa.binary()), *RESULT])
+
 
 class Blocks(NamedTuple):
     """One side of the matrix."""
@@ -68,8 +71,9 @@ class Blocks(NamedTuple):
     has_split_ids: bool
 
 
-def pack_blocks(ratings: DataFrame, n_blocks: int) -> DataFrame:
-    """From rows of block, id, is_split, other (its id), receiver (its block), rating and fold, to one row per block."""
+def pack_blocks(ratings: DataFrame, n_blocks: int, columns: Sequence[str]) -> DataFrame:
+    """From rows of block, id, is_split, other (its id), receiver (its block), rating and fold, to one row per block
+    with its number and the named arrays."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
@@ -77,11 +81,12 @@ def pack_blocks(ratings: DataFrame, n_blocks: int) -> DataFrame:
         others, other = np.unique(rows["other"], return_inverse=True)
         receivers, senders = np.divmod(np.unique(rows["receiver"].to_numpy() * len(ids) + senders), len(ids))
         is_split, rating, fold = (rows[name].to_numpy() for name in ("is_split", "rating", "fold"))
-        arrays = [ids, starts, is_split[starts], others, other, rating, fold, senders, receivers]
+        by_other = np.argsort(other, kind="stable")
+        arrays = [ids, starts, is_split[starts], others, other, rating, fold, by_other, senders, receivers]
         return pa.table([[rows["block"][0]], *([values] for values in arrays)], names=_BLOCK.names).cast(_BLOCK)
 
     packed = ratings.repartition(n_blocks, "block").groupBy("block").applyInArrow(pack, from_arrow_schema(_BLOCK))
-    return packed.repartition(n_blocks, "block").sortWithinPartitions("block")
+    return packed.select("block", *columns)
 
 
 @dataclass(frozen=True)
@@ -95,17 +100,17 @@ class Solver:
 
     def solve_block(self, block: pa.StructScalar, results: bool) -> Iterator[pa.RecordBatch]:
         """The output of a block, given the vectors in its ``mail`` or else the start."""
-        arrays = (block[name].values.to_numpy(zero_copy_only=False) for name in _BLOCK.names[1:])
+        arrays = (block[name].values.to_numpy(zero_copy_only=False) for name in EXCHANGED_COLUMNS)
         ids, starts, is_split, others, other, rating, fold, senders, receivers = arrays
         if "mail" in block.keys():
             keys, values = block["mail"].values.flatten()
             by_id = np.argsort(_joined(keys, np.int64))
             vectors = _joined(values, np.float32).reshape(len(others), -1, self.rank)[by_id]
         else:
-            vectors = np.stack([self._start(others, seed) for seed in self.seeds], axis=1)
+            vectors = np.stack([self.start(others, seed) for seed in self.seeds], axis=1)
         moments = np.stack(
             [
-                run_moments(vectors[:, model].T.take(other, axis=1), rating, starts, fold != held_out)
+                run_moments(vectors[:, model], other, rating, starts, fold != held_out)
                 for model, held_out in enumerate(self.held_out_folds)
             ]
         )
@@ -135,17 +140,22 @@ class Solver:
         keys, values = ([content[letter].tobytes() for letter in letters] for content in (ids, vectors))
         yield _rows(block=receivers[firsts], keys=keys, values=values)
         for model, sums in enumerate(moments) if results else ():
-            is_trained = sums[0] > 0
-            factors, sums = solved[model][is_trained], sums[:, is_trained]
-            about = {"id": ids[is_trained], "model": np.full(len(factors), model), "n_rows": sums[0].astype(np.int64)}
-            yield _rows(**about, factors=as_list_array(factors), **fit_quality(sums, factors))
+            yield _rows(**result_columns(ids, model, sums, solved[model]))
 
-    def _start(self, ids: np.ndarray, seed: int) -> np.ndarray:
+    def start(self, ids: np.ndarray, seed: int) -> np.ndarray:
         """Values from -0.5 to 0.5. Hashed from the ids, they are the same on any cluster and in any retried task."""
         axes = scramble(scramble(np.array([seed])) + np.arange(self.rank, dtype=np.uint64))
         return (scramble(scramble(ids)[:, None] + axes).view(np.int64) / 2.0**64).astype(np.float32)
 
 
+def result_columns(ids: np.ndarray, model: int, moments: np.ndarray, vectors: np.ndarray) -> dict:
+    """The columns of ``RESULT`` for one model, from the ids' normal equations and their solutions."""
+    is_trained = moments[0] > 0
+    factors, sums = vectors[is_trained], moments[:, is_trained]
+    about = {"id": ids[is_trained], "model": np.full(len(factors), model), "n_rows": sums[0].astype(np.int64)}
+    return {**about, "factors": as_list_array(factors), **fit_quality(sums, factors)}
+
+
 def renew(solver: Solver, side: Blocks, received: DataFrame | None, results: bool) -> DataFrame:
     """Solve one side given the other's output, or given the start if there is none yet.
 
