@@ -35,3 +35,17 @@ def test_sweeping_and_exchanging_give_the_same_vectors(spark, use_cores, monkeyp
     swept = trainer.fit(QUICK, held_out_fold=1)
     monkeypatch.setattr(als, "MAX_SUM_BYTES", 0)
     assert_same_vectors(swept, trainer.fit(QUICK, held_out_fold=1))
+
+
+@pytest.mark.parametrize(("max_sum_bytes", "model_bytes"), [(2**20, 53 * 88), (0, 101 * 12)], ids=["sums", "vectors"])
+def test_no_more_models_share_a_pass_than_fit_in_memory(spark, monkeypatch, max_sum_bytes, model_bytes):
+    columns = "id % 101 AS user_id", "id % 53 AS movie_id", "id % 7 / 2 AS rating", "int(id % 3) AS fold"
+    trainer, fits = als.AlsTrainer(spark.range(3_000).selectExpr(*columns)), [(QUICK, fold) for fold in range(3)]
+    together, iterate, sizes = trainer.fit_all(fits), trainer.iterate, []
+    monkeypatch.setattr(als, "MAX_SUM_BYTES", max_sum_bytes)
+    monkeypatch.setattr(als, "SHARED_PASS_BYTES", 2 * model_bytes)
+    monkeypatch.setattr(trainer, "iterate", lambda group, **more: sizes.append(len(group)) or iterate(group, **more))
+    apart = trainer.fit_all(fits)
+    assert sorted(sizes) == [1, 2]
+    for fit in fits:
+        assert_same_vectors(apart[fit], together[fit])
