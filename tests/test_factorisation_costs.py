@@ -1,8 +1,12 @@
 """What a factorisation shuffles and holds in memory, and that saving on either changes no vector."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
-from tallymill.recommend import als
+from tallymill.operators.least_squares import run_moments
+from tallymill.recommend import als, sweeps
 from tests.helpers import shuffled_bytes
 
 QUICK = als.AlsSettings(rank=3, iterations=2)
@@ -49,3 +53,33 @@ def test_no_more_models_share_a_pass_than_fit_in_memory(spark, monkeypatch, max_
     assert sorted(sizes) == [1, 2]
     for fit in fits:
         assert_same_vectors(apart[fit], together[fit])
+
+
+def test_normal_equations_take_less_memory_than_a_vector_per_rating():
+    rng = np.random.default_rng(1)
+    vectors, which, y = rng.random((500, 10)), rng.integers(500, size=250_000), rng.random(250_000)
+    starts, counts = np.unique([0, *rng.integers(250_000, size=3_000)]), y > 0.2
+    tracemalloc.start()
+    moments = run_moments(vectors, which, y, starts, counts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    z = np.column_stack([vectors[which], y]) * counts[:, None]
+    expected = [(run.T @ run)[np.triu_indices(11)] for run in np.split(z, starts[1:])]
+    assert peak < z.nbytes / 2
+    assert moments[0].sum() == counts.sum() and np.allclose(moments[1:].T, expected)
+
+
+def test_a_sweeping_task_gets_its_blocks_one_at_a_time(spark, use_cores, monkeypatch):
+    per_model = sweeps._per_model
+
+    def watched(solver, batches):
+        for batch in batches:
+            if len(batch) > 1:
+                raise MemoryError("Several blocks came in one batch.")
+            yield from per_model(solver, [batch])
+
+    use_cores(1)
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 100_000)
+    monkeypatch.setattr(sweeps, "_per_model", watched)
+    table = spark.range(200_000).selectExpr("id % 1009 AS user_id", "id % 53 AS movie_id", "id % 7 / 2 AS rating")
+    assert [row.n_ratings for row in als.als_convergence(table, QUICK).collect()] == [200_000] * 2
