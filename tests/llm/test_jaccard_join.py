@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.llm import jaccard_join
 from tallymill.llm.components import connected_components
@@ -92,7 +93,10 @@ def test_waves_lose_no_link(spark, as_if_large, monkeypatch):
     assert rows(found.drop("row_key")) == brute_force(hard_corpus())
 
 
-def test_shuffled_signatures_and_texts_do_not_stay_on_disk(spark, as_if_large):
+def test_shuffled_signatures_and_texts_do_not_stay_on_disk(spark, as_if_large, monkeypatch):
+    # Holding on to the plans keeps a chance garbage collection from dropping their files.
+    plans, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: plans.append(df) or checkpoint(df))
     documents = [(n, with_changes(prose(n // 2, 3_000), [n], n)) for n in range(60)]
     before = shuffle_files(spark)
     found = similar_components(spark.createDataFrame(documents, DOCS))
