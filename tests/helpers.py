@@ -27,6 +27,13 @@ def rows(df):
     return in_order(map(tuple, df.collect()))
 
 
+def made_up_examples(spark, n_rows, scale="1"):
+    """Examples in two tasks, with 4 features of 5 values each and a label that follows two of them and chance."""
+    values = ", ".join(f"(pmod(hash(id, {position}), 5) - 2) * {scale}" for position in range(4))
+    drawn = spark.range(n_rows, numPartitions=2).selectExpr("id AS row_id", f"array({values}) AS features")
+    return drawn.selectExpr("*", "int(features[0] - features[1] + hash(row_id) / 2e9 > 0) AS label")
+
+
 def shuffled_bytes(spark):
     """How much the session has written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()
