@@ -29,8 +29,8 @@ def feature_importances(
 
 def training_losses(spark: SparkSession, model: Model | None) -> DataFrame:
     """The objective of a logistic regression or perceptron at the start (0) and after each iteration."""
-    losses = []
-    if model is not None:
+    losses = getattr(model, "training_losses", [])
+    if model is not None and not losses:
         losses = (model.summary() if callable(model.summary) else model.summary).objectiveHistory
     return literal_table(spark, enumerate(losses), "iteration int, loss double")
 

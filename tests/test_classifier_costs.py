@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.classify.models import FOREST
+from tallymill.classify import comparison, models
+from tallymill.classify.models import FOREST, TrainingSet
 from tallymill.classify.tuning import Tuner
 from tallymill.operators.execution import cached
 from tests.helpers import made_up_examples
@@ -20,6 +21,14 @@ def counted(spark):
     return F.udf(lambda value: n_rows.add(1) or value, "int"), n_rows
 
 
+@pytest.fixture
+def n_converted(counted, monkeypatch):
+    """The number of arrays that have been turned into vectors."""
+    (count, n_rows), convert = counted, models.array_to_vector
+    monkeypatch.setattr(models, "array_to_vector", lambda name: convert(F.slice(name, 1, count(F.size(name)))))
+    return n_rows
+
+
 def test_tuning_reads_its_input_once(spark, counted):
     count, n_read = counted
     Tuner(made_up_examples(spark, 90).withColumn("label", count("label")), fraction=1.0).search(SMALL_FOREST)
@@ -38,3 +47,15 @@ def test_rows_stay_cached_until_their_last_reader_is_done(spark):
         pass
     assert table.storageLevel.useMemory
     table.unpersist()
+
+
+def test_a_comparison_converts_each_row_once(spark, n_converted):
+    params = {"logistic": {"rounds": 1}, "perceptron": {"rounds": 1}, "forest": {"depth": 1}}
+    comparison.compare_classifiers(TrainingSet(made_up_examples(spark, 90)), made_up_examples(spark, 30), params)
+    assert n_converted.value == 90 + 30
+
+
+def test_rows_with_one_id_are_sampled_in_the_same_order_from_a_training_set(spark):
+    examples = made_up_examples(spark, 200).withColumn("row_id", F.col("row_id") % 20)
+    direct, indirect = (Tuner(rows, 1.0).search(SMALL_FOREST) for rows in (examples, TrainingSet(examples).examples))
+    assert direct.fold_scores == indirect.fold_scores
