@@ -9,6 +9,7 @@ from tallymill.classify import comparison, models
 from tallymill.classify.models import FOREST, TrainingSet
 from tallymill.classify.tuning import Tuner
 from tallymill.operators.execution import cached
+from tallymill.plans import classifiers
 from tests.helpers import made_up_examples
 
 SMALL_FOREST = replace(FOREST, grid={"trees": (2,), "depth": (2,)})
@@ -59,3 +60,8 @@ def test_rows_with_one_id_are_sampled_in_the_same_order_from_a_training_set(spar
     examples = made_up_examples(spark, 200).withColumn("row_id", F.col("row_id") % 20)
     direct, indirect = (Tuner(rows, 1.0).search(SMALL_FOREST) for rows in (examples, TrainingSet(examples).examples))
     assert direct.fold_scores == indirect.fold_scores
+
+
+def test_tuning_and_refitting_share_their_training_rows(spark, odd_dir, n_converted):
+    graded = classifiers.tuned_model_metrics(spark, odd_dir, SMALL_FOREST).first()
+    assert n_converted.value == graded.n_train + graded.n_test
