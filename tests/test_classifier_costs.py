@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.classify import comparison, models
-from tallymill.classify.models import FOREST, TrainingSet
+from tallymill.classify.models import FOREST, LOGISTIC, TrainingSet
 from tallymill.classify.tuning import Tuner
+from tallymill.jobs.classification import run_classification
 from tallymill.operators.execution import cached
 from tallymill.plans import classifiers
+from tallymill.sources.tables import table_path
 from tests.helpers import made_up_examples
 
 SMALL_FOREST = replace(FOREST, grid={"trees": (2,), "depth": (2,)})
@@ -65,3 +67,10 @@ def test_rows_with_one_id_are_sampled_in_the_same_order_from_a_training_set(spar
 def test_tuning_and_refitting_share_their_training_rows(spark, odd_dir, n_converted):
     graded = classifiers.tuned_model_metrics(spark, odd_dir, SMALL_FOREST).first()
     assert n_converted.value == graded.n_train + graded.n_test
+
+
+def test_the_whole_job_converts_each_row_once(spark, odd_dir, tmp_path, n_converted):
+    paths = [table_path(odd_dir, f"challenge_{dataset}") for dataset in classifiers.DATASETS]
+    families = [SMALL_FOREST, replace(LOGISTIC, grid={"rounds": (1,)})]
+    graded = run_classification(spark, *paths, str(tmp_path), families).comparison.first()
+    assert n_converted.value == graded.n_train + graded.n_test
