@@ -101,14 +101,16 @@ def _run_splits(splits: RatingSplits, numbers: list[int], settings: Recommendati
     fits = list(product(settings.configs.values(), map(splits.held_out_fold, numbers)))
     steps = [lambda: trainer.fit_all(fits), lambda: materialise(splits.cohort_test_ratings(settings.cohort_fraction))]
     fitted, tests = run_side_by_side(spark, call, steps, trainer.n_tasks)
+    models = {
+        name: {split: fitted[config, splits.held_out_fold(split)] for split in numbers}
+        for name, config in settings.configs.items()
+    }
+    errors = [row for name in models for row in evaluation.cohort_errors(models[name], tests, name)]
 
     def run_split(split: int) -> None:
-        fold = splits.held_out_fold(split)
-        models = {name: fitted[config, fold] for name, config in settings.configs.items()}
-        errors = [row for name in models for row in evaluation.cohort_errors(models[name], tests, split, name)]
         results = {
-            "errors": literal_table(spark, errors, evaluation.COHORT_ERRORS),
-            "clusters": clusters.split_clusters(next(iter(models.values())), split, settings.n_clusters),
+            "errors": literal_table(spark, [row for row in errors if row[0] == split], evaluation.COHORT_ERRORS),
+            "clusters": clusters.split_clusters(next(iter(models.values()))[split], split, settings.n_clusters),
         }
         folder.write_together(f"splits/{split}", results)
 

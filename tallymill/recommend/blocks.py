@@ -71,22 +71,23 @@ class Blocks(NamedTuple):
     has_split_ids: bool
 
 
-def pack_blocks(ratings: DataFrame, n_blocks: int, columns: Sequence[str]) -> DataFrame:
-    """From rows of block, id, is_split, other (its id), receiver (its block), rating and fold, to one row per block
-    with its number and the named arrays."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
-        ids, starts, senders = np.unique(rows["id"], return_index=True, return_inverse=True)
-        others, other = np.unique(rows["other"], return_inverse=True)
-        receivers, senders = np.divmod(np.unique(rows["receiver"].to_numpy() * len(ids) + senders), len(ids))
-        is_split, rating, fold = (rows[name].to_numpy() for name in ("is_split", "rating", "fold"))
-        by_other = np.argsort(other, kind="stable")
-        arrays = [ids, starts, is_split[starts], others, other, rating, fold, by_other, senders, receivers]
-        return pa.table([[rows["block"][0]], *([values] for values in arrays)], names=_BLOCK.names).cast(_BLOCK)
-
-    packed = ratings.repartition(n_blocks, "block").groupBy("block").applyInArrow(pack, from_arrow_schema(_BLOCK))
-    return packed.select("block", *columns)
+def pack_block(rows: pa.Table) -> pa.Table:
+    """From one block's rows of block, id, is_split, other (its id), receiver (its block), rating and fold, to a
+    single row with its number and its arrays."""
+    rows = rows.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
+    ids, starts, senders = np.unique(rows["id"], return_index=True, return_inverse=True)
+    others, other = np.unique(rows["other"], return_inverse=True)
+    receivers, senders = np.divmod(np.unique(rows["receiver"].to_numpy() * len(ids) + senders), len(ids))
+    is_split, rating, fold = (rows[name].to_numpy() for name in ("is_split", "rating", "fold"))
+    by_other = np.argsort(other, kind="stable")
+    arrays = [ids, starts, is_split[starts], others, other, rating, fold, by_other, senders, receivers]
+    return pa.table([[rows["block"][0]], *([values] for values in arrays)], names=_BLOCK.names).cast(_BLOCK)
+
+
+def pack_blocks(ratings: DataFrame, n_blocks: int) -> DataFrame:
+    """From the rows that ``pack_block`` takes, to one row per block with its number and the arrays for an exchange."""
+    by_block = ratings.repartition(n_blocks, "block").groupBy("block")
+    return by_block.applyInArrow(pack_block, from_arrow_schema(_BLOCK)).select("block", *EXCHANGED_COLUMNS)
 
 
 @dataclass(frozen=True)

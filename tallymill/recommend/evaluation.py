@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from tallymill.operators.execution import materialise, run_side_by_side
 from tallymill.operators.metrics import rmse
 from tallymill.operators.reports import literal_table, pivot_splits
-from tallymill.recommend.als import CONFIGS, AlsSettings, AlsTrainer, FactorModel
+from tallymill.recommend.als import CONFIGS, AlsSettings, AlsTrainer, FactorModel, predict_by
 from tallymill.recommend.splits import COHORT_FRACTION, COHORTS, RatingSplits
 
 COHORT_ERRORS = "split int, config string, cohort string, n_scored bigint, rmse double"
 
 
-def cohort_errors(model: FactorModel, cohort_tests: DataFrame, split: int, config: str) -> list[tuple]:
-    """One model's rows of ``COHORT_ERRORS``, from the test ratings of its split's cohorts."""
-    scored = model.predict(cohort_tests.where(F.col("split") == split))
-    errors = {row.cohort: (row.n_scored, row.rmse) for row in rmse(scored, ["cohort"]).collect()}
-    return [(split, config, cohort, *errors.get(cohort, (0, None))) for cohort in COHORTS]
+def cohort_errors(models: Mapping[int, FactorModel], cohort_tests: DataFrame, config: str) -> list[tuple]:
+    """One config's rows of ``COHORT_ERRORS``, from its model for each split and the cohorts' test ratings."""
+    scored = predict_by(models, cohort_tests, "split")
+    errors = {row[:2]: row[2:] for row in rmse(scored, ["split", "cohort"]).collect()}
+    cells = product(models, COHORTS)
+    return [(split, config, cohort, *errors.get((split, cohort), (0, None))) for split, cohort in cells]
 
 
 def cohort_rmse_cv(
@@ -34,11 +35,11 @@ def cohort_rmse_cv(
     models = trainer.fit_all(list(product(configs.values(), range(splits.k))))
     tests = materialise(splits.cohort_test_ratings(fraction))
 
-    def evaluate(task: tuple[int, str]) -> list[tuple]:
-        split, config = task
-        return cohort_errors(models[configs[config], splits.held_out_fold(split)], tests, split, config)
+    def evaluate(config: str) -> list[tuple]:
+        by_split = {split: models[configs[config], splits.held_out_fold(split)] for split in splits.numbers}
+        return cohort_errors(by_split, tests, config)
 
-    results = run_side_by_side(spark, evaluate, product(splits.numbers, configs), trainer.n_tasks)
+    results = run_side_by_side(spark, evaluate, configs, trainer.n_tasks)
     return literal_table(spark, [row for rows in results for row in rows], COHORT_ERRORS)
 
 

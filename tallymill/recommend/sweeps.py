@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.operators.arrays import as_matrix, run_starts
+from tallymill.operators.arrays import as_matrix, as_narrow_bytes, from_narrow_bytes, run_starts
 from tallymill.operators.execution import materialise
 from tallymill.operators.least_squares import moment_count, run_moments, solve_ridge
-from tallymill.recommend.blocks import RESULT, Solver, result_columns
+from tallymill.recommend.blocks import RESULT, Solver, pack_block, result_columns
 
 # A task's sums are shuffled in slices of at most about this size.
 _SLICE_BYTES = 8 * 2**20
@@ -38,7 +38,21 @@ class _Block(NamedTuple):
     by_other: np.ndarray
 
 
-SWEPT_COLUMNS = _Block._fields
+def pack_for_sweeps(ratings: DataFrame, n_blocks: int) -> DataFrame:
+    """From the rows that ``pack_block`` takes, to exactly one block per partition, so that the tasks come out even.
+
+    The blocks stay in the executors' memory for the whole fit, so each array is kept as narrow bytes. These also
+    reach Python in one copy, where an array column is converted value by value.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        block = pack_block(rows)
+        arrays = (block[name][0].values.to_numpy(zero_copy_only=False) for name in _Block._fields)
+        return pa.table([block["block"], *([as_narrow_bytes(values)] for values in arrays)], ["block", *_Block._fields])
+
+    schema = ", ".join(f"{name} binary" for name in _Block._fields)
+    packed = ratings.repartition(n_blocks, "block").groupBy("block").applyInArrow(pack, f"block long, {schema}")
+    return packed.repartitionById(n_blocks, F.col("block").cast("int"))
 
 
 class _Vectors(NamedTuple):
@@ -126,7 +140,7 @@ class Sweeper:
 def _per_model(solver: Solver, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, int]]:
     for batch in batches:
         for row in batch.to_struct_array():
-            block = _Block(*(row[name].values.to_numpy(zero_copy_only=False) for name in SWEPT_COLUMNS))
+            block = _Block(*(from_narrow_bytes(row[name].as_buffer()) for name in _Block._fields))
             yield from ((block, model) for model in range(len(solver.seeds)))
 
 

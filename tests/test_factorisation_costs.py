@@ -4,10 +4,14 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.operators import arrays, joins
+from tallymill.operators.execution import cached
 from tallymill.operators.least_squares import run_moments
-from tallymill.recommend import als, sweeps
-from tests.helpers import shuffled_bytes
+from tallymill.recommend import als, evaluation, sweeps
+from tallymill.recommend.splits import RatingSplits
+from tests.helpers import assert_same_rows, shuffled_bytes
 
 QUICK = als.AlsSettings(rank=3, iterations=2)
 
@@ -83,3 +87,49 @@ def test_a_sweeping_task_gets_its_blocks_one_at_a_time(spark, use_cores, monkeyp
     monkeypatch.setattr(sweeps, "_per_model", watched)
     table = spark.range(200_000).selectExpr("id % 1009 AS user_id", "id % 53 AS movie_id", "id % 7 / 2 AS rating")
     assert [row.n_ratings for row in als.als_convergence(table, QUICK).collect()] == [200_000] * 2
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[-128, 127], [0, 65_535], [-1, 65_535], [2**31, -(2**63)], [0.5, 5.0], [0.1], [1e300, 1e-300], [True, False]],
+)
+def test_narrow_bytes_change_no_value(values):
+    restored = arrays.from_narrow_bytes(arrays.as_narrow_bytes(np.array(values)))
+    assert restored.tolist() == values and restored.dtype == np.array(values).dtype
+
+
+def test_cached_blocks_take_under_twelve_bytes_per_rating(spark):
+    table = spark.range(100_000).selectExpr("id % 1009 AS user_id", "id % 353 AS movie_id", "id % 7 / 2 AS rating")
+    with cached(als.AlsTrainer(table)._long_blocks) as blocks:
+        blocks.count()
+        newest = max(spark.sparkContext._jsc.sc().getRDDStorageInfo(), key=lambda stored: stored.id())
+        assert 0 < newest.memSize() < 12 * 100_000
+
+
+@pytest.fixture
+def three_splits(spark):
+    columns = "id % 101 AS user_id", "if(id < 9, -id, id % 23) AS movie_id", "id % 7 / 2 AS rating"
+    return RatingSplits.of(spark.range(3_000).selectExpr(*columns), k=3)
+
+
+@pytest.fixture
+def broadcast_columns(monkeypatch):
+    """The columns that get broadcast, with room for the user vectors of one of ``three_splits``."""
+    columns, broadcast = set(), F.broadcast
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 101 * QUICK.vector_bytes)
+    monkeypatch.setattr(F, "broadcast", lambda table: columns.update(table.columns) or broadcast(table))
+    return columns
+
+
+def test_cohort_scoring_broadcasts_only_vectors_that_fit_together(three_splits, broadcast_columns):
+    assert all(row.n_scored for row in evaluation.cohort_rmse_cv(three_splits, {"quick": QUICK}).collect())
+    assert "movie_factors" in broadcast_columns and "user_factors" not in broadcast_columns
+
+
+def test_models_predict_together_what_they_predict_apart(three_splits, request):
+    fitted = als.AlsTrainer(three_splits.folded).fit_all([(QUICK, 0), (QUICK, 1)])
+    models, ratings = {fold: model for (_, fold), model in fitted.items()}, three_splits.folded
+    apart = [row for fold in models for row in models[fold].predict(ratings.where(ratings.fold == fold)).collect()]
+    assert_same_rows(als.predict_by(models, ratings, "fold").collect(), apart)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(als.predict_by(models, ratings, "fold").collect(), apart)
