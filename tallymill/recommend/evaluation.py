@@ -59,16 +59,17 @@ def select_config(splits: RatingSplits, configs: Mapping[str, AlsSettings] = CON
     trainer = AlsTrainer(splits.folded)
     models = trainer.fit_all(list(product(configs.values(), [*range(splits.k), None])))
 
-    def evaluate(task: tuple[str, int]) -> tuple:
-        config, split = task
-        model = models[configs[config], splits.held_out_fold(split)]
-        return config, split, *rmse(model.predict(splits.test(split))).first()
+    def evaluate(config: str) -> list[tuple]:
+        by_split = {split: models[configs[config], splits.held_out_fold(split)] for split in splits.numbers}
+        scored = predict_by(by_split, splits.all_tests(), "split")
+        errors = {row.split: row[1:] for row in rmse(scored, ["split"]).collect()}
+        return [(config, split, *errors.get(split, (0, None))) for split in splits.numbers]
 
     def mean_error(config: str) -> float:
         known = [error for name, _, _, error in results if name == config and error is not None]
         return sum(known) / len(known) if known else float("inf")
 
-    results = run_side_by_side(spark, evaluate, product(configs, splits.numbers), trainer.n_tasks)
+    results = [row for rows in run_side_by_side(spark, evaluate, configs, trainer.n_tasks) for row in rows]
     best = min(configs, key=mean_error)
     errors = literal_table(spark, results, "config string, split int, n_scored bigint, rmse double")
     return errors.withColumn("is_best", F.col("config") == best), models[configs[best], None]

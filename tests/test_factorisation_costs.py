@@ -133,3 +133,9 @@ def test_models_predict_together_what_they_predict_apart(three_splits, request):
     assert_same_rows(als.predict_by(models, ratings, "fold").collect(), apart)
     request.getfixturevalue("as_if_large")
     assert_same_rows(als.predict_by(models, ratings, "fold").collect(), apart)
+
+
+def test_selection_broadcasts_only_vectors_that_fit_together(three_splits, broadcast_columns):
+    errors, _ = evaluation.select_config(three_splits, {"quick": QUICK})
+    assert all(row.n_scored for row in errors.collect())
+    assert "movie_factors" in broadcast_columns and "user_factors" not in broadcast_columns
