@@ -48,11 +48,10 @@ def pack_for_sweeps(ratings: DataFrame, n_blocks: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         block = pack_block(rows)
         arrays = (block[name][0].values.to_numpy(zero_copy_only=False) for name in _Block._fields)
-        return pa.table([block["block"], *([as_narrow_bytes(values)] for values in arrays)], ["block", *_Block._fields])
+        return pa.table([[as_narrow_bytes(values)] for values in arrays], names=_Block._fields)
 
-    schema = ", ".join(f"{name} binary" for name in _Block._fields)
-    packed = ratings.repartition(n_blocks, "block").groupBy("block").applyInArrow(pack, f"block long, {schema}")
-    return packed.repartitionById(n_blocks, F.col("block").cast("int"))
+    dealt = ratings.withColumn("block", F.col("block").cast("int")).repartitionById(n_blocks, "block")
+    return dealt.groupBy("block").applyInArrow(pack, ", ".join(f"{name} binary" for name in _Block._fields))
 
 
 class _Vectors(NamedTuple):

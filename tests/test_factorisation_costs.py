@@ -139,3 +139,12 @@ def test_selection_broadcasts_only_vectors_that_fit_together(three_splits, broad
     errors, _ = evaluation.select_config(three_splits, {"quick": QUICK})
     assert all(row.n_scored for row in errors.collect())
     assert "movie_factors" in broadcast_columns and "user_factors" not in broadcast_columns
+
+
+def test_ratings_are_shuffled_once_on_their_way_into_blocks(spark, use_cores, capsys):
+    use_cores(4)
+    table = spark.range(100_000).selectExpr("id % 1009 AS user_id", "id % 53 AS movie_id", "id % 7 / 2 AS rating")
+    blocks = als.AlsTrainer(table)._long_blocks
+    blocks.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(task for (task,) in blocks.select(F.spark_partition_id()).collect()) == [0, 1, 2, 3]
