@@ -81,26 +81,34 @@ def run_moments(
 
 def solve_ridge(moments: np.ndarray, size: int, penalty: float) -> np.ndarray:
     """The best w for each column of moments; zeros where there are no rows."""
-    zz, n_rows = _square(moments, size), moments[0][:, None, None]
-    ridge = np.where(n_rows > 0, penalty * n_rows, 1) * np.eye(size)
-    return np.linalg.solve(zz[:, :size, :size] + ridge, zz[:, :size, size:])[:, :, 0].astype(np.float32)
+    w = np.empty((moments.shape[1], size), np.float32)
+    for part in _parts(len(w)):
+        zz, n_rows = _square(moments[:, part], size), moments[0, part, None]
+        zz[:, range(size), range(size)] += np.where(n_rows > 0, penalty * n_rows, 1)
+        w[part] = np.linalg.solve(zz[:, :size, :size], zz[:, :size, size:])[:, :, 0]
+    return w
 
 
 def fit_quality(moments: np.ndarray, w: np.ndarray) -> dict[str, np.ndarray]:
     """The sums over each column's rows of (y - w.x)^2 and of |w|^2 + |x|^2."""
-    zz, residual = _square(moments, w.shape[1]), np.hstack([w, -np.ones((len(w), 1))])
-    own_norms = moments[0] * np.square(w, dtype=np.float64).sum(axis=1)
-    return {
-        "squared_error": np.einsum("ki,kij,kj->k", residual, zz, residual).clip(min=0),
-        "squared_norms": own_norms + np.trace(zz[:, :-1, :-1], axis1=1, axis2=2),
-    }
+    errors, norms = np.empty(len(w)), moments[0] * np.square(w, dtype=np.float64).sum(axis=1)
+    for part in _parts(len(w)):
+        zz, residual = _square(moments[:, part], w.shape[1]), np.hstack([w[part], -np.ones((len(w[part]), 1))])
+        errors[part] = np.einsum("ki,kij,kj->k", residual, zz, residual).clip(min=0)
+        norms[part] += np.trace(zz[:, :-1, :-1], axis1=1, axis2=2)
+    return {"squared_error": errors, "squared_norms": norms}
+
+
+def _parts(n_runs: int) -> Iterator[slice]:
+    """As square matrices, equations take several times the room of their sums, so few are unfolded at a time."""
+    return (slice(start, start + _RUNS_AT_ONCE) for start in range(0, n_runs, _RUNS_AT_ONCE))
 
 
 def _square(moments: np.ndarray, size: int) -> np.ndarray:
     row, column = np.triu_indices(size + 1)
-    zz = np.empty((moments.shape[1], size + 1, size + 1))
-    zz[:, row, column] = zz[:, column, row] = moments[1:].T
-    return zz
+    places = np.empty((size + 1, size + 1), np.intp)
+    places[row, column] = places[column, row] = np.arange(1, len(moments))
+    return moments.T.take(places, axis=1)
 
 
 def _row_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import arrays, joins
 from tallymill.operators.execution import cached
-from tallymill.operators.least_squares import run_moments
+from tallymill.operators.least_squares import fit_quality, run_moments, solve_ridge
 from tallymill.recommend import als, evaluation, sweeps
 from tallymill.recommend.splits import RatingSplits
 from tests.helpers import assert_same_rows, shuffled_bytes
@@ -148,3 +148,18 @@ def test_ratings_are_shuffled_once_on_their_way_into_blocks(spark, use_cores, ca
     blocks.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert sorted(task for (task,) in blocks.select(F.spark_partition_id()).collect()) == [0, 1, 2, 3]
+
+
+def test_solving_many_ids_takes_less_memory_than_their_sums():
+    rng, each = np.random.default_rng(1), np.arange(50_000)
+    x, y = rng.random((len(each), 10)), rng.random(len(each))
+    moments = run_moments(x, each, y, each, np.ones(len(each), bool))
+    tracemalloc.start()
+    w = solve_ridge(moments, 10, 0.1)
+    quality = fit_quality(moments, w)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < moments.nbytes / 2
+    assert np.allclose(w, x * (y / (np.square(x).sum(axis=1) + 0.1))[:, None])
+    assert np.allclose(quality["squared_error"], np.square(y - (w * x).sum(axis=1)))
+    assert np.allclose(quality["squared_norms"], (np.square(w) + np.square(x)).sum(axis=1))
