@@ -1,8 +1,9 @@
 """Alternating least squares when one side of the matrix, usually the movies, has few enough ids to broadcast.
 
 Only the other, *long* side is laid out in blocks. A task sweeps over its blocks, solves each for its own ids, and at
-once adds their ratings to the normal equations of the *short* side. Only these sums are shuffled, once per task, so
-the traffic of an iteration follows the ids of the short side and not the ratings.
+once adds their ratings to the normal equations of the *short* side. These sums are shuffled once per task, however
+many ratings they stand for. The ratings of a rarely rated id take less room than its sums, so they are shuffled
+instead, each with the long side's vector, and summed on arrival. An iteration so shuffles at most a vector per rating.
 """
 
 import math
@@ -23,6 +24,8 @@ from tallymill.recommend.blocks import RESULT, Solver, pack_block, result_column
 
 # A task's sums are shuffled in slices of at most about this size.
 _SLICE_BYTES = 8 * 2**20
+# For the ids of one slice: a block's ratings for one model or, if that is null, a task's sums for all models.
+_PART = pa.schema({"slice": pa.int32(), "model": pa.int32(), "data": pa.binary()})
 
 
 class _Block(NamedTuple):
@@ -64,22 +67,74 @@ class _Vectors(NamedTuple):
         return self.values[model, np.searchsorted(self.ids, ids)]
 
 
+class _Ratings(NamedTuple):
+    """Ratings in runs by the ``place`` of their id among those to be solved. The rest is as in ``run_moments``."""
+
+    vectors: np.ndarray
+    place: np.ndarray
+    which: np.ndarray
+    rating: np.ndarray
+    counts: np.ndarray
+
+    def only(self, rows: np.ndarray) -> "_Ratings":
+        return _Ratings(self.vectors, *(values[rows] for values in self[1:]))
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places that occur, and a row of sums for each."""
+        starts = run_starts(self.place)
+        if not len(starts):
+            return starts, np.zeros((0, moment_count(self.vectors.shape[1])))
+        return self.place[starts], run_moments(self.vectors, self.which, self.rating, starts, self.counts).T
+
+    def as_bytes(self) -> bytes:
+        """The ratings that count, each with its vector."""
+        sent = self.only(self.counts)
+        records = np.empty(len(sent.place), _sent_rating(self.vectors.shape[1]))
+        records["place"], records["rating"], records["vector"] = sent.place, sent.rating, sent.vectors[sent.which]
+        return records.tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes, rank: int) -> "_Ratings":
+        sent = np.frombuffer(data, _sent_rating(rank))
+        return cls(sent["vector"], sent["place"], np.arange(len(sent)), sent["rating"], np.ones(len(sent), bool))
+
+
+def _sent_rating(rank: int) -> np.dtype:
+    return np.dtype([("place", np.int32), ("rating", np.float64), ("vector", np.float32, (rank,))])
+
+
+def worth_summing(n_ratings: np.ndarray, rank: int, n_tasks: int, max_bytes: int) -> np.ndarray:
+    """Which ids' sums from all tasks are smaller than their ratings. If one task's sums would exceed ``max_bytes``,
+    only the most rated of them."""
+    sum_bytes = 8 * moment_count(rank)
+    without_room = np.sort(n_ratings)[::-1][max_bytes // sum_bytes :]
+    return n_ratings > without_room.max(initial=n_tasks * sum_bytes // _sent_rating(rank).itemsize)
+
+
 class Sweeper:
     """Renews the two sides in turn. The side that is not renewed first begins with the solver's start.
 
     Between sweeps only the vectors of ``short_ids`` are kept, and those of the long side's ``split_ids``, which no
-    block can solve alone. Both lists are sorted.
+    block can solve alone. Both lists are sorted. ``is_summed`` marks the short ids whose sums every task keeps.
     """
 
-    def __init__(self, solver: Solver, blocks: DataFrame, n_tasks: int, short_ids: np.ndarray, split_ids: np.ndarray):
+    def __init__(
+        self,
+        solver: Solver,
+        blocks: DataFrame,
+        n_tasks: int,
+        short_ids: np.ndarray,
+        is_summed: np.ndarray,
+        split_ids: np.ndarray,
+    ):
         self._solver, self._blocks, self._n_tasks = solver, blocks.coalesce(n_tasks), n_tasks
         self._short = _Vectors(short_ids, np.stack([solver.start(short_ids, seed) for seed in solver.seeds]))
-        self._split_ids, self._split = split_ids, None
+        self._is_summed, self._split_ids, self._split = is_summed, split_ids, None
 
     def renew_short(self, results: bool) -> DataFrame:
         """Rows of ``RESULT`` for the short side. They are stored if ``results`` says that they will be read."""
-        part_of = partial(_short_moments, self._solver, self._short, self._split)
-        solved = self._solve_sums(self._short.ids, part_of)
+        part_of = partial(_short_ratings, self._solver, self._short, self._split)
+        solved = self._solve_sums(self._short.ids, self._is_summed, part_of)
         solved = materialise(solved) if results else solved
         self._short = self._gather(self._short.ids, solved)
         return solved
@@ -96,36 +151,50 @@ class Sweeper:
         whole = self._blocks.mapInArrow(solve, from_arrow_schema(RESULT))
         split = whole.limit(0)
         if len(self._split_ids):
-            split = materialise(self._solve_sums(self._split_ids, partial(_split_moments, solver, short)))
+            part_of = partial(_split_ratings, solver, short, self._split_ids)
+            split = materialise(self._solve_sums(self._split_ids, np.ones(len(self._split_ids), bool), part_of))
         self._split = self._gather(self._split_ids, split)
         return whole.union(split)
 
-    def _solve_sums(self, ids: np.ndarray, part_of: Callable) -> DataFrame:
-        """Solve ids whose ratings lie in many blocks. ``part_of`` gives a block's ids and their sums for a model."""
+    def _solve_sums(self, ids: np.ndarray, is_summed: np.ndarray, part_of: Callable) -> DataFrame:
+        """Solve ids whose ratings lie in many blocks. ``part_of`` gives a block's ratings of them for a model."""
         solver = self._solver
-        shape = len(solver.seeds), len(ids), moment_count(solver.rank)
-        n_slices = max(self._n_tasks, math.ceil(8 * math.prod(shape) / _SLICE_BYTES))
+        n_models, n_moments = len(solver.seeds), moment_count(solver.rank)
+        n_slices = max(self._n_tasks, math.ceil(8 * n_models * len(ids) * n_moments / _SLICE_BYTES))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(shape)
+            summed = np.flatnonzero(is_summed)
+            totals = np.zeros((n_models, len(summed), n_moments))
             for block, model in _per_model(solver, batches):
-                present, moments = part_of(block, model)
-                totals[model, np.searchsorted(ids, present)] += moments.T
-            for number in range(min(n_slices, len(ids))):
-                yield pa.record_batch({"slice": [number], "sums": [totals[:, number::n_slices].tobytes()]})
+                ratings = part_of(block, model)
+                stays = is_summed[ratings.place]
+                places, sums = ratings.only(stays).sums()
+                totals[model, np.searchsorted(summed, places)] += sums
+                for number, sent in _per_slice(ratings.only(~stays), n_slices):
+                    yield pa.record_batch([[number], [model], [sent.as_bytes()]], schema=_PART)
+            slices = summed % n_slices
+            for number in np.unique(slices):
+                yield pa.record_batch([[number], [None], [totals[:, slices == number].tobytes()]], schema=_PART)
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
-            for batch in batches:
-                for number, sums in zip(batch["slice"].to_pylist(), batch["sums"], strict=True):
-                    totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_py())
+            for number, model, data in (part.values() for batch in batches for part in batch.to_pylist()):
+                if number not in totals:
+                    totals[number] = np.zeros((n_models, len(ids[number::n_slices]), n_moments))
+                total = totals[number]
+                if model is None:
+                    total[:, is_summed[number::n_slices]] += np.frombuffer(data).reshape(n_models, -1, n_moments)
+                else:
+                    places, sums = _Ratings.from_bytes(data, solver.rank).sums()
+                    total[model, places // n_slices] += sums
             for number, total in totals.items():
-                for model, moments in enumerate(total.reshape(shape[0], -1, shape[2])):
+                for model, moments in enumerate(total):
                     yield _solved(solver, model, ids[number::n_slices], moments.T)
 
-        parts = self._blocks.mapInArrow(add_up, "slice long, sums binary").withColumn("task", F.spark_partition_id())
+        parts = self._blocks.mapInArrow(add_up, from_arrow_schema(_PART))
         # The parts are sorted, so that their sum does not depend on the order in which they arrive.
-        together = parts.repartitionById(n_slices, F.col("slice").cast("int")).sortWithinPartitions("task")
+        numbered = parts.withColumn("position", F.monotonically_increasing_id())
+        together = numbered.repartitionById(n_slices, "slice").sortWithinPartitions("position").drop("position")
         return together.mapInArrow(solve, from_arrow_schema(RESULT))
 
     def _gather(self, ids: np.ndarray, solved: DataFrame) -> _Vectors:
@@ -143,30 +212,36 @@ def _per_model(solver: Solver, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
             yield from ((block, model) for model in range(len(solver.seeds)))
 
 
+def _per_slice(ratings: _Ratings, n_slices: int) -> Iterator[tuple[int, _Ratings]]:
+    slices = ratings.place % n_slices
+    by_slice = np.argsort(slices, kind="stable")
+    for rows in np.split(by_slice, run_starts(slices[by_slice]))[1:]:
+        yield slices[rows[0]], ratings.only(rows)
+
+
 def _long_moments(solver: Solver, short: _Vectors, block: _Block, model: int) -> np.ndarray:
     counts = block.fold != solver.held_out_folds[model]
     return run_moments(short.of(model, block.others), block.other, block.rating, block.starts, counts)
 
 
-def _split_moments(solver: Solver, short: _Vectors, block: _Block, model: int) -> tuple[np.ndarray, np.ndarray]:
-    if not block.is_split.any():
-        return block.ids[:0], np.zeros((moment_count(solver.rank), 0))
-    return block.ids[block.is_split], _long_moments(solver, short, block, model)[:, block.is_split]
+def _split_ratings(solver: Solver, short: _Vectors, split_ids: np.ndarray, block: _Block, model: int) -> _Ratings:
+    """A block's ratings of the long side's split ids."""
+    lengths = np.diff(block.starts, append=len(block.rating))
+    places, counts = np.searchsorted(split_ids, block.ids).repeat(lengths), block.fold != solver.held_out_folds[model]
+    ratings = _Ratings(short.of(model, block.others), places, block.other, block.rating, counts)
+    return ratings.only(block.is_split.repeat(lengths))
 
 
-def _short_moments(
-    solver: Solver, short: _Vectors, split: _Vectors | None, block: _Block, model: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A block's part of the short side's equations. ``split`` is None as long as the long side is at its start."""
+def _short_ratings(solver: Solver, short: _Vectors, split: _Vectors | None, block: _Block, model: int) -> _Ratings:
+    """A block's ratings as the short side sees them. ``split`` is None as long as the long side is at its start."""
     if split is None:
         vectors = solver.start(block.ids, solver.seeds[model])
     else:
         vectors = solve_ridge(_long_moments(solver, short, block, model), solver.rank, solver.penalties[model])
         vectors[block.is_split] = split.of(model, block.ids[block.is_split])
     own = np.repeat(np.arange(len(block.ids), dtype=np.int32), np.diff(block.starts, append=len(block.rating)))
-    columns = own, block.other, block.rating, block.fold != solver.held_out_folds[model]
-    own, other, rating, counts = (values.take(block.by_other) for values in columns)
-    return block.others, run_moments(vectors, own, rating, run_starts(other), counts)
+    places, counts = np.searchsorted(short.ids, block.others)[block.other], block.fold != solver.held_out_folds[model]
+    return _Ratings(vectors, places, own, block.rating, counts).only(block.by_other)
 
 
 def _solved(solver: Solver, model: int, ids: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:

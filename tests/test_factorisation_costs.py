@@ -163,3 +163,44 @@ def test_solving_many_ids_takes_less_memory_than_their_sums():
     assert np.allclose(w, x * (y / (np.square(x).sum(axis=1) + 0.1))[:, None])
     assert np.allclose(quality["squared_error"], np.square(y - (w * x).sum(axis=1)))
     assert np.allclose(quality["squared_norms"], (np.square(w) + np.square(x)).sum(axis=1))
+
+
+def long_tailed_ratings(spark, n_ratings):
+    """Nine ratings in ten are of 47 hits; every other movie has five."""
+    movie = f"if(id % 10 = 0, -1 - id div 10 % {n_ratings // 50}, id % 47) AS movie_id"
+    user = f"pmod(xxhash64(id), {n_ratings // 10}) AS user_id"
+    return spark.range(n_ratings).selectExpr(user, movie, "id % 7 / 2 AS rating", "int(id % 3) AS fold")
+
+
+def bytes_per_iteration(table):
+    trainer, n_bytes = als.AlsTrainer(table), []
+    for iterations in (1, 2):
+        before = shuffled_bytes(table.sparkSession)
+        trainer.fit(als.AlsSettings(iterations=iterations))
+        n_bytes.append(shuffled_bytes(table.sparkSession) - before)
+    return n_bytes[1] - n_bytes[0]
+
+
+@pytest.mark.parametrize("max_sum_bytes", [als.MAX_SUM_BYTES, 2**18], ids=["all sums fit", "too many movies"])
+def test_rarely_rated_movies_cost_no_more_than_their_ratings(spark, use_cores, monkeypatch, max_sum_bytes):
+    use_cores(4)
+    monkeypatch.setattr(als, "MAX_SUM_BYTES", max_sum_bytes)
+    assert bytes_per_iteration(long_tailed_ratings(spark, 100_000)) < 10_000 * als.AlsSettings().vector_bytes
+
+
+def test_sent_ratings_and_sums_give_the_vectors_of_an_exchange(spark, use_cores, monkeypatch):
+    use_cores(3)
+    monkeypatch.setattr(als, "MIN_RATINGS_PER_BLOCK", 100)
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 600)
+    trainer, fits = als.AlsTrainer(long_tailed_ratings(spark, 3_000)), [(QUICK, None), (QUICK, 1)]
+    swept = trainer.fit_all(fits)
+    monkeypatch.setattr(als, "MAX_SUM_BYTES", 0)
+    assert not trainer._can_sweep(QUICK)
+    for fit, exchanged in trainer.fit_all(fits).items():
+        assert_same_vectors(swept[fit], exchanged)
+
+
+@pytest.mark.parametrize(("room", "expected"), [(9, [900, 124, 500]), (2, [900, 500]), (0, [])])
+def test_a_task_sums_only_the_most_rated_ids_that_it_has_room_for(room, expected):
+    n_ratings = np.array([1, 900, 123, 124, 500])
+    assert n_ratings[sweeps.worth_summing(n_ratings, 10, 12, room * 67 * 8)].tolist() == expected
