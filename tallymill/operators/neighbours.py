@@ -3,7 +3,8 @@
 The items are cut into equally large blocks of similar vectors. Each query first searches its most
 promising block, which sets a score to beat, and then only those other blocks whose bounds allow beating it.
 A task multiplies a bounded share of the queries with one block and emits k rows per query, so no table of
-pairs ever exists, and nothing that grows with the data is broadcast.
+pairs ever exists. Blocks that together stay within the broadcast limit are sent to the queries, so a visit
+shuffles nothing. Beyond that limit, the queries are sent to the blocks.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import dot_product
 from tallymill.operators.arrays import as_matrix
 from tallymill.operators.execution import materialise
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import can_broadcast, join_lookup
 from tallymill.operators.ranking import first_per_group, with_rank
 from tallymill.operators.reports import literal_table
 
@@ -105,12 +106,15 @@ def best_matches(
     and should be cheap to read twice. ``excluded`` has the (query id, item id) pairs that may not match.
     """
     queries, items = queries.toDF("query_id", "vector"), items.toDF("item_id", "vector")
-    n_blocks = min(math.ceil(items.count() / ITEMS_PER_BLOCK), MAX_BLOCKS)
+    n_items = items.count()
+    n_blocks = min(math.ceil(n_items / ITEMS_PER_BLOCK), MAX_BLOCKS)
     if n_blocks == 0:
         return literal_table(items.sparkSession, [], _MATCHES)
     if n_blocks < MIN_BLOCKS:
         n_blocks = 1
     blocks = _cut_into_blocks(items, n_blocks, similarity.axes(size))
+    if n_blocks > 1 and can_broadcast(n_items * 8 * (size + 1)):
+        return _search_in_place(_with_excluded(queries, excluded, blocks), blocks, size, k, similarity)
     search = _BlockSearch(blocks, k, similarity, None if excluded is None else _per_block(excluded, blocks))
     if n_blocks == 1:
         return search.run(materialise(_in_one_block(queries)))
@@ -157,6 +161,45 @@ def _per_block(excluded: DataFrame, blocks: DataFrame) -> DataFrame:
     return located.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("excluded"))
 
 
+def _with_excluded(queries: DataFrame, excluded: DataFrame | None, blocks: DataFrame) -> DataFrame:
+    """Add each query's excluded items as one set. The items must be few enough to broadcast, which bounds it."""
+    if excluded is None:
+        return queries
+    known = excluded.toDF("query_id", "item_id").join(F.broadcast(blocks.select("item_id")), "item_id", "left_semi")
+    return queries.join(known.groupBy("query_id").agg(F.collect_set("item_id").alias("excluded")), "query_id", "left")
+
+
+def _search_in_place(queries: DataFrame, blocks: DataFrame, size: int, k: int, similarity: Similarity) -> DataFrame:
+    """Make all visits of a query in the task that holds it. Every task gets all blocks."""
+    outlines, items = _outline(blocks, size), blocks.toArrow().combine_chunks()
+    hosts = [items.drop_columns("block").filter(pc.equal(items["block"], block)) for block in outlines.block]
+
+    def visit(visitors: pa.Table, is_due: np.ndarray) -> Iterator[pa.Table]:
+        for block in np.flatnonzero(is_due.any(axis=0)):
+            yield _search_tile(visitors.filter(is_due[:, block]), hosts[block], k, similarity)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, _SCORES_AT_ONCE // len(hosts)):
+            visitors = pa.table(chunk).sort_by("query_id")
+            bounds = similarity.best_possible(as_matrix(visitors["vector"]), outlines)
+            is_home = bounds.argmax(axis=1)[:, None] == np.arange(len(hosts))
+            found = pa.concat_tables(visit(visitors, is_home))
+            last, to_beat = found.filter(pc.equal(found["rank"], k)), np.full(len(visitors), -np.inf)
+            to_beat[np.searchsorted(visitors["query_id"], last["query_id"])] = last["score"]
+            further = visit(visitors, ~is_home & (bounds >= to_beat[:, None]))
+            yield from _best_per_query(pa.concat_tables([found, *further]), k).to_batches()
+
+    return queries.mapInArrow(search, _MATCHES)
+
+
+def _best_per_query(candidates: pa.Table, k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("item_id", "ascending")]
+    ranked = candidates.drop_columns("rank").combine_chunks().sort_by(order)
+    query_ids = ranked["query_id"].to_numpy()
+    ranks = np.arange(1, len(ranked) + 1) - np.searchsorted(query_ids, query_ids)
+    return ranked.append_column("rank", pa.array(ranks, pa.int32())).filter(ranks <= k)
+
+
 def _plan_visits(queries: DataFrame, outlines: Outlines, similarity: Similarity) -> DataFrame:
     """query_id, vector and block: first the most promising block, or, for queries that come with the
     ``block`` they have searched and a score ``to_beat``, all others that might reach it."""
@@ -209,9 +252,11 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, similarity: Similar
         vectors = as_matrix(chunk["vector"])
         rough = similarity.score_all(vectors, item_vectors, squared_lengths)
         if "excluded" in chunk.column_names:
-            banned = np.searchsorted(item_ids, pc.list_flatten(chunk["excluded"]).to_numpy())
+            banned = pc.list_flatten(chunk["excluded"]).to_numpy()
             n_banned = pc.list_value_length(chunk["excluded"]).fill_null(0).to_numpy()
-            rough[np.repeat(np.arange(len(chunk)), n_banned), banned] = -np.inf
+            places = np.searchsorted(item_ids, banned)
+            is_here = item_ids.take(places, mode="clip") == banned
+            rough[np.repeat(np.arange(len(chunk)), n_banned)[is_here], places[is_here]] = -np.inf
         # A matrix product may score equal vectors differently in the last digits. It only draws up a
         # shortlist, whose pairs are scored again one by one so that ties are true ties.
         slack = _FLOATING_POINT_SLACK * longest * (longest + np.linalg.norm(vectors, axis=1))
