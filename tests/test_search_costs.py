@@ -44,3 +44,13 @@ def test_a_user_is_not_shuffled_once_per_block_of_movies(spark, monkeypatch):
     rated = spark.range(2_000).selectExpr("id AS user_id", "id % 320 AS movie_id")
     assert len(serving.top_movies(model, rated).collect()) == 20_000
     assert shuffled_bytes(spark) - before < 3 * 2_000 * model.settings.vector_bytes
+
+
+def test_a_movie_is_not_shuffled_once_per_block_of_movies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ITEMS_PER_BLOCK", 250)
+    model, before = model_without_near_matches(spark, 1, 2_000), shuffled_bytes(spark)
+    found = sorted(serving.similar_movies(model).collect())
+    assert shuffled_bytes(spark) - before < 12 * 2_000 * model.settings.vector_bytes
+    vectors = np.array([row.factors for row in found])
+    for row in found:
+        assert row.neighbours == np.argsort(np.square(vectors - row.factors).sum(axis=1))[1:11].tolist()
